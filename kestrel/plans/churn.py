@@ -193,3 +193,20 @@ def satellite_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Approximate statistics for very large tables
+
+
+def approx_charge_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Interquartile fences of the contract charges from approximate quartiles."""
+    from kestrel.operators.approx import approx_fences
+    return approx_fences(customer_tables(spark, folder)["contracts"], CHARGE_COLUMNS)
+
+
+def approx_charge_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of monthly charges per contract type."""
+    from kestrel.operators.approx import approx_quantiles_by
+    return approx_quantiles_by(customer_tables(spark, folder)["contracts"], "type", "monthly_charges",
+                               [i / 10 for i in range(1, 10)])

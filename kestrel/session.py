@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", app_name: str = "kestrel", shuffle_p
     """A session for local runs and tests; on a cluster, use the cluster's own session."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.session.timeZone", "UTC"))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():

@@ -16,10 +16,15 @@ ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct) per column, from one aggregate over all columns."""
-    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_{i}") for i, c in enumerate(cols)]).first()
-    return df.sparkSession.createDataFrame([(c, int(row[f"_{i}"])) for i, c in enumerate(cols)],
-                                           "column_name string, approx_distinct bigint")
+    """(column_name, approx_distinct) per column.
+
+    The columns are unpivoted and grouped by name, so each sketch is one aggregation buffer of a
+    grouped aggregate; a single aggregate holding one large sketch per column is several times
+    slower to generate and merge."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols
+    ])).alias("kv")).select("kv.*")
+    return long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
 
 
 def approx_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, accuracy: int = ACCURACY) -> DataFrame:

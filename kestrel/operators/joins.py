@@ -12,14 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup table may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest estimated size of a table that is broadcast explicitly.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast when its row count is within `limit` (checked with one count);
-    otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (no job runs).  Without column statistics the estimate of
+    a filter or an aggregate is its input's size, so it only overstates."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast when its estimated size is within `limit`; otherwise leave the
+    choice to the planner (AQE still broadcasts it if it turns out small at runtime)."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):

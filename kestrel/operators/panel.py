@@ -21,9 +21,14 @@ def year_columns(df: DataFrame, prefix: str = "y") -> list[str]:
     return sorted(cols, key=lambda c: int(c[len(prefix):]))
 
 
+def _number_sql(c: str) -> str:
+    return f"CASE WHEN NOT isnan(try_cast(`{c}` AS DOUBLE)) THEN try_cast(`{c}` AS DOUBLE) END"
+
+
 def numeric_years(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Cast every year column to double; text that is not a number (including '' and '..') is NULL."""
-    return df.select(*ids, *[to_double(F.col(c)).alias(c) for c in year_columns(df)])
+    """Cast every year column to double; text that is not a number (including '' and '..') is NULL.
+    (Written as SQL expression text: one call builds all columns of a wide table.)"""
+    return df.selectExpr(*[f"`{c}`" for c in ids], *[f"{_number_sql(c)} AS `{c}`" for c in year_columns(df)])
 
 
 def wide_to_long(df: DataFrame, ids: Sequence[str], value: str = "value", year: str = "year") -> DataFrame:
@@ -55,8 +60,8 @@ def gap_profile(df: DataFrame, ids: Sequence[str], missing_as_null: bool = True)
     years = year_columns(df)
     if not years:
         raise ValueError("no year columns")
-    vals = F.array(*[(to_double(F.col(c)) if missing_as_null else F.col(c)) for c in years])
-    yrs = F.array(*[F.lit(int(c[1:])) for c in years])
+    vals = F.expr("array(" + ", ".join(_number_sql(c) if missing_as_null else f"`{c}`" for c in years) + ")")
+    yrs = F.expr("array(" + ", ".join(c[1:] for c in years) + ")")
     present = F.transform(vals, lambda x: x.isNotNull())
     n = F.lit(len(years))
     first_pos = F.array_position(present, True)                 # 1-based, 0 when none
@@ -72,3 +77,40 @@ def gap_profile(df: DataFrame, ids: Sequence[str], missing_as_null: bool = True)
         trailing.cast("int").alias("trailing_missing"),
         F.when(first_pos > 0, F.element_at(yrs, first_pos.cast("int"))).cast("int").alias("first_year"),
         F.when(last_from_end > 0, F.element_at(yrs, (n - last_from_end + 1).cast("int"))).cast("int").alias("last_year"))
+
+
+def _forward_fill_sql(arr: str) -> str:
+    return (f"aggregate({arr}, named_struct('a', CAST(array() AS ARRAY<DOUBLE>), 'last', CAST(NULL AS DOUBLE)), "
+            "(acc, x) -> named_struct('a', array_append(acc.a, coalesce(x, acc.last)), "
+            "'last', coalesce(x, acc.last))).a")
+
+
+def fill_array_sql(arr: str) -> str:
+    """SQL text: forward fill, then backward fill, an array of doubles (all-NULL stays all-NULL)."""
+    return f"reverse({_forward_fill_sql('reverse(' + _forward_fill_sql(arr) + ')')})"
+
+
+def fill_array(arr: Column) -> Column:
+    """Forward fill, then backward fill, an array-of-doubles column."""
+    init = F.struct(F.array().cast("array<double>").alias("a"), F.lit(None).cast("double").alias("last"))
+
+    def step(acc, x):
+        v = F.coalesce(x, acc["last"])
+        return F.struct(F.array_append(acc["a"], v).alias("a"), v.alias("last"))
+    fwd = F.aggregate(arr, init, step)["a"]
+    return F.reverse(F.aggregate(F.reverse(fwd), init, step)["a"])
+
+
+def filled_long(df: DataFrame, ids: Sequence[str], value: str = "value", year: str = "year") -> DataFrame:
+    """Wide table -> one row per (ids, year) with gaps filled within the row (the country's series),
+    by year: a gap takes the last earlier value, else the next later one.
+
+    Each country is one wide row, so the fill is row-local array work with no shuffle; the long
+    rows are generated afterwards.
+    """
+    years = year_columns(df)
+    vals = "array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in years) + ")"
+    labels = "array(" + ", ".join(f"'{c[1:]}'" for c in years) + ")"
+    return (df.selectExpr(*[f"`{c}`" for c in ids], f"{fill_array_sql(vals)} AS _filled", f"{labels} AS _years")
+            .selectExpr(*[f"`{c}`" for c in ids], "_years", f"posexplode(_filled) AS (_pos, `{value}`)")
+            .selectExpr(*[f"`{c}`" for c in ids], f"element_at(_years, _pos + 1) AS `{year}`", f"`{value}`"))

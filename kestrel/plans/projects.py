@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.scalars import (GROUPED_AMOUNT, PROJECT_TIMESTAMP, clean_sector, first_token,
                                        parse_amount, utc_year, year_text)
 from kestrel.operators.joins import align, broadcast_if_small, exclude_values, resolve_codes, stitch_sources
-from kestrel.operators.panel import fill_within, gap_profile, numeric_years, wide_to_long
+from kestrel.operators.panel import filled_long, gap_profile, numeric_years
 from kestrel.sources.tables import INDICATOR_TABLES, read_table
 
 ID_COLS = ["country_name", "country_code", "indicator_name", "indicator_code"]
@@ -76,12 +76,12 @@ def indicator_series(spark: SparkSession, folder: str, lookup_df: DataFrame | No
     blocked = non_countries(lookup_df)
     out = {}
     for name, tables in INDICATOR_SOURCES.items():
-        frames = [numeric_years(read_table(spark, folder, t), ID_COLS).dropDuplicates(ID_COLS) for t in tables]
+        # repeated rows are identical copies: joined copies fan out identically and collapse below
+        frames = [numeric_years(read_table(spark, folder, t), ID_COLS) for t in tables]
         wide = stitch_sources(frames, ID_COLS) if len(frames) > 1 else frames[0]
         wide = wide.drop("indicator_name", "indicator_code").dropDuplicates(COUNTRY)
         wide = exclude_values(wide, "country_name", blocked)
-        long = wide_to_long(wide, COUNTRY, "value", "year")
-        out[name] = fill_within(long, COUNTRY, "year", ["value"])
+        out[name] = filled_long(wide, COUNTRY, "value", "year")
     return out
 
 

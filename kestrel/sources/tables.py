@@ -71,7 +71,9 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
             problems.append(f"{f.name} is {actual[f.name].simpleString()}, expected {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
-    return df.select(*[f"`{f.name}`" for f in expected.fields])
+    if [f.name for f in df.schema.fields] == [f.name for f in expected.fields]:
+        return df
+    return df.selectExpr(*[f"`{f.name}`" for f in expected.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:

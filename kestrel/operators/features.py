@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ranking import hex_prefix_bucket, rank_within, running_totals
+from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within, running_totals
 
 
 def seeded_order(key: str, seed: int = 42) -> Column:
@@ -23,12 +23,14 @@ def seeded_order(key: str, seed: int = 42) -> Column:
 
 def class_ranks(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
     """Add `_rank` (1-based position within the row's class in seeded order) and `_class_n`."""
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n")).collect()  # one row per class
+    width = hex_width_for(max([r["_class_n"] for r in sizes] or [0]))
     ordered = df.withColumn("_order", seeded_order(key, seed))
-    ranked = rank_within(ordered, [label], hex_prefix_bucket(F.col("_order")), [F.col("_order"), F.col(key)], "_rank")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
-    # one row per class: a tiny table
-    return ranked.join(F.broadcast(sizes), ranked[label].eqNullSafe(sizes[label]), "left").select(
-        ranked["*"], sizes["_class_n"]).drop("_order")
+    ranked = rank_within(ordered, [label], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)], "_rank")
+    n = F.lit(None).cast("long")
+    for r in sizes:
+        n = F.when(F.col(label).eqNullSafe(F.lit(r[label])), F.lit(r["_class_n"])).otherwise(n)
+    return ranked.withColumn("_class_n", n).drop("_order")
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.25, seed: int = 42,
@@ -61,11 +63,13 @@ def ordered_target_encoding(df: DataFrame, cols: Sequence[str], label: str, key:
                             prior: float | None = None, suffix: str = "_te") -> DataFrame:
     """c_te = (sum of the label over earlier rows of the same category + prior) / (earlier rows + 1),
     rows in seeded order; NULL is a category.  A row never sees its own label."""
+    row = df.agg(F.avg(F.col(label).cast("double")).alias("p"), F.count(F.lit(1)).alias("n")).first()
     if prior is None:
-        prior = df.agg(F.avg(F.col(label).cast("double"))).first()[0]
+        prior = row["p"]
+    width = hex_width_for(row["n"])
     out = df.withColumn("_order", seeded_order(key, seed))
     for c in cols:
-        out = running_totals(out, [c], hex_prefix_bucket(F.col("_order")), [F.col("_order"), F.col(key)],
+        out = running_totals(out, [c], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)],
                              {"_s": F.col(label).cast("double"), "_n": F.lit(1).cast("long")}, inclusive=False)
         out = out.withColumn(f"{c}{suffix}", (F.col("_s") + F.lit(prior)) / (F.col("_n") + F.lit(1))).drop("_s", "_n")
     return out.drop("_order")

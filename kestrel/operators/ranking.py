@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of range buckets used for numeric sort keys.
+# Number of range buckets used for numeric sort keys when the caller does not size them.
 NUMERIC_BUCKETS = 512
+# Rows one (group, bucket) window task should hold at most; buckets are sized from it.
+ROWS_PER_BUCKET = 2_000_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -26,10 +29,26 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
 
 
 def hex_prefix_bucket(order_text: Column, width: int = 4) -> Column:
-    """Bucket for a hexadecimal sort key (an md5 or sha text): its first `width` characters."""
+    """Bucket for a hexadecimal sort key (an md5 or sha text): its first `width` characters
+    (a single bucket when `width` is 0)."""
+    if width <= 0:
+        return F.lit("")
     return F.substring(order_text, 1, width)
 
 
+def hex_width_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex-prefix width whose 16**width buckets keep about `rows_per_bucket` rows each."""
+    width = 0
+    while 16 ** width * rows_per_bucket < rows and width < 8:
+        width += 1
+    return width
+
+
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, cap: int = 4096) -> int:
+    """Number of range buckets for `rows` distinct sort values."""
+    return max(1, min(cap, -(-rows // rows_per_bucket)))
+
+
 def numeric_range_bucket(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
                          buckets: int = NUMERIC_BUCKETS) -> DataFrame:
     """Add `_bucket`: the index of the approximate-quantile range holding `value_col`.
@@ -37,6 +56,8 @@ def numeric_range_bucket(df: DataFrame, value_col: str, group_cols: Sequence[str
     Splits come from `percentile_approx` per group (a bounded array of `buckets` values), so the
     buckets are monotone in the value and hold similar numbers of rows.
     """
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     group_cols = list(group_cols)
     staged = df if group_cols else df.withColumn("_all", F.lit(0))
@@ -88,7 +109,8 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], bucket: Column | str,
     return running_totals(df, group_cols, bucket, order_cols, {name: F.lit(1).cast("long")})
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> dict[str, list]:
     """Exact percentiles with linear interpolation between closest ranks, for several numeric columns.
 
     Values are counted per distinct value (a partial aggregate, so a value held by a third of the
@@ -101,7 +123,16 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols
     ])).alias("kv")).select("kv.name", "kv.value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # one row per distinct value, read by every step below: kept (memory, then disk) for the call
+    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantiles_from_counts(df, counts, cols, probs, rows_per_bucket)
+    finally:
+        counts.unpersist()
+
+
+def _quantiles_from_counts(df: DataFrame, counts: DataFrame, cols: list, probs: Sequence[float],
+                           rows_per_bucket: int) -> dict[str, list]:
     totals = {r["name"]: r["n"] for r in counts.groupBy("name").agg(F.sum("n").alias("n")).collect()}
     wanted = []
     for c in cols:
@@ -113,7 +144,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
                 wanted.append((c, int(-(-h // 1))))
     if not wanted:
         return {c: [None] * len(probs) for c in cols}
-    bucketed = numeric_range_bucket(counts, "value", ["name"])
+    distinct = counts.count()
+    bucketed = numeric_range_bucket(counts, "value", ["name"], buckets_for(distinct, rows_per_bucket))
     ranked = running_totals(bucketed, ["name"], "_bucket", ["value"], {"cum": F.col("n")})
     # a distinct value covers 0-based ranks [cum - n, cum)
     spark = df.sparkSession

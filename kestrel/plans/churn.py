@@ -98,9 +98,8 @@ def churn_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated churn table, checkpointed: the fills, the fences and the output all read it."""
-    from kestrel.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    return cleaning.drop_all_duplicates(churn_table(spark, folder), ignore=[KEY]).checkpoint(eager=True)
+    from kestrel.session import stage
+    return stage(cleaning.drop_all_duplicates(churn_table(spark, folder), ignore=[KEY]), "deduplicated")
 
 
 def churn_impute_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kestrel.plans import churn, projects
-from kestrel.session import ensure_checkpoint_dir, run_dir
+from kestrel.session import run_dir, stage
 from kestrel.sources.store import TableMissing, TableStore, schema_with_id
 
 log = logging.getLogger(__name__)
@@ -45,10 +45,9 @@ def fresh_store(spark: SparkSession, label: str) -> TableStore:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Checkpoint a batch to the shared folder, so every table of the load sees the same rows and a
+    """Stage a batch in the shared folder, so every table of the load sees the same rows and a
     lost executor does not re-run the whole build."""
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    return stage(df, "batch")
 
 
 def upsert_runs(store: TableStore, table: str, schema: T.StructType, key: str, batches: Sequence[DataFrame]) -> DataFrame:

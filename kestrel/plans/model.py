@@ -123,10 +123,8 @@ class ChurnClassifierModel:
 
 
 def split_clean(spark: SparkSession, folder: str) -> DataFrame:
-    from kestrel.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    clean = clean_churn_table(spark, folder)
-    return fe.stratified_split(clean, LABEL, KEY, 0.25, SEED).checkpoint(eager=True)
+    from kestrel.session import stage
+    return stage(fe.stratified_split(clean_churn_table(spark, folder), LABEL, KEY, 0.25, SEED), "split")
 
 
 def _scores(model: ChurnClassifierModel, df: DataFrame):
@@ -153,9 +151,8 @@ def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, r
     trees are refit without the held-out fold each time."""
     s = split_clean(spark, folder)
     train = fe.stratified_folds(s.where(F.col("split") == "train").drop("split"), LABEL, KEY, k, SEED)
-    from kestrel.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    train = train.checkpoint(eager=True)
+    from kestrel.session import stage
+    train = stage(train, "folds")
     rows = []
     for fold in range(1, k + 1):
         fit_rows, test_rows = train.where(F.col("fold") != fold).drop("fold"), train.where(F.col("fold") == fold).drop("fold")
@@ -169,9 +166,8 @@ def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, r
 
 def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:
     """Refit on all cleaned rows, save preprocessing and trees together, reload, and score everyone."""
-    from kestrel.session import ensure_checkpoint_dir, run_dir
-    ensure_checkpoint_dir(spark)
-    clean = clean_churn_table(spark, folder).checkpoint(eager=True)
+    from kestrel.session import run_dir, stage
+    clean = stage(clean_churn_table(spark, folder), "clean")
     model = ChurnClassifier(rounds=rounds).fit(clean)
     path = path or run_dir(spark, "churn_model")
     model.save(path)

@@ -65,3 +65,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, label: str = "stage"):
+    """Write `df` once as a Parquet table in a fresh folder below the shared folder and return a
+    DataFrame reading it.  Used where several steps read the same intermediate result: the
+    lineage is cut (a lost executor does not recompute the upstream plan) and, unlike an eager
+    `checkpoint()`, the input is computed only once.  Staged folders are scratch data of the run."""
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.ranking import hex_prefix_bucket, rank_within
+from kestrel.operators.joins import estimated_bytes
+from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
 
 
 class TableMissing(LookupError):
@@ -77,7 +78,9 @@ class TableStore:
         matched = latest.join(stored, latest[key].eqNullSafe(stored["_k"]), "left").drop("_k")
         max_id = target.agg(F.max(id_col)).first()[0] or 0
         fresh = matched.where(F.col("_id").isNull()).drop("_id")
-        fresh = rank_within(fresh, [], hex_prefix_bucket(F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))),
+        # bucket width sized from Catalyst's estimate of the batch (no job); an overestimate only adds buckets
+        width = hex_width_for(estimated_bytes(batch) // 64)
+        fresh = rank_within(fresh, [], hex_prefix_bucket(F.md5(F.coalesce(F.col(key).cast("string"), F.lit(""))), width),
                             [F.md5(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.col(key)], "_rank")
         fresh = fresh.withColumn(id_col, F.lit(max_id) + F.col("_rank")).drop("_rank")
         updated = matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)

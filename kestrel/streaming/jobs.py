@@ -92,11 +92,10 @@ def start_project_stream(project_stream: DataFrame, lookup_df: DataFrame, panel:
 def projects_streaming_enrichment(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The project statistics table fed by a stream of projects; the panel is built once per run
     and materialised so every micro-batch reuses it."""
-    from kestrel.session import ensure_checkpoint_dir
+    from kestrel.session import stage
     store = fresh_store(spark, "project_stream")
     lk = projects.lookup(spark, folder)
-    ensure_checkpoint_dir(spark)
-    panel = projects.aligned_panel(spark, folder, lk).checkpoint(eager=True)
+    panel = stage(projects.aligned_panel(spark, folder, lk), "panel")
     stream = read_stream(spark, folder, "projects", files_per_trigger)
     _run(start_project_stream(stream, lk, panel, store, run_dir(spark, "project_stream_checkpoint")))
     return store.read(PROJECT_TABLE)

@@ -36,9 +36,10 @@ def test_exact_quantiles_match_numpy(spark, seed):
     b = rnd.integers(0, 3, 50).astype(float)
     df = spark.createDataFrame([(float(x), float(b[i % 50]) if i < 50 else None) for i, x in enumerate(a)], "a double, b double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs)
-    assert np.allclose(got["a"], np.quantile(a, probs))
-    assert np.allclose(got["b"], np.quantile(b, probs))
+    for per_bucket in (2_000_000, 40):  # one bucket, and many range buckets
+        got = exact_quantiles(df, ["a", "b"], probs, rows_per_bucket=per_bucket)
+        assert np.allclose(got["a"], np.quantile(a, probs))
+        assert np.allclose(got["b"], np.quantile(b, probs))
 
 
 def test_duplicates_and_survivors_partition_the_table(spark, sf001):

@@ -115,10 +115,18 @@ def standardize(df: DataFrame, stats: dict[str, tuple], suffix: str = "_z") -> D
 
 
 def binary_high_values(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
-    """For each text column with exactly two distinct non-NULL values: the larger value."""
-    row = df.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count_distinct(F.col(c)).alias(f"k{i}"), F.max(F.col(c)).alias(f"h{i}"))]).first()
-    return {c: row[f"h{i}"] for i, c in enumerate(cols) if row[f"k{i}"] == 2}
+    """For each text column with exactly two distinct non-NULL values: the larger value.
+    (Unpivot, then two grouped aggregates; several `count_distinct`s in one aggregate would
+    expand every row once per column.)"""
+    if not cols:
+        return {}
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("kv")
+    ).select("kv.*").where(F.col("value").isNotNull())
+    per = long.distinct().groupBy("name").agg(
+        F.count(F.lit(1)).alias("k"), F.max("value").alias("hi"))
+    found = {r["name"]: r["hi"] for r in per.where(F.col("k") == 2).collect()}
+    return {c: found[c] for c in cols if c in found}
 
 
 def encode_binary(df: DataFrame, highs: dict[str, str], suffix: str = "") -> DataFrame:

@@ -17,6 +17,7 @@ import json
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,6 +35,7 @@ DROPPED = ("id", "customer_id", "begin_date", "end_date")
 # Boosting rounds used by the registered jobs; tree depth follows the classic setup.
 ROUNDS = 20
 DEPTH = 6
+ROWS_PER_TREE_PARTITION = 1_000_000
 
 
 class ChurnClassifier:
@@ -58,7 +60,9 @@ class ChurnClassifier:
         prior = train.agg(F.avg(F.col(self.label).cast("double"))).first()[0]
         scale = fe.standardize_stats(train, doubles)
         stats = fe.target_encoding_stats(train, te_cols, self.label).persist()
-        weights = {r[self.label]: r["weight"] for r in fe.class_weights(train, self.label).collect()}
+        class_rows = fe.class_weights(train, self.label).collect()
+        weights = {r[self.label]: r["weight"] for r in class_rows}
+        rows = sum(r["n"] for r in class_rows)
         meta = {"label": self.label, "key": self.key, "highs": highs, "te_cols": te_cols, "prior": prior,
                 "scale": {c: list(v) for c, v in scale.items()}, "seed": self.seed}
         encoded = fe.ordered_target_encoding(train, te_cols, self.label, self.key, self.seed, prior)
@@ -66,10 +70,18 @@ class ChurnClassifier:
         w = F.lit(1.0)
         for cls, wt in weights.items():
             w = F.when(F.col(self.label) == F.lit(cls), F.lit(float(wt))).otherwise(w)
-        x = x.withColumn("_weight", w).withColumn("_label", F.col(self.label).cast("double"))
+        # the trees read their input several times (statistics, split candidates, binning): keep
+        # just the label, weight and feature vector so the encoding windows run once
+        # one partition per core, more when a partition would exceed ROWS_PER_TREE_PARTITION rows
+        parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TREE_PARTITION))
+        x = (x.select(F.col(self.label).cast("double").alias("_label"), w.alias("_weight"), "features")
+             .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
         gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", maxDepth=self.depth,
                             maxIter=self.rounds, stepSize=self.step_size, lossType="logistic", seed=self.seed)
-        model = gbt.fit(x)
+        try:
+            model = gbt.fit(x)
+        finally:
+            x.unpersist()
         return ChurnClassifierModel(meta, stats, model)
 
 

@@ -76,6 +76,11 @@ def to_double(c) -> Column:
     return F.when(~F.isnan(c.try_cast("double")), c.try_cast("double"))
 
 
+def label_from_presence(c) -> Column:
+    """1 when the text is present and not empty (e.g. a closing year, even a future one), else 0."""
+    return (F.coalesce(col_(c), F.lit("")) != F.lit("")).cast("int")
+
+
 def yes_no_violation(c) -> Column:
     """True when a non-NULL value is not exactly 'Yes' or 'No'."""
     c = col_(c)

@@ -53,6 +53,19 @@ def fill_within(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequenc
     return out
 
 
+def forward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str]) -> DataFrame:
+    """Carry the last known value forward within each key, in `order_by` order."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def backward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str]) -> DataFrame:
+    """Fill remaining gaps from the next known value within each key (a forward fill in
+    descending order, which keeps the window frame linear)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def gap_profile(df: DataFrame, ids: Sequence[str], missing_as_null: bool = True) -> DataFrame:
     """Per row of a wide table: years, observed cells, leading, inner and trailing missing cells and
     the first and last observed year.  Computed row-wise with array functions (no shuffle).

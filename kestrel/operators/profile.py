@@ -175,3 +175,14 @@ def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
     return df.sparkSession.createDataFrame(
         [(rows["total"] or 0, keys["rk"], keys["k"], rows["er"])],
         "total_rows bigint, repeated_key_rows bigint, repeated_keys bigint, exact_repeat_rows bigint")
+
+
+def run_metrics(df: DataFrame, name: str, null_cols: Sequence[str] = ()):
+    """Attach an Observation counting rows and NULLs of `null_cols` while `df` is computed by its
+    consumer (no extra scan).  Returns (df, observation, column count); read `observation.get`
+    after an action has run."""
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    exprs = [F.count(F.lit(1)).alias("rows"),
+             *[F.count_if(_q(c).isNull() | (_q(c) == F.lit(""))).alias(f"null_{c}") for c in null_cols]]
+    return df.observe(obs, *exprs), obs, len(df.columns)

@@ -82,7 +82,7 @@ def project_indicator_load(spark: SparkSession, folder: str, store: TableStore |
     batch = materialize(spark, projects.project_statistics(spark, folder, metrics))
     for stage, ncols, obs in metrics:
         m = obs.get
-        log.info("stage %s: %s rows, %s columns, %s missing codes", stage, m["rows"], ncols, m["missing_codes"])
+        log.info("stage %s: %s rows, %s columns, %s missing codes", stage, m["rows"], ncols, m["null_countrycode"])
     return upsert_runs(store, PROJECT_TABLE, PROJECT_SCHEMA, "project_id_alt", [batch])
 
 

@@ -14,6 +14,7 @@ model that applies the scoring encoding; the fitted model saves and loads as one
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ from kestrel.operators import features as fe
 from kestrel.operators.metrics import confusion, roc_auc
 from kestrel.plans.churn import KEY, clean_churn_table
 
+log = logging.getLogger(__name__)
+
 LABEL = "target"
 SEED = 42
 DROPPED = ("id", "customer_id", "begin_date", "end_date")
@@ -170,10 +173,11 @@ def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, r
         fit_rows, test_rows = train.where(F.col("fold") != fold).drop("fold"), train.where(F.col("fold") == fold).drop("fold")
         t0 = time.time()
         model = ChurnClassifier(rounds=rounds).fit(fit_rows)
-        fit_s = time.time() - t0
+        t1 = time.time()
         f1, _, auc_p = _scores(model, test_rows)
-        rows.append((fold, fit_rows.count(), test_rows.count(), f1, auc_p, round(fit_s, 2)))
-    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, f1 double, roc_auc double, fit_seconds double")
+        log.info("fold %d: fit %.2f s, score %.2f s", fold, t1 - t0, time.time() - t1)
+        rows.append((fold, fit_rows.count(), test_rows.count(), f1, auc_p))
+    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, f1 double, roc_auc double")
 
 
 def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ never shuffled for the enrichment join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.scalars import (GROUPED_AMOUNT, PROJECT_TIMESTAMP, clean_sector, first_token,
-                                       parse_amount, utc_year, year_text)
+                                       label_from_presence, parse_amount, utc_year, year_text)
 from kestrel.operators.joins import align, broadcast_if_small, exclude_values, resolve_codes, stitch_sources
 from kestrel.operators.panel import filled_long, gap_profile, numeric_years
+from kestrel.operators.profile import run_metrics
 from kestrel.sources.tables import INDICATOR_TABLES, read_table
 
 ID_COLS = ["country_name", "country_code", "indicator_name", "indicator_code"]
@@ -52,7 +53,7 @@ def transform_projects(projects: DataFrame, lookup_df: DataFrame) -> DataFrame:
     yc = year_text("closingdate")
     return p.select("id", "countryname", clean_sector("sector1").alias("sector1"), "countrycode",
                     parse_amount("totalamt").alias("totalamt"), year_text("boardapprovaldate").alias("year"),
-                    yc.alias("year_close"), (yc != "").cast("int").alias("target"))
+                    yc.alias("year_close"), label_from_presence(yc).alias("target"))
 
 
 def projects_transform(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,24 +134,21 @@ def project_statistics(spark: SparkSession, folder: str, metrics: list | None =
 
 
 def _observed(df: DataFrame, stage: str, metrics: list) -> DataFrame:
-    obs = Observation(stage)
-    metrics.append((stage, len(df.columns), obs))
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("countrycode").isNull() | (F.col("countrycode") == "")).alias("missing_codes"))
+    observed, obs, ncols = run_metrics(df, stage, ["countrycode"])
+    metrics.append((stage, ncols, obs))
+    return observed
 
 
 def project_transform_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Row, column and missing-code counts of each stage of the project enrichment, gathered with
     Observations while the enriched table is written once (no extra scans)."""
-    from kestrel.session import ensure_checkpoint_dir
+    from kestrel.session import stage
     metrics: list = []
-    out = project_statistics(spark, folder, metrics)
-    ensure_checkpoint_dir(spark)
-    out.checkpoint(eager=True)
+    stage(project_statistics(spark, folder, metrics), "project_statistics")
     rows = []
     for stage, ncols, obs in metrics:
         m = obs.get
-        rows.append((stage, int(m["rows"]), ncols, int(m["missing_codes"])))
+        rows.append((stage, int(m["rows"]), ncols, int(m["null_countrycode"])))
     return spark.createDataFrame(rows, "stage string, rows bigint, columns int, missing_codes bigint")
 
 

@@ -188,3 +188,34 @@ def test_folds_sizes_and_order(spark):
     df = spark.createDataFrame([(i, 12) for i in range(1, 13)], "r long, n long")
     folds = [r.f for r in df.select(fold_of_rank(F.col("r"), F.col("n"), 5).alias("f")).collect()]
     assert folds == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
+def test_projection_helpers(spark):
+    from kestrel.operators.projection import drop_blank, fill_constant, project, select_by_type
+    df = spark.createDataFrame([("a", 1, 2.0, None), ("", 2, None, "x")], "s string, i int, d double, t string")
+    assert project(df, keep=[0, "d"], rename={"d": "dd"}).columns == ["s", "dd"]
+    assert project(df, drop=["i"]).columns == ["s", "d", "t"]
+    assert select_by_type(df, ["float", "integer"]).columns == ["i", "d"]
+    filled = fill_constant(df, "")
+    assert [r.t for r in filled.collect()] == ["", "x"] and [r.d for r in filled.collect()] == [2.0, None]
+    assert [r.s for r in drop_blank(df, "s").collect()] == ["a"]
+
+
+def test_presence_label(spark):
+    df = spark.createDataFrame([("2018",), ("",), (None,)], "y string")
+    assert [r.t for r in df.select(S.label_from_presence("y").alias("t")).collect()] == [1, 0, 0]
+
+
+def test_forward_then_backward_fill(spark):
+    df = spark.createDataFrame([("A", "1", None), ("A", "2", 1.0), ("A", "3", None)], "c string, year string, v double")
+    fwd = panel.forward_fill(df, ["c"], "year", ["v"])
+    assert [r.v for r in fwd.orderBy("year").collect()] == [None, 1.0, 1.0]
+    both = panel.backward_fill(fwd, ["c"], "year", ["v"])
+    assert [r.v for r in both.orderBy("year").collect()] == [1.0, 1.0, 1.0]
+
+
+def test_run_metrics_observes_without_extra_scan(spark):
+    df = spark.createDataFrame([("a",), ("",), (None,)], "code string")
+    observed, obs, ncols = profile.run_metrics(df, "m", ["code"])
+    observed.collect()
+    assert obs.get["rows"] == 3 and obs.get["null_code"] == 2 and ncols == 1

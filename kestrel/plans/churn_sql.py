@@ -182,3 +182,90 @@ SELECT CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg,
        CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
 FROM c
 """
+
+# Text columns of the churn table (filled with their most frequent value), and the doubles (mean).
+CHURN_TEXT_COLUMNS = ["type", "paperless_billing", "payment_method", "internet_service", "online_security",
+                      "online_backup", "device_protection", "tech_support", "streaming_tv", "streaming_movies",
+                      "gender", "partner", "dependents", "multiple_lines"]
+
+
+def _mode_sql(c: str) -> str:
+    return f"(SELECT {c} FROM dedup WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+
+
+# De-duplicated churn rows with gaps filled: the mean for doubles, the rounded mean for the integer
+# flag, the most frequent value (ties to the smallest) for text.
+IMPUTED_CTE = f"""
+{CHURN_TABLE_CTE},
+dedup AS (SELECT * EXCLUDE (group_size)
+          FROM (SELECT *, count(*) OVER (PARTITION BY {CHURN_FEATURES}) AS group_size FROM churn)
+          WHERE group_size = 1),
+means AS (SELECT avg(monthly_charges) AS m_mc, avg(total_charges) AS m_tc, avg(senior_citizen) AS m_sc FROM dedup),
+imputed AS (
+  SELECT customer_id, begin_date, end_date,
+         {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[:3])},
+         coalesce(monthly_charges, m_mc) AS monthly_charges, coalesce(total_charges, m_tc) AS total_charges,
+         {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[3:11])},
+         coalesce(senior_citizen, CAST(round(m_sc) AS INT)) AS senior_citizen,
+         {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[11:])},
+         target
+  FROM dedup CROSS JOIN means),
+fences AS (
+  SELECT 'monthly_charges' AS column_name, quantile_cont(monthly_charges, 0.25) AS q1, quantile_cont(monthly_charges, 0.75) AS q3 FROM imputed
+  UNION ALL
+  SELECT 'total_charges', quantile_cont(total_charges, 0.25), quantile_cont(total_charges, 0.75) FROM imputed),
+bounds AS (SELECT column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM fences),
+flagged AS (
+  SELECT imputed.*,
+         coalesce(monthly_charges BETWEEN (SELECT lower FROM bounds WHERE column_name = 'monthly_charges')
+                                      AND (SELECT upper FROM bounds WHERE column_name = 'monthly_charges'), false)
+     AND coalesce(total_charges BETWEEN (SELECT lower FROM bounds WHERE column_name = 'total_charges')
+                                    AND (SELECT upper FROM bounds WHERE column_name = 'total_charges'), false) AS inside
+  FROM imputed)
+"""
+
+CHURN_IMPUTE_GAPS_SQL = f"WITH {IMPUTED_CTE} SELECT * FROM imputed"
+
+CHURN_OUTLIER_FENCES_SQL = f"""
+WITH {IMPUTED_CTE}
+SELECT b.column_name, b.q1, b.q3, b.lower, b.upper,
+       CASE b.column_name
+         WHEN 'monthly_charges' THEN (SELECT count(*) FROM imputed WHERE NOT coalesce(monthly_charges BETWEEN b.lower AND b.upper, false))
+         ELSE (SELECT count(*) FROM imputed WHERE NOT coalesce(total_charges BETWEEN b.lower AND b.upper, false)) END AS n_outside
+FROM bounds b
+"""
+
+CHURN_IQR_OUTLIERS_SQL = f"WITH {IMPUTED_CTE} SELECT customer_id, monthly_charges, total_charges FROM flagged WHERE NOT inside"
+
+CLEAN_CHURN_TABLE_SQL = f"WITH {IMPUTED_CTE} SELECT * EXCLUDE (inside) FROM flagged WHERE inside"
+
+CHURN_VALUE_COUNTS_SQL = f"""
+WITH {CHURN_TABLE_CTE}
+SELECT column_name, value, count(*) AS n
+FROM (UNPIVOT (SELECT {", ".join(CHURN_TEXT_COLUMNS)} FROM churn) ON {", ".join(CHURN_TEXT_COLUMNS)}
+      INTO NAME column_name VALUE value)
+GROUP BY column_name, value
+"""
+
+CHURN_COLUMN_ROLES_SQL = f"""
+WITH {CHURN_TABLE_CTE},
+v AS (SELECT column_name, value
+      FROM (UNPIVOT (SELECT {", ".join(CHURN_TEXT_COLUMNS)} FROM churn) ON {", ".join(CHURN_TEXT_COLUMNS)}
+            INTO NAME column_name VALUE value)),
+d AS (SELECT column_name, count(DISTINCT value) AS k, max(value) AS hi, bool_and(value IN ('Yes', 'No')) AS yn
+      FROM v GROUP BY column_name)
+SELECT column_name, CASE WHEN k = 2 THEN 'binary' ELSE 'multi' END AS role, (k = 2 AND yn) AS is_yes_no,
+       CASE WHEN k = 2 THEN hi END AS high_value
+FROM d
+"""
+
+CHURN_DESCRIBE_NUMERIC_SQL = f"""
+WITH {CHURN_TABLE_CTE},
+v AS (SELECT 'monthly_charges' AS column_name, monthly_charges AS x FROM churn
+      UNION ALL SELECT 'total_charges', total_charges FROM churn
+      UNION ALL SELECT 'senior_citizen', CAST(senior_citizen AS DOUBLE) FROM churn
+      UNION ALL SELECT 'target', CAST(target AS DOUBLE) FROM churn)
+SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM v GROUP BY column_name
+"""

@@ -59,3 +59,138 @@ WITH t AS (SELECT count(*) AS total FROM projects),
 g AS (SELECT split_part(countryname, ';', 1) AS name, count(*) AS n FROM projects WHERE countryname IS NOT NULL GROUP BY 1)
 SELECT name, n / total AS share FROM g CROSS JOIN t WHERE n >= 0.05 * total
 """
+
+# The four indicator tables as long, gap-filled series and their alignment.
+_YEARS = [str(y) for y in range(1960, 2018)]
+
+
+def _long_sql(source: str) -> str:
+    cols = ", ".join(f"y{y}" for y in _YEARS)
+    return f"""(SELECT country_name, country_code, substr(col, 2) AS year, TRY_CAST(val AS DOUBLE) AS value
+     FROM (UNPIVOT (SELECT country_name, country_code, {", ".join(f"CAST(y{y} AS VARCHAR) AS y{y}" for y in _YEARS)}
+                    FROM (SELECT DISTINCT ON (country_name, country_code) * FROM {source}))
+           ON {cols} INTO NAME col VALUE val))"""
+
+
+def _filled_sql(name: str, source: str) -> str:
+    return f"""
+{name}_raw AS (SELECT * FROM {_long_sql(source)} WHERE country_name NOT IN (SELECT name FROM groups)),
+{name} AS (
+  SELECT country_name, country_code, year,
+         coalesce(last_value(value IGNORE NULLS) OVER (PARTITION BY country_name, country_code ORDER BY year
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(value IGNORE NULLS) OVER (PARTITION BY country_name, country_code ORDER BY year
+                                                       ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+  FROM {name}_raw)"""
+
+
+# UNPIVOT drops NULL cells, so the long tables are rebuilt with every year present.
+def _long_all_years(source: str) -> str:
+    return f"""(SELECT c.country_name, c.country_code, y.year, l.value
+     FROM (SELECT DISTINCT country_name, country_code FROM {source}) c
+     CROSS JOIN (SELECT unnest({_YEARS}) AS year) y
+     LEFT JOIN {_long_sql(source)} l
+       ON l.country_name = c.country_name AND l.country_code = c.country_code AND l.year = y.year)"""
+
+
+def _filled_all_sql(name: str, source: str) -> str:
+    return _filled_sql(name, source).replace(_long_sql(source), _long_all_years(source))
+
+
+POPULATION_CTE = """
+population_src AS (
+  SELECT a.*, b.* EXCLUDE (country_name, country_code, indicator_name, indicator_code)
+  FROM (SELECT DISTINCT * FROM population_1960_1980) a
+  LEFT JOIN (SELECT b1.*, b2.* EXCLUDE (country_name, country_code, indicator_name, indicator_code)
+             FROM (SELECT DISTINCT * FROM population_1981_2000) b1
+             LEFT JOIN (SELECT DISTINCT * FROM population_2001_2017) b2
+               ON b1.country_name = b2.country_name AND b1.country_code = b2.country_code
+              AND b1.indicator_name = b2.indicator_name AND b1.indicator_code = b2.indicator_code) b
+    ON a.country_name = b.country_name AND a.country_code = b.country_code
+   AND a.indicator_name = b.indicator_name AND a.indicator_code = b.indicator_code)"""
+
+PANEL_CTE = f"""
+groups AS (SELECT DISTINCT name FROM country_lookup WHERE kind = 'non_country'),
+{POPULATION_CTE},
+{_filled_all_sql("vvp", "gdp_data")},
+{_filled_all_sql("population", "population_src")},
+{_filled_all_sql("electricity", "electricity_access_percent")},
+{_filled_all_sql("rural", "rural_population_percent")},
+panel AS (
+  SELECT v.country_name AS countryname, v.country_code AS countrycode, v.year, v.value AS vvp,
+         p.value AS population, e.value AS electricity, r.value AS rural
+  FROM vvp v
+  JOIN population p ON p.country_name = v.country_name AND p.country_code = v.country_code AND p.year = v.year
+  JOIN electricity e ON e.country_name = v.country_name AND e.country_code = v.country_code AND e.year = v.year
+  JOIN rural r ON r.country_name = v.country_name AND r.country_code = v.country_code AND r.year = v.year)"""
+
+INDICATOR_PANEL_ALIGNED_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"
+
+# Each project id once, cleaned and joined to the panel (the project statistics table without ids).
+PROJECT_STATISTICS_CTE = f"""
+{RESOLVED_PROJECTS_CTE},
+{PANEL_CTE},
+cleaned AS (
+  SELECT id, cname AS countryname_off, countrycode,
+         CASE WHEN sector1 IS NULL THEN '' WHEN sector1 = '!$!0' THEN NULL
+              ELSE regexp_replace(regexp_replace(sector1, '!.+', ''), '^\\(Historic\\)', '') END AS sector1,
+         coalesce(CAST(year(TRY_CAST(boardapprovaldate AS TIMESTAMPTZ)) AS VARCHAR), '') AS year,
+         coalesce(CAST(year(TRY_CAST(closingdate AS TIMESTAMPTZ)) AS VARCHAR), '') AS year_close,
+         TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS totalamt
+  FROM (SELECT DISTINCT ON (id) * FROM resolved) WHERE countrycode <> '' AND NOT is_non_country),
+stats AS (
+  SELECT c.id AS project_id_alt, c.countryname_off, p.countryname, c.countrycode, c.sector1, c.year, c.year_close,
+         c.totalamt, p.vvp, p.population, p.electricity, p.rural, CASE WHEN c.year_close <> '' THEN 1 ELSE 0 END AS target
+  FROM cleaned c LEFT JOIN panel p ON p.countrycode = c.countrycode AND p.year = c.year)"""
+
+COUNTRY_YEAR_FUNDING_SQL = f"""
+WITH {PROJECT_STATISTICS_CTE}
+SELECT countrycode, year, count(*) AS projects, CAST(sum(target) AS BIGINT) AS closed,
+       coalesce(sum(totalamt), 0) AS total_amount, max(population) AS population, max(vvp) AS vvp,
+       max(electricity) AS electricity, max(rural) AS rural,
+       CASE WHEN max(population) IS NOT NULL AND max(population) <> 0 THEN coalesce(sum(totalamt), 0) / max(population) END
+         AS amount_per_capita
+FROM stats GROUP BY countrycode, year
+"""
+
+ELECTRICITY_GAP_FUNDING_SQL = f"""
+WITH {PROJECT_STATISTICS_CTE},
+latest AS (SELECT countrycode, max(electricity) FILTER (WHERE year = '2017') AS electricity_2017,
+                  max(rural) FILTER (WHERE year = '2017') AS rural_2017 FROM panel GROUP BY countrycode),
+funded AS (SELECT countrycode, count(*) AS n, coalesce(sum(totalamt), 0) AS amount FROM stats
+           WHERE year BETWEEN '2000' AND '2017' GROUP BY countrycode)
+SELECT l.countrycode, l.electricity_2017, l.rural_2017, coalesce(f.n, 0) AS projects_since_2000,
+       coalesce(f.amount, 0) AS amount_since_2000
+FROM latest l LEFT JOIN funded f ON f.countrycode = l.countrycode
+"""
+
+TOP_FUNDED_COUNTRIES_PER_DECADE_SQL = f"""
+WITH {RESOLVED_PROJECTS_CTE},
+p AS (SELECT countrycode, year(TRY_CAST(boardapprovaldate AS TIMESTAMPTZ)) AS y,
+             TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount
+      FROM (SELECT DISTINCT ON (id) * FROM resolved) WHERE countrycode <> '' AND NOT is_non_country),
+g AS (SELECT CAST(y // 10 * 10 AS INT) AS decade, countrycode, coalesce(sum(amount), 0) AS total_amount,
+             count(*) AS projects FROM p WHERE y IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY total_amount DESC, countrycode) AS rank FROM g)
+SELECT decade, CAST(rank AS INT) AS rank, countrycode, total_amount, projects FROM r WHERE rank <= 5
+"""
+
+SECTOR_FUNDING_SHARE_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (id) * FROM projects),
+s AS (SELECT CASE WHEN sector1 IS NULL THEN '' WHEN sector1 = '!$!0' THEN NULL
+                  ELSE regexp_replace(regexp_replace(sector1, '!.+', ''), '^\(Historic\)', '') END AS sector,
+             TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount FROM p),
+t AS (SELECT sum(amount) AS total FROM s)
+SELECT sector, count(*) AS projects, coalesce(sum(amount), 0) AS total_amount,
+       coalesce(sum(amount), 0) / any_value(t.total) AS share
+FROM s CROSS JOIN t GROUP BY sector
+"""
+
+PROJECT_DURATION_BY_SECTOR_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (id) * FROM projects),
+s AS (SELECT CASE WHEN sector1 IS NULL THEN '' WHEN sector1 = '!$!0' THEN NULL
+                  ELSE regexp_replace(regexp_replace(sector1, '!.+', ''), '^\(Historic\)', '') END AS sector,
+             year(TRY_CAST(closingdate AS TIMESTAMPTZ)) - year(TRY_CAST(boardapprovaldate AS TIMESTAMPTZ)) AS d FROM p)
+SELECT sector, count(*) AS projects, avg(d) AS mean_years, CAST(min(d) AS INT) AS min_years, CAST(max(d) AS INT) AS max_years
+FROM s WHERE d IS NOT NULL GROUP BY sector
+"""

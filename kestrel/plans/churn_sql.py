@@ -269,3 +269,77 @@ SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x)
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
 FROM v GROUP BY column_name
 """
+
+CHURN_COLUMNS_IN_ORDER = ["customer_id", "begin_date", "end_date", "type", "paperless_billing", "payment_method",
+                          "monthly_charges", "total_charges", "internet_service", "online_security", "online_backup",
+                          "device_protection", "tech_support", "streaming_tv", "streaming_movies", "gender",
+                          "senior_citizen", "partner", "dependents", "multiple_lines", "target"]
+_CHURN_TYPES = {"begin_date": "timestamp_ntz", "end_date": "timestamp_ntz", "monthly_charges": "double",
+                "total_charges": "double", "senior_citizen": "int", "target": "int"}
+
+CHURN_TABLE_PROFILE_SQL = f"""
+WITH {CHURN_TABLE_CTE}
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_CHURN_TYPES.get(c, 'string')}' AS data_type, {i + 1} AS position, "
+    f"count(*) AS total_rows, count({c}) AS non_null FROM churn"
+    for i, c in enumerate(CHURN_COLUMNS_IN_ORDER))}
+"""
+
+CHURN_COLUMN_CARDINALITIES_SQL = f"""
+WITH {CHURN_TABLE_CTE},
+d AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM churn"
+                           for c in CHURN_TEXT_COLUMNS)})
+SELECT column_name, distinct_values, count(*) OVER (PARTITION BY distinct_values) AS columns_with_same_count FROM d
+"""
+
+CHURN_PREVIEW_SQL = f"""
+WITH {CHURN_TABLE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS LAST" for c in CHURN_COLUMNS_IN_ORDER)}) AS INT) AS rank, *
+FROM churn
+ORDER BY {", ".join(c + " ASC NULLS LAST" for c in CHURN_COLUMNS_IN_ORDER)}
+LIMIT 5
+"""
+
+CHURN_DESCRIBE_BEGIN_DATE_SQL = """
+WITH u AS (SELECT epoch_us(CAST(begin_date AS TIMESTAMP)) AS us FROM contracts WHERE begin_date IS NOT NULL)
+SELECT count(us) AS n, make_timestamp(CAST(trunc(avg(us)) AS BIGINT)) AS mean, make_timestamp(min(us)) AS min,
+       make_timestamp(CAST(trunc(quantile_cont(us, 0.25)) AS BIGINT)) AS q25,
+       make_timestamp(CAST(trunc(quantile_cont(us, 0.5)) AS BIGINT)) AS q50,
+       make_timestamp(CAST(trunc(quantile_cont(us, 0.75)) AS BIGINT)) AS q75, make_timestamp(max(us)) AS max
+FROM u
+"""
+
+SOURCE_COLUMN_CATALOG_SQL = """
+WITH c AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN ('contracts', 'internet', 'personal', 'phone') AND column_name NOT IN ('customer_id', 'index'))
+SELECT table_name || '.' || column_name AS qualified_name, table_name, column_name, data_type,
+       CAST(row_number() OVER (ORDER BY table_name || '.' || column_name) AS INT) AS position
+FROM c
+"""
+
+_YES_NO = {"contracts": ["paperless_billing"],
+           "internet": ["online_security", "online_backup", "device_protection", "tech_support", "streaming_tv",
+                        "streaming_movies"],
+           "personal": ["partner", "dependents"], "phone": ["multiple_lines"]}
+
+
+def _validation_sql(t: str) -> str:
+    bad_yn = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN ('Yes', 'No'))" for c in _YES_NO[t])
+    parts = [f"SELECT '{t}' AS table_name, 'null_key' AS check_name, count(*) FILTER (WHERE customer_id IS NULL) AS bad_rows, count(*) AS total_rows FROM {t}",
+             f"SELECT '{t}', 'repeated_key', (SELECT coalesce(sum(n), 0) FROM (SELECT customer_id, count(*) AS n FROM {t} WHERE customer_id IS NOT NULL GROUP BY 1) WHERE n > 1), count(*) FROM {t}",
+             f"SELECT '{t}', 'bad_yes_no', count(*) FILTER (WHERE {bad_yn}), count(*) FROM {t}"]
+    if t == "contracts":
+        parts += [
+            r"SELECT 'contracts', 'bad_end_date', count(*) FILTER (WHERE end_date IS NOT NULL AND end_date <> 'No' AND NOT coalesce(regexp_full_match(end_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND TRY_CAST(end_date AS TIMESTAMP) IS NOT NULL, false)), count(*) FROM contracts",
+            "SELECT 'contracts', 'null_monthly_charges', count(*) FILTER (WHERE monthly_charges IS NULL), count(*) FROM contracts",
+            "SELECT 'contracts', 'null_total_charges', count(*) FILTER (WHERE total_charges IS NULL), count(*) FROM contracts"]
+    else:
+        parts.append(f"SELECT '{t}', 'orphan_key', count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM contracts WHERE customer_id IS NOT NULL)), count(*) FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+CHURN_SOURCE_VALIDATION_SQL = " UNION ALL ".join(_validation_sql(t) for t in ("contracts", "internet", "personal", "phone"))

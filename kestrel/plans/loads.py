@@ -50,11 +50,12 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return stage(df, "batch")
 
 
-def upsert_runs(store: TableStore, table: str, schema: T.StructType, key: str, batches: Sequence[DataFrame]) -> DataFrame:
+def upsert_runs(store: TableStore, table: str, schema: T.StructType, key: str, batches: Sequence[DataFrame],
+                unique_keys: bool = False) -> DataFrame:
     """Create `table` if absent, then upsert each batch in turn; returns the table."""
     store.ensure_table(table, schema_with_id(schema))
     for b in batches:
-        store.upsert(table, b, key)
+        store.upsert(table, b, key, unique_keys=unique_keys)
     return store.read(table)
 
 
@@ -62,8 +63,9 @@ def churn_table_load(spark: SparkSession, folder: str, store: TableStore | None
     """Build the labelled churn table and upsert it into users_churn and its twin alt_users_churn."""
     store = store or fresh_store(spark, "churn")
     batch = materialize(spark, churn.churn_table(spark, folder))
-    upsert_runs(store, CHURN_TWIN, CHURN_SCHEMA, churn.KEY, [batch])
-    return upsert_runs(store, CHURN_TABLE, CHURN_SCHEMA, churn.KEY, [batch])
+    # one row per contract: contract keys are unique and each satellite contributes one row per key
+    upsert_runs(store, CHURN_TWIN, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True)
+    return upsert_runs(store, CHURN_TABLE, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True)
 
 
 def clean_churn_table_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:

@@ -194,3 +194,47 @@ s AS (SELECT CASE WHEN sector1 IS NULL THEN '' WHEN sector1 = '!$!0' THEN NULL
 SELECT sector, count(*) AS projects, avg(d) AS mean_years, CAST(min(d) AS INT) AS min_years, CAST(max(d) AS INT) AS max_years
 FROM s WHERE d IS NOT NULL GROUP BY sector
 """
+
+PROJECT_COLUMNS = ["id", "regionname", "countryname", "project_name", "status", "lendinginstr", "boardapprovaldate",
+                   "closingdate", "totalamt", "sector1", "sector2", "project_abstract"]
+
+PROJECTS_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) > 0 AS has_nulls, count(*) AS total_rows FROM projects"
+    for c in PROJECT_COLUMNS)
+
+PROJECTS_DUPLICATE_KEYS_SQL = f"""
+WITH k AS (SELECT id, count(*) AS n FROM projects WHERE id IS NOT NULL GROUP BY id),
+r AS (SELECT count(*) AS n FROM projects GROUP BY {", ".join(PROJECT_COLUMNS)})
+SELECT (SELECT count(*) FROM projects) AS total_rows,
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM k WHERE n > 1) AS repeated_key_rows,
+       (SELECT count(*) FROM k WHERE n > 1) AS repeated_keys,
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM r WHERE n > 1) AS exact_repeat_rows
+"""
+
+PROJECT_SOURCE_VALIDATION_SQL = r"""
+WITH p AS (SELECT *, split_part(countryname, ';', 1) AS cname,
+                  regexp_full_match(boardapprovaldate, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+                    AND TRY_CAST(boardapprovaldate AS TIMESTAMPTZ) IS NOT NULL AS ok_a,
+                  regexp_full_match(closingdate, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+                    AND TRY_CAST(closingdate AS TIMESTAMPTZ) IS NOT NULL AS ok_c
+           FROM projects),
+known AS (SELECT name AS k FROM country_lookup WHERE kind IN ('override', 'non_country')),
+aliases AS (SELECT lower(name) AS a FROM country_lookup WHERE kind = 'alias'),
+t AS (SELECT count(*) AS total FROM projects)
+SELECT 'null_id' AS check_name, count(*) FILTER (WHERE id IS NULL) AS bad_rows, any_value(t.total) AS total_rows FROM p, t
+UNION ALL SELECT 'repeated_id', (SELECT coalesce(sum(n), 0) FROM (SELECT id, count(*) AS n FROM projects WHERE id IS NOT NULL GROUP BY 1) WHERE n > 1), any_value(t.total) FROM t
+UNION ALL SELECT 'null_country', count(*) FILTER (WHERE countryname IS NULL), any_value(t.total) FROM p, t
+UNION ALL SELECT 'unresolved_country', count(*) FILTER (WHERE cname IS NOT NULL AND cname NOT IN (SELECT k FROM known)
+                                                       AND lower(cname) NOT IN (SELECT a FROM aliases)), any_value(t.total) FROM p, t
+UNION ALL SELECT 'bad_approval_date', count(*) FILTER (WHERE boardapprovaldate IS NOT NULL AND NOT coalesce(ok_a, false)), any_value(t.total) FROM p, t
+UNION ALL SELECT 'bad_closing_date', count(*) FILTER (WHERE closingdate IS NOT NULL AND NOT coalesce(ok_c, false)), any_value(t.total) FROM p, t
+UNION ALL SELECT 'bad_amount', count(*) FILTER (WHERE totalamt IS NULL OR NOT regexp_full_match(totalamt, '(\d+|\d{1,3}(,\d{3})+)')), any_value(t.total) FROM p, t
+UNION ALL SELECT 'close_before_approval', count(*) FILTER (WHERE coalesce(ok_a AND ok_c AND TRY_CAST(closingdate AS TIMESTAMPTZ) < TRY_CAST(boardapprovaldate AS TIMESTAMPTZ), false)), any_value(t.total) FROM p, t
+"""
+
+INDICATOR_PANELS_LONG_SQL = f"""
+WITH {PANEL_CTE}
+SELECT 'vvp' AS indicator, * FROM vvp UNION ALL SELECT 'population', * FROM population
+UNION ALL SELECT 'electricity', * FROM electricity UNION ALL SELECT 'rural', * FROM rural
+"""

@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers that build their own session can apply them with
-# `tune(spark)`.  AQE re-plans joins and coalesces shuffle partitions at runtime, and splits
-# skewed join partitions.
+# `tune(spark)` (before starting streams: a stream keeps the state store it was started with).
+# AQE re-plans joins and coalesces shuffle partitions at runtime, and splits skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # stream de-duplication keeps every key seen; RocksDB keeps that state off the JVM heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -65,29 +65,38 @@ class TableStore:
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def upsert(self, name: str, batch: DataFrame, key: str, id_col: str = "id",
-               order_by: Sequence[str] | None = None) -> None:
+               order_by: Sequence[str] | None = None, unique_keys: bool = False) -> None:
         """Insert new keys, overwrite matching ones, keep the rest; ids are stable (see module doc).
 
         Within the batch the last row per key in `order_by` order wins (any copy when the rows of a
-        key are identical and no order is given).  A NULL key is one key of its own.
+        key are identical and no order is given).  A NULL key is one key of its own.  Callers whose
+        batch holds each key once by construction pass `unique_keys=True` to skip that step.
         """
         target = self.read(name)
         cols = [c for c in target.columns if c != id_col]
-        latest = last_per_key(batch.select(*cols), key, order_by)
-        stored = target.select(F.col(key).alias("_k"), F.col(id_col).alias("_id"))
-        matched = latest.join(stored, latest[key].eqNullSafe(stored["_k"]), "left").drop("_k")
-        max_id = target.agg(F.max(id_col)).first()[0] or 0
-        fresh = matched.where(F.col("_id").isNull()).drop("_id")
-        # bucket width sized from Catalyst's estimate of the batch (no job); an overestimate only adds buckets
-        width = hex_width_for(estimated_bytes(batch) // 64)
-        fresh = rank_within(fresh, [], hex_prefix_bucket(F.md5(F.coalesce(F.col(key).cast("string"), F.lit(""))), width),
-                            [F.md5(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.col(key)], "_rank")
-        fresh = fresh.withColumn(id_col, F.lit(max_id) + F.col("_rank")).drop("_rank")
-        updated = matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
-        kept = target.join(latest.select(F.col(key).alias("_k")), target[key].eqNullSafe(F.col("_k")), "left_anti")
-        merged = kept.unionByName(updated).unionByName(fresh).select(*target.columns)
+        latest = batch.select(*cols) if unique_keys else last_per_key(batch.select(*cols), key, order_by)
+        max_id = target.agg(F.max(id_col)).first()[0]
+        if max_id is None:
+            # empty table (first load): every key is new, nothing to match or keep
+            merged = self._with_new_ids(latest, key, id_col, 0).select(*target.columns)
+        else:
+            stored = target.select(F.col(key).alias("_k"), F.col(id_col).alias("_id"))
+            matched = latest.join(stored, latest[key].eqNullSafe(stored["_k"]), "left").drop("_k")
+            fresh = self._with_new_ids(matched.where(F.col("_id").isNull()).drop("_id"), key, id_col, max_id)
+            updated = matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
+            kept = target.join(latest.select(F.col(key).alias("_k")), target[key].eqNullSafe(F.col("_k")), "left_anti")
+            merged = kept.unionByName(updated).unionByName(fresh).select(*target.columns)
         self._replace(name, merged)
 
+    @staticmethod
+    def _with_new_ids(rows: DataFrame, key: str, id_col: str, start: int) -> DataFrame:
+        """ids start+1, start+2, ... in md5(key) order, ranked without a single-task sort."""
+        # bucket width sized from Catalyst's estimate of the rows (no job); an overestimate only adds buckets
+        width = hex_width_for(estimated_bytes(rows) // 64)
+        order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
+        ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank")
+        return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")
+
     def _replace(self, name: str, rows: DataFrame) -> None:
         path = f"{self.location}/{name}/v-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)

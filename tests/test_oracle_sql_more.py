@@ -31,3 +31,25 @@ CASES = [
 def test_job_matches_sql(spark, request, dataset, name, job, sql, tables):
     folder = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, folder), duck_rows(folder, sql, tables))
+
+MORE = [
+    ("profile", profiling.churn_table_profile, churn_sql.CHURN_TABLE_PROFILE_SQL, CUSTOMER),
+    ("cardinalities", profiling.churn_column_cardinalities, churn_sql.CHURN_COLUMN_CARDINALITIES_SQL, CUSTOMER),
+    ("preview", profiling.churn_preview, churn_sql.CHURN_PREVIEW_SQL, CUSTOMER),
+    ("begin_date", profiling.churn_describe_begin_date, churn_sql.CHURN_DESCRIBE_BEGIN_DATE_SQL, CUSTOMER),
+    ("catalog", churn.source_column_catalog, churn_sql.SOURCE_COLUMN_CATALOG_SQL, CUSTOMER),
+    ("churn_validation", None, churn_sql.CHURN_SOURCE_VALIDATION_SQL, CUSTOMER),
+    ("null_counts", profiling.projects_null_counts, projects_sql.PROJECTS_NULL_COUNTS_SQL, ALL_PROJECT),
+    ("dup_keys", profiling.projects_duplicate_keys, projects_sql.PROJECTS_DUPLICATE_KEYS_SQL, ALL_PROJECT),
+    ("project_validation", projects.project_source_validation, projects_sql.PROJECT_SOURCE_VALIDATION_SQL, ALL_PROJECT),
+    ("panels_long", projects.indicator_panels_long, projects_sql.INDICATOR_PANELS_LONG_SQL, ALL_PROJECT),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql,tables", MORE, ids=[c[0] for c in MORE])
+def test_report_matches_sql(spark, request, dataset, name, job, sql, tables):
+    from kestrel.plans import validation
+    job = job or validation.churn_source_validation
+    folder = request.getfixturevalue(dataset)
+    assert_same_rows(job(spark, folder), duck_rows(folder, sql, tables))

@@ -78,25 +78,16 @@ class TableStore:
         max_id = target.agg(F.max(id_col)).first()[0]
         if max_id is None:
             # empty table (first load): every key is new, nothing to match or keep
-            merged = self._with_new_ids(latest, key, id_col, 0).select(*target.columns)
+            merged = assign_ids(latest, key, id_col, 0).select(*target.columns)
         else:
             stored = target.select(F.col(key).alias("_k"), F.col(id_col).alias("_id"))
             matched = latest.join(stored, latest[key].eqNullSafe(stored["_k"]), "left").drop("_k")
-            fresh = self._with_new_ids(matched.where(F.col("_id").isNull()).drop("_id"), key, id_col, max_id)
+            fresh = assign_ids(matched.where(F.col("_id").isNull()).drop("_id"), key, id_col, max_id)
             updated = matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
             kept = target.join(latest.select(F.col(key).alias("_k")), target[key].eqNullSafe(F.col("_k")), "left_anti")
             merged = kept.unionByName(updated).unionByName(fresh).select(*target.columns)
         self._replace(name, merged)
 
-    @staticmethod
-    def _with_new_ids(rows: DataFrame, key: str, id_col: str, start: int) -> DataFrame:
-        """ids start+1, start+2, ... in md5(key) order, ranked without a single-task sort."""
-        # bucket width sized from Catalyst's estimate of the rows (no job); an overestimate only adds buckets
-        width = hex_width_for(estimated_bytes(rows) // 64)
-        order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
-        ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank")
-        return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")
-
     def _replace(self, name: str, rows: DataFrame) -> None:
         path = f"{self.location}/{name}/v-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)
@@ -104,6 +95,18 @@ class TableStore:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
 
+def assign_ids(rows: DataFrame, key: str, id_col: str = "id", start: int = 0) -> DataFrame:
+    """Give rows (one per key) the ids start+1, start+2, ... in md5(key) order.
+
+    The rank is a distributed running total over md5-prefix buckets, so no task sorts all rows,
+    and a recomputed task gives the same ids.  The bucket width comes from Catalyst's size
+    estimate (no job); an overestimate only adds buckets."""
+    width = hex_width_for(estimated_bytes(rows) // 64)
+    order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
+    ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank")
+    return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")
+
+
 def last_per_key(df: DataFrame, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the last in `order_by` order.  A partial aggregate, so a key with a third of
     the rows is combined map-side instead of landing whole on one task."""

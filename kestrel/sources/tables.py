@@ -108,3 +108,30 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, expected: T.St
         reader = reader.option(k, v)
     df = reader.load()
     return check_schema(df, expected, table_or_query) if expected is not None else df
+
+
+def read_sources(spark: SparkSession, sources: dict[str, dict]) -> dict[str, DataFrame]:
+    """Read the parts of one dataset that live in different systems, each with its own reader.
+
+    Each value names a kind and its options:
+      {"kind": "parquet", "folder": ..., "table": ...}
+      {"kind": "json", "path": ..., "orient": "records" | "columns"}
+      {"kind": "jdbc", "url": ..., "table": ..., plus read_jdbc's keyword options}
+    An optional "schema" (StructType) is checked (parquet, jdbc) or applied (json).  The frames
+    stay lazy, so joining them afterwards gives one plan over all sources.
+    """
+    from kestrel.sources.json_sources import read_json_table
+    out = {}
+    for name, spec in sources.items():
+        kind = spec["kind"]
+        schema = spec.get("schema")
+        if kind == "parquet":
+            out[name] = read_table(spark, spec["folder"], spec.get("table", name), schema)
+        elif kind == "json":
+            out[name] = read_json_table(spark, spec["path"], spec.get("orient", "records"), schema)
+        elif kind == "jdbc":
+            extra = {k: v for k, v in spec.items() if k not in ("kind", "url", "table", "schema")}
+            out[name] = read_jdbc(spark, spec["url"], spec["table"], schema, **extra)
+        else:
+            raise ValueError(f"unknown source kind {kind!r} for {name}")
+    return out

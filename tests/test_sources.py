@@ -49,3 +49,29 @@ def test_column_catalog(spark, sf0001):
     assert len(cat) == 19
     assert [r.position for r in cat] == list(range(1, 20))
     assert cat[0].qualified_name == "contracts.begin_date" and cat[0].data_type == "date"
+
+
+def test_read_sources_mixes_systems_in_one_plan(spark, sf0001):
+    from kestrel.sources.tables import SCHEMAS, read_sources
+    pop = read_table(spark, sf0001, "population_1981_2000")
+    rows = [r.asDict() for r in pop.collect()]
+    d = tempfile.mkdtemp(prefix="kestrel-json-")
+    with open(f"{d}/pop.json", "w") as f:
+        json.dump(rows, f)
+    parts = read_sources(spark, {
+        "early": {"kind": "parquet", "folder": sf0001, "table": "population_1960_1980"},
+        "middle": {"kind": "json", "path": f"{d}/pop.json", "schema": SCHEMAS["population_1981_2000"]},
+    })
+    from kestrel.operators.joins import stitch_sources
+    keys = ["country_name", "country_code", "indicator_name", "indicator_code"]
+    both = stitch_sources([parts["early"], parts["middle"]], keys)
+    same = stitch_sources([parts["early"], pop], keys)
+    assert sorted(both.collect(), key=repr) == sorted(same.collect(), key=repr) and "y1990" in both.columns
+
+
+def test_assign_ids_are_dense_and_repeatable(spark):
+    from kestrel.sources.store import assign_ids
+    df = spark.createDataFrame([(f"k{i}",) for i in range(50)], "k string")
+    a = {r.k: r.id for r in assign_ids(df, "k", start=10).collect()}
+    b = {r.k: r.id for r in assign_ids(df.repartition(7), "k", start=10).collect()}
+    assert sorted(a.values()) == list(range(11, 61)) and a == b

@@ -214,3 +214,15 @@ def learning_curve(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> Da
         w = F.when(F.col(LABEL) == F.lit(cls), F.lit(float(wt))).otherwise(w)
     losses = model.trees.evaluateEachIteration(x.withColumn("_weight", w))
     return spark.createDataFrame([(i + 1, float(v) / 2.0) for i, v in enumerate(losses)], "round int, log_loss double")
+
+
+def churn_model_feature_importance(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """Importance of each model feature (MLlib's split-gain importances, summing to 1) for the
+    classifier fitted on the training split: which encoded columns drive churn predictions."""
+    s = split_clean(spark, folder)
+    model = ChurnClassifier(rounds=rounds).fit(s.where(F.col("split") == "train").drop("split"))
+    names = _feature_names(model.meta)
+    imp = model.trees.featureImportances.toArray()
+    rows = sorted(((n, float(v)) for n, v in zip(names, imp)), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
+                                 "rank int, feature string, importance double")

@@ -227,6 +227,15 @@ def sector_funding_share(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("share", share)
 
 
+def project_funding_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects, committed amount and zero-amount projects per status and lending instrument
+    (raw projects, each id once): where the pipeline stands and which instruments carry it."""
+    p = _amounts(unique_projects(spark, folder))
+    return (p.groupBy("status", "lendinginstr")
+            .agg(F.count(F.lit(1)).alias("projects"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
+                 F.count_if(F.col("amount") == 0).alias("zero_amount_projects")))
+
+
 def project_duration_by_sector(spark: SparkSession, folder: str) -> DataFrame:
     """Years from approval to closing per cleaned primary sector, projects with both dates."""
     p = unique_projects(spark, folder)

@@ -238,3 +238,10 @@ WITH {PANEL_CTE}
 SELECT 'vvp' AS indicator, * FROM vvp UNION ALL SELECT 'population', * FROM population
 UNION ALL SELECT 'electricity', * FROM electricity UNION ALL SELECT 'rural', * FROM rural
 """
+
+PROJECT_FUNDING_BY_STATUS_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (id) *, TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount FROM projects)
+SELECT status, lendinginstr, count(*) AS projects, coalesce(sum(amount), 0) AS total_amount,
+       count(*) FILTER (WHERE amount = 0) AS zero_amount_projects
+FROM p GROUP BY status, lendinginstr
+"""

@@ -26,3 +26,11 @@ def test_fit_beats_chance_and_reload_scores_the_same(spark, sf001):
     assert a == b
     # training rows are encoded from earlier rows only, so their own label never leaks in
     assert set(model.meta["te_cols"]) == {"type", "payment_method"}
+
+
+def test_feature_importances_cover_the_features(spark, sf0001):
+    from kestrel.plans.model import churn_model_feature_importance
+    rows = churn_model_feature_importance(spark, sf0001, rounds=3).collect()
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert {"type_te", "payment_method_te", "monthly_charges_z"} <= {r.feature for r in rows}

@@ -23,6 +23,7 @@ CASES = [
     ("top_funded", projects.top_funded_countries_per_decade, projects_sql.TOP_FUNDED_COUNTRIES_PER_DECADE_SQL, ALL_PROJECT),
     ("sector_share", projects.sector_funding_share, projects_sql.SECTOR_FUNDING_SHARE_SQL, ALL_PROJECT),
     ("duration", projects.project_duration_by_sector, projects_sql.PROJECT_DURATION_BY_SECTOR_SQL, ALL_PROJECT),
+    ("status", projects.project_funding_by_status, projects_sql.PROJECT_FUNDING_BY_STATUS_SQL, ALL_PROJECT),
 ]
 
 

@@ -34,3 +34,15 @@ def test_feature_importances_cover_the_features(spark, sf0001):
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert {"type_te", "payment_method_te", "monthly_charges_z"} <= {r.feature for r in rows}
+
+
+def test_cross_validation_folds_follow_the_laws(spark, sf0001):
+    from kestrel.plans.model import churn_model_cross_validation, split_clean
+    out = churn_model_cross_validation(spark, sf0001, k=5, rounds=2).orderBy("fold").collect()
+    train = split_clean(spark, sf0001).where("split = 'train'")
+    n = train.count()
+    assert [r.fold for r in out] == [1, 2, 3, 4, 5]
+    assert sum(r.n_test for r in out) == n and all(r.n_train + r.n_test == n for r in out)
+    assert all(0 <= r.f1 <= 1 and 0 <= r.roc_auc <= 1 for r in out if r.f1 is not None)
+    sizes = [r.n_test for r in out]
+    assert max(sizes) - min(sizes) <= 2 and sizes == sorted(sizes, reverse=True)

@@ -85,8 +85,3 @@ def yes_no_violation(c) -> Column:
     """True when a non-NULL value is not exactly 'Yes' or 'No'."""
     c = col_(c)
     return c.isNotNull() & ~c.isin("Yes", "No")
-
-
-def is_float_type(dt) -> bool:
-    from pyspark.sql import types as T
-    return isinstance(dt, (T.DoubleType, T.FloatType))

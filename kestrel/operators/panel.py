@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.scalars import to_double
 
 
 def year_columns(df: DataFrame, prefix: str = "y") -> list[str]:

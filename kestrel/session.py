@@ -59,12 +59,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` usable: point the context at the shared folder if needed."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -343,3 +343,19 @@ def _validation_sql(t: str) -> str:
 
 
 CHURN_SOURCE_VALIDATION_SQL = " UNION ALL ".join(_validation_sql(t) for t in ("contracts", "internet", "personal", "phone"))
+
+CHURN_TABLE_SQL = f"WITH {CHURN_TABLE_CTE} SELECT * FROM churn"
+
+CHURN_STAR_JOIN_CATALOG_SQL = """
+SELECT c.customer_id, c.begin_date, c.end_date, c.monthly_charges, c.paperless_billing, c.payment_method,
+       c.total_charges, c.type, i.device_protection, i.internet_service, i.online_backup, i.online_security,
+       i.streaming_movies, i.streaming_tv, i.tech_support, p.dependents, p.gender, p.partner, p.senior_citizen,
+       ph.multiple_lines
+FROM contracts c
+LEFT JOIN internet i ON i.customer_id = c.customer_id
+LEFT JOIN personal p ON p.customer_id = c.customer_id
+LEFT JOIN phone ph ON ph.customer_id = c.customer_id
+"""
+
+# Rows sharing a customer_id are copies, so keeping any one per key is exact.
+SATELLITE_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (customer_id) * FROM internet WHERE customer_id IS NOT NULL"

@@ -245,3 +245,10 @@ SELECT status, lendinginstr, count(*) AS projects, coalesce(sum(amount), 0) AS t
        count(*) FILTER (WHERE amount = 0) AS zero_amount_projects
 FROM p GROUP BY status, lendinginstr
 """
+
+PROJECT_FUNDING_STREAMING_TOTALS_SQL = f"""
+WITH {RESOLVED_PROJECTS_CTE},
+p AS (SELECT countrycode, TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount
+      FROM (SELECT DISTINCT ON (id) * FROM resolved) WHERE countrycode <> '' AND NOT is_non_country)
+SELECT countrycode, count(*) AS projects, coalesce(sum(amount), 0) AS total_amount FROM p GROUP BY countrycode
+"""

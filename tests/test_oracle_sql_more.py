@@ -54,3 +54,24 @@ def test_report_matches_sql(spark, request, dataset, name, job, sql, tables):
     job = job or validation.churn_source_validation
     folder = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, folder), duck_rows(folder, sql, tables))
+
+
+def _streaming():
+    from kestrel.streaming import jobs
+    return jobs
+
+
+STREAMS = [
+    ("churn_table", lambda s, f: churn.churn_table(s, f), churn_sql.CHURN_TABLE_SQL, CUSTOMER),
+    ("star_join_catalog", lambda s, f: churn.churn_star_join_catalog(s, f), churn_sql.CHURN_STAR_JOIN_CATALOG_SQL, CUSTOMER),
+    ("stream_dedup", lambda s, f: _streaming().satellite_stream_dedup(s, f), churn_sql.SATELLITE_STREAM_DEDUP_SQL, CUSTOMER),
+    ("stream_totals", lambda s, f: _streaming().project_funding_streaming_totals(s, f),
+     projects_sql.PROJECT_FUNDING_STREAMING_TOTALS_SQL, ALL_PROJECT),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql,tables", STREAMS, ids=[c[0] for c in STREAMS])
+def test_stream_and_table_match_sql(spark, request, dataset, name, job, sql, tables):
+    folder = request.getfixturevalue(dataset)
+    assert_same_rows(job(spark, folder), duck_rows(folder, sql, tables))

@@ -9,6 +9,7 @@ neither lost nor repeated.  Results do not depend on how the input is cut into m
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +49,9 @@ def start_churn_stream(contracts: DataFrame, internet: DataFrame, personal: Data
     """Each arriving batch of contracts is joined to the static satellites, labelled and upserted
     into users_churn by customer_id."""
     store.ensure_table(CHURN_TABLE, schema_with_id(CHURN_SCHEMA))
-    sats = [s.dropDuplicates([churn.KEY]) for s in (internet, personal, phone)]
+    # the static side is de-duplicated and hash-partitioned on the key once per run and kept
+    # (memory, then disk), so a micro-batch shuffles only its own rows for the joins
+    sats = [s.dropDuplicates([churn.KEY]).persist(StorageLevel.MEMORY_AND_DISK) for s in (internet, personal, phone)]
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         rows = churn.build_churn_table(batch, *sats)

@@ -52,14 +52,16 @@ def drop_all_duplicates(df: DataFrame, ignore: Sequence[str] = ("id", "customer_
 def duplicate_rows(df: DataFrame, ignore: Sequence[str] = ("id", "customer_id"),
                    size_col: str = "group_size") -> DataFrame:
     """Rows equal to at least one other row on all columns but `ignore` (NULLs equal), with the
-    size of their group.  Group sizes come from a partial aggregate; the rows are matched back with
-    a NULL-safe equi-join (AQE splits a skewed group)."""
+    size of their group.
+
+    The compared columns are packed into one struct: group sizes come from a partial aggregate on
+    it, and the rows are matched back with a single-key equi-join (struct equality treats NULL
+    fields as equal; AQE splits a skewed group).
+    """
     feats = _features(df, ignore)
-    groups = (df.groupBy(*[F.col(f"`{c}`") for c in feats]).agg(F.count(F.lit(1)).alias(size_col))
-              .where(F.col(size_col) > 1))
-    g = groups.select(*[F.col(f"`{c}`").alias(f"_g_{i}") for i, c in enumerate(feats)], size_col)
-    cond = [df[f"`{c}`"].eqNullSafe(g[f"_g_{i}"]) for i, c in enumerate(feats)]
-    return df.join(g, cond, "inner").select(*[df[f"`{c}`"] for c in df.columns], g[size_col])
+    keyed = df.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in feats]))
+    groups = keyed.groupBy("_row").agg(F.count(F.lit(1)).alias(size_col)).where(F.col(size_col) > 1)
+    return keyed.join(groups, "_row").select(*[F.col(f"`{c}`") for c in df.columns], size_col)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -42,12 +42,15 @@ def non_countries(lookup_df: DataFrame) -> DataFrame:
 # Projects
 
 
-def transform_projects(projects: DataFrame, lookup_df: DataFrame) -> DataFrame:
+def transform_projects(projects: DataFrame, lookup_df: DataFrame, metrics: list | None = None) -> DataFrame:
     """First country name, resolved code, approval and closing years, closure label, cleaned sector
-    and parsed amount; rows without a code or naming a non-country are dropped."""
+    and parsed amount; rows without a code or naming a non-country are dropped.  With a `metrics`
+    list, the resolved rows are observed before that drop (stage 'resolved')."""
     p = projects.select("id", first_token("countryname").alias("countryname"), "sector1", "totalamt",
                         "boardapprovaldate", "closingdate")
     p = resolve_codes(p, "countryname", lookup_df, "countrycode")
+    if metrics is not None:
+        p = _observed(p, "resolved", metrics)
     p = p.where(F.col("countrycode") != "")
     p = exclude_values(p, "countryname", non_countries(lookup_df))
     yc = year_text("closingdate")
@@ -122,7 +125,7 @@ def project_statistics(spark: SparkSession, folder: str, metrics: list | None =
     """Each project id once, cleaned and enriched with its country-year indicators (no surrogate id).
     When `metrics` is a list, Observations of the row, column and missing-code counts are appended."""
     lk = lookup(spark, folder)
-    cleaned = transform_projects(unique_projects(spark, folder), lk)
+    cleaned = transform_projects(unique_projects(spark, folder), lk, metrics)
     panel = aligned_panel(spark, folder, lk)
     if metrics is not None:
         cleaned = _observed(cleaned, "projects", metrics)

@@ -139,9 +139,9 @@ prior AS (SELECT avg(target) AS p FROM tr),
 t AS (SELECT type, sum(target) AS s, count(*) AS n FROM tr GROUP BY type),
 m AS (SELECT payment_method, sum(target) AS s, count(*) AS n FROM tr GROUP BY payment_method)
 SELECT v.customer_id,
-  CASE WHEN t.n >= 2 THEN (t.s + prior.p) / (t.n + 1) ELSE prior.p END AS type_te,
-  CASE WHEN m.n >= 2 THEN (m.s + prior.p) / (m.n + 1) ELSE prior.p END AS payment_method_te
-FROM s v CROSS JOIN prior
+  CASE WHEN t.n >= 2 THEN (t.s + (SELECT p FROM prior)) / (t.n + 1) ELSE (SELECT p FROM prior) END AS type_te,
+  CASE WHEN m.n >= 2 THEN (m.s + (SELECT p FROM prior)) / (m.n + 1) ELSE (SELECT p FROM prior) END AS payment_method_te
+FROM s v
 LEFT JOIN t ON t.type IS NOT DISTINCT FROM v.type
 LEFT JOIN m ON m.payment_method IS NOT DISTINCT FROM v.payment_method
 WHERE v.split = 'valid'
@@ -151,8 +151,9 @@ STANDARDIZE_CHARGES_SQL = f"""
 WITH {CHURN_TABLE_CTE},
 st AS (SELECT avg(monthly_charges) AS mm, coalesce(nullif(stddev_pop(monthly_charges), 0), 1) AS ms,
               avg(total_charges) AS tm, coalesce(nullif(stddev_pop(total_charges), 0), 1) AS ts FROM churn)
-SELECT customer_id, (monthly_charges - mm) / ms AS monthly_charges_z, (total_charges - tm) / ts AS total_charges_z
-FROM churn CROSS JOIN st
+SELECT customer_id, (monthly_charges - (SELECT mm FROM st)) / (SELECT ms FROM st) AS monthly_charges_z,
+       (total_charges - (SELECT tm FROM st)) / (SELECT ts FROM st) AS total_charges_z
+FROM churn
 """
 
 CLASS_WEIGHTS_SQL = f"""
@@ -204,12 +205,13 @@ means AS (SELECT avg(monthly_charges) AS m_mc, avg(total_charges) AS m_tc, avg(s
 imputed AS (
   SELECT customer_id, begin_date, end_date,
          {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[:3])},
-         coalesce(monthly_charges, m_mc) AS monthly_charges, coalesce(total_charges, m_tc) AS total_charges,
+         coalesce(monthly_charges, (SELECT m_mc FROM means)) AS monthly_charges,
+         coalesce(total_charges, (SELECT m_tc FROM means)) AS total_charges,
          {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[3:11])},
-         coalesce(senior_citizen, CAST(round(m_sc) AS INT)) AS senior_citizen,
+         coalesce(senior_citizen, CAST(round((SELECT m_sc FROM means)) AS INT)) AS senior_citizen,
          {", ".join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CHURN_TEXT_COLUMNS[11:])},
          target
-  FROM dedup CROSS JOIN means),
+  FROM dedup),
 fences AS (
   SELECT 'monthly_charges' AS column_name, quantile_cont(monthly_charges, 0.25) AS q1, quantile_cont(monthly_charges, 0.75) AS q3 FROM imputed
   UNION ALL

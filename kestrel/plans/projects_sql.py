@@ -57,7 +57,7 @@ FROM a GROUP BY regionname, decade
 HOT_PROJECT_COUNTRIES_SQL = """
 WITH t AS (SELECT count(*) AS total FROM projects),
 g AS (SELECT split_part(countryname, ';', 1) AS name, count(*) AS n FROM projects WHERE countryname IS NOT NULL GROUP BY 1)
-SELECT name, n / total AS share FROM g CROSS JOIN t WHERE n >= 0.05 * total
+SELECT name, n / (SELECT total FROM t) AS share FROM g WHERE n >= 0.05 * (SELECT total FROM t)
 """
 
 # The four indicator tables as long, gap-filled series and their alignment.
@@ -66,10 +66,11 @@ _YEARS = [str(y) for y in range(1960, 2018)]
 
 def _long_sql(source: str) -> str:
     cols = ", ".join(f"y{y}" for y in _YEARS)
+    casts = ", ".join(f"CAST(y{y} AS VARCHAR) AS y{y}" for y in _YEARS)
     return f"""(SELECT country_name, country_code, substr(col, 2) AS year, TRY_CAST(val AS DOUBLE) AS value
-     FROM (UNPIVOT (SELECT country_name, country_code, {", ".join(f"CAST(y{y} AS VARCHAR) AS y{y}" for y in _YEARS)}
-                    FROM (SELECT DISTINCT ON (country_name, country_code) * FROM {source}))
-           ON {cols} INTO NAME col VALUE val))"""
+     FROM (SELECT country_name, country_code, {casts}
+           FROM (SELECT DISTINCT ON (country_name, country_code) * FROM {source})) src
+     UNPIVOT INCLUDE NULLS (val FOR col IN ({cols})))"""
 
 
 def _filled_sql(name: str, source: str) -> str:
@@ -84,19 +85,6 @@ def _filled_sql(name: str, source: str) -> str:
   FROM {name}_raw)"""
 
 
-# UNPIVOT drops NULL cells, so the long tables are rebuilt with every year present.
-def _long_all_years(source: str) -> str:
-    return f"""(SELECT c.country_name, c.country_code, y.year, l.value
-     FROM (SELECT DISTINCT country_name, country_code FROM {source}) c
-     CROSS JOIN (SELECT unnest({_YEARS}) AS year) y
-     LEFT JOIN {_long_sql(source)} l
-       ON l.country_name = c.country_name AND l.country_code = c.country_code AND l.year = y.year)"""
-
-
-def _filled_all_sql(name: str, source: str) -> str:
-    return _filled_sql(name, source).replace(_long_sql(source), _long_all_years(source))
-
-
 POPULATION_CTE = """
 population_src AS (
   SELECT a.*, b.* EXCLUDE (country_name, country_code, indicator_name, indicator_code)
@@ -112,10 +100,10 @@ population_src AS (
 PANEL_CTE = f"""
 groups AS (SELECT DISTINCT name FROM country_lookup WHERE kind = 'non_country'),
 {POPULATION_CTE},
-{_filled_all_sql("vvp", "gdp_data")},
-{_filled_all_sql("population", "population_src")},
-{_filled_all_sql("electricity", "electricity_access_percent")},
-{_filled_all_sql("rural", "rural_population_percent")},
+{_filled_sql("vvp", "gdp_data")},
+{_filled_sql("population", "population_src")},
+{_filled_sql("electricity", "electricity_access_percent")},
+{_filled_sql("rural", "rural_population_percent")},
 panel AS (
   SELECT v.country_name AS countryname, v.country_code AS countrycode, v.year, v.value AS vvp,
          p.value AS population, e.value AS electricity, r.value AS rural
@@ -182,8 +170,8 @@ s AS (SELECT CASE WHEN sector1 IS NULL THEN '' WHEN sector1 = '!$!0' THEN NULL
              TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount FROM p),
 t AS (SELECT sum(amount) AS total FROM s)
 SELECT sector, count(*) AS projects, coalesce(sum(amount), 0) AS total_amount,
-       coalesce(sum(amount), 0) / any_value(t.total) AS share
-FROM s CROSS JOIN t GROUP BY sector
+       coalesce(sum(amount), 0) / (SELECT total FROM t) AS share
+FROM s GROUP BY sector
 """
 
 PROJECT_DURATION_BY_SECTOR_SQL = r"""
@@ -222,15 +210,15 @@ WITH p AS (SELECT *, split_part(countryname, ';', 1) AS cname,
 known AS (SELECT name AS k FROM country_lookup WHERE kind IN ('override', 'non_country')),
 aliases AS (SELECT lower(name) AS a FROM country_lookup WHERE kind = 'alias'),
 t AS (SELECT count(*) AS total FROM projects)
-SELECT 'null_id' AS check_name, count(*) FILTER (WHERE id IS NULL) AS bad_rows, any_value(t.total) AS total_rows FROM p, t
-UNION ALL SELECT 'repeated_id', (SELECT coalesce(sum(n), 0) FROM (SELECT id, count(*) AS n FROM projects WHERE id IS NOT NULL GROUP BY 1) WHERE n > 1), any_value(t.total) FROM t
-UNION ALL SELECT 'null_country', count(*) FILTER (WHERE countryname IS NULL), any_value(t.total) FROM p, t
+SELECT 'null_id' AS check_name, count(*) FILTER (WHERE id IS NULL) AS bad_rows, (SELECT total FROM t) AS total_rows FROM p
+UNION ALL SELECT 'repeated_id', (SELECT coalesce(sum(n), 0) FROM (SELECT id, count(*) AS n FROM projects WHERE id IS NOT NULL GROUP BY 1) WHERE n > 1), (SELECT total FROM t)
+UNION ALL SELECT 'null_country', count(*) FILTER (WHERE countryname IS NULL), (SELECT total FROM t) FROM p
 UNION ALL SELECT 'unresolved_country', count(*) FILTER (WHERE cname IS NOT NULL AND cname NOT IN (SELECT k FROM known)
-                                                       AND lower(cname) NOT IN (SELECT a FROM aliases)), any_value(t.total) FROM p, t
-UNION ALL SELECT 'bad_approval_date', count(*) FILTER (WHERE boardapprovaldate IS NOT NULL AND NOT coalesce(ok_a, false)), any_value(t.total) FROM p, t
-UNION ALL SELECT 'bad_closing_date', count(*) FILTER (WHERE closingdate IS NOT NULL AND NOT coalesce(ok_c, false)), any_value(t.total) FROM p, t
-UNION ALL SELECT 'bad_amount', count(*) FILTER (WHERE totalamt IS NULL OR NOT regexp_full_match(totalamt, '(\d+|\d{1,3}(,\d{3})+)')), any_value(t.total) FROM p, t
-UNION ALL SELECT 'close_before_approval', count(*) FILTER (WHERE coalesce(ok_a AND ok_c AND TRY_CAST(closingdate AS TIMESTAMPTZ) < TRY_CAST(boardapprovaldate AS TIMESTAMPTZ), false)), any_value(t.total) FROM p, t
+                                                       AND lower(cname) NOT IN (SELECT a FROM aliases)), (SELECT total FROM t) FROM p
+UNION ALL SELECT 'bad_approval_date', count(*) FILTER (WHERE boardapprovaldate IS NOT NULL AND NOT coalesce(ok_a, false)), (SELECT total FROM t) FROM p
+UNION ALL SELECT 'bad_closing_date', count(*) FILTER (WHERE closingdate IS NOT NULL AND NOT coalesce(ok_c, false)), (SELECT total FROM t) FROM p
+UNION ALL SELECT 'bad_amount', count(*) FILTER (WHERE totalamt IS NULL OR NOT regexp_full_match(totalamt, '(\d+|\d{1,3}(,\d{3})+)')), (SELECT total FROM t) FROM p
+UNION ALL SELECT 'close_before_approval', count(*) FILTER (WHERE coalesce(ok_a AND ok_c AND TRY_CAST(closingdate AS TIMESTAMPTZ) < TRY_CAST(boardapprovaldate AS TIMESTAMPTZ), false)), (SELECT total FROM t) FROM p
 """
 
 INDICATOR_PANELS_LONG_SQL = f"""

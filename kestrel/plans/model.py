@@ -161,23 +161,35 @@ def churn_model_fit_evaluate(spark: SparkSession, folder: str, rounds: int = ROU
                                  "n_train bigint, n_valid bigint, f1 double, roc_auc_labels double, roc_auc double")
 
 
-def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
-    """k-fold stratified cross-validation on the training split; the whole preprocessing and the
-    trees are refit without the held-out fold each time."""
-    s = split_clean(spark, folder)
-    train = fe.stratified_folds(s.where(F.col("split") == "train").drop("split"), LABEL, KEY, k, SEED)
+def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
+    """k-fold stratified cross-validation: the whole preprocessing and the trees are refit without
+    the held-out fold each time.  One row per fold with sizes, F1, ROC AUC and fit/score seconds."""
     from kestrel.session import stage
-    train = stage(train, "folds")
+    folds = stage(fe.stratified_folds(train, LABEL, KEY, k, SEED), "folds")
     rows = []
     for fold in range(1, k + 1):
-        fit_rows, test_rows = train.where(F.col("fold") != fold).drop("fold"), train.where(F.col("fold") == fold).drop("fold")
+        fit_rows, test_rows = folds.where(F.col("fold") != fold).drop("fold"), folds.where(F.col("fold") == fold).drop("fold")
         t0 = time.time()
         model = ChurnClassifier(rounds=rounds).fit(fit_rows)
         t1 = time.time()
         f1, _, auc_p = _scores(model, test_rows)
-        log.info("fold %d: fit %.2f s, score %.2f s", fold, t1 - t0, time.time() - t1)
-        rows.append((fold, fit_rows.count(), test_rows.count(), f1, auc_p))
-    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, f1 double, roc_auc double")
+        t2 = time.time()
+        log.info("fold %d: fit %.2f s, score %.2f s", fold, t1 - t0, t2 - t1)
+        rows.append((fold, fit_rows.count(), test_rows.count(), f1, auc_p, t1 - t0, t2 - t1))
+    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, f1 double, roc_auc double, "
+                                       "fit_seconds double, score_seconds double")
+
+
+def cross_validation_summary(folds: DataFrame) -> DataFrame:
+    """Mean F1, ROC AUC, fit time and score time over the folds, rounded to 2 decimals."""
+    return folds.agg(*[F.bround(F.avg(c), 2).alias(f"mean_{c}") for c in ("f1", "roc_auc", "fit_seconds", "score_seconds")])
+
+
+def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
+    """Five-fold stratified cross-validation of preprocessing and classifier on the training split."""
+    s = split_clean(spark, folder)
+    out = cross_validate(spark, s.where(F.col("split") == "train").drop("split"), k, rounds)
+    return out.select("fold", "n_train", "n_test", "f1", "roc_auc")
 
 
 def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:

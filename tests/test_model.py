@@ -46,3 +46,11 @@ def test_cross_validation_folds_follow_the_laws(spark, sf0001):
     assert all(0 <= r.f1 <= 1 and 0 <= r.roc_auc <= 1 for r in out if r.f1 is not None)
     sizes = [r.n_test for r in out]
     assert max(sizes) - min(sizes) <= 2 and sizes == sorted(sizes, reverse=True)
+
+
+def test_cross_validation_summary_rounds_means(spark):
+    from kestrel.plans.model import cross_validation_summary
+    folds = spark.createDataFrame([(1, 0.5, 0.7, 2.0, 0.5), (2, 0.6, 0.8, 3.0, 0.25)],
+                                  "fold int, f1 double, roc_auc double, fit_seconds double, score_seconds double")
+    r = cross_validation_summary(folds).first()
+    assert (r.mean_f1, r.mean_roc_auc, r.mean_fit_seconds, r.mean_score_seconds) == (0.55, 0.75, 2.5, 0.38)

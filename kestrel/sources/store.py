@@ -7,8 +7,12 @@ Readers see either the old or the new version; a run stopped before the switch l
 untouched, so rerunning it gives the same result.  One writer per table at a time is assumed.
 Earlier versions stay on disk for the operator to expire.
 
+Merge plan: the stored table is read once in full and once for its keys only; the keys-only
+anti-join finds the new keys, which are ranked for ids; the batch picks up those ids and is joined
+to the table in one full outer join on the key (the batch is shuffled once for both joins).
+
 Ids: keys already stored keep their id; new keys get max(id) + their rank among the new keys,
-ordered by key.  The rank is computed with the distributed running total (hash-prefix buckets),
+ordered by md5 of the key.  The rank is computed with the distributed running total (hash-prefix buckets),
 so no step orders the whole batch in one task, and a recomputed task yields the same ids.
 """
 
@@ -80,12 +84,21 @@ class TableStore:
             # empty table (first load): every key is new, nothing to match or keep
             merged = assign_ids(latest, key, id_col, 0).select(*target.columns)
         else:
-            stored = target.select(F.col(key).alias("_k"), F.col(id_col).alias("_id"))
-            matched = latest.join(stored, latest[key].eqNullSafe(stored["_k"]), "left").drop("_k")
-            fresh = assign_ids(matched.where(F.col("_id").isNull()).drop("_id"), key, id_col, max_id)
-            updated = matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
-            kept = target.join(latest.select(F.col(key).alias("_k")), target[key].eqNullSafe(F.col("_k")), "left_anti")
-            merged = kept.unionByName(updated).unionByName(fresh).select(*target.columns)
+            # ids for keys the table does not hold yet: a keys-only anti-join, then the ranking
+            stored_keys = target.select(F.col(key).alias("_k"))
+            new_keys = latest.select(key).join(stored_keys, latest[key].eqNullSafe(stored_keys["_k"]), "left_anti")
+            new_ids = assign_ids(new_keys, key, "_new_id", max_id).withColumnRenamed(key, "_nk")
+            # the batch carries its new ids (same key, so both joins share one partitioning), then one
+            # full outer join of table and batch: batch values win, stored rows and ids stay
+            t = target.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in target.columns])
+            b = (latest.join(new_ids, latest[key].eqNullSafe(new_ids["_nk"]), "left").drop("_nk")
+                 .withColumn("_in_batch", F.lit(True)))
+            joined = t.join(b, t[f"_t_{key}"].eqNullSafe(b[key]), "full_outer")
+            in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
+            merged = joined.select(*[
+                F.coalesce(F.col(f"_t_{id_col}"), F.col("_new_id")).alias(id_col) if c == id_col
+                else F.when(in_batch, F.col(f"`{c}`")).otherwise(F.col(f"_t_{c}")).alias(c)
+                for c in target.columns])
         self._replace(name, merged)
 
     def _replace(self, name: str, rows: DataFrame) -> None:

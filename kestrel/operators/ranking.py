@@ -53,23 +53,36 @@ def numeric_range_bucket(df: DataFrame, value_col: str, group_cols: Sequence[str
                          buckets: int = NUMERIC_BUCKETS) -> DataFrame:
     """Add `_bucket`: the index of the approximate-quantile range holding `value_col`.
 
-    Splits come from `percentile_approx` per group (a bounded array of `buckets` values), so the
-    buckets are monotone in the value and hold similar numbers of rows.
+    Splits come from `percentile_approx` per group (at most `buckets` values each, a bounded
+    result), and rows are placed with MLlib's `Bucketizer`, a binary search in the JVM, so the
+    buckets are monotone in the value and hold similar numbers of rows.  Meant for few groups
+    (one per profiled column); rows of a group without values land in bucket 0.
     """
+    from pyspark.ml.feature import Bucketizer
     if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     group_cols = list(group_cols)
-    staged = df if group_cols else df.withColumn("_all", F.lit(0))
-    keys = group_cols or ["_all"]
-    splits = staged.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_splits"))
-    joined = staged.join(splits, [staged[c].eqNullSafe(splits[c]) for c in keys], "left")
-    joined = joined.select(staged["*"], splits["_splits"])
-    if not group_cols:
-        joined = joined.drop("_all")
-    return joined.withColumn(
-        "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col(value_col)))).drop("_splits")
+    found = df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_splits")).collect()
+    parts = []
+    for row in found:
+        inner = sorted({float(x) for x in (row["_splits"] or [])})
+        splits = [float("-inf"), *inner, float("inf")]
+        part = df
+        for c in group_cols:
+            part = part.where(F.col(c).eqNullSafe(F.lit(row[c])))
+        if len(splits) < 3:
+            parts.append(part.withColumn("_bucket", F.lit(0)))
+            continue
+        b = Bucketizer(splits=splits, inputCol=value_col, outputCol="_bucket_d", handleInvalid="keep")
+        parts.append(b.transform(part).withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d"))
+    if not parts:
+        return df.withColumn("_bucket", F.lit(0))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], bucket: Column | str,

@@ -136,3 +136,12 @@ def test_satellite_stream_dedup_keeps_one_row_per_key(spark, odd):
     assert None not in keys and len(keys) == len(set(keys))
     want = spark.read.parquet(f"{odd}/internet.parquet").where("customer_id is not null").dropDuplicates(["customer_id"])
     assert got.count() == want.count()
+
+
+def test_exact_auc_same_with_many_buckets(spark, sf001):
+    from kestrel.operators.metrics import roc_auc
+    from kestrel.plans import churn
+    t = churn.churn_table(spark, sf001)
+    one = roc_auc(t, "target", "monthly_charges").first()
+    many = roc_auc(t, "target", "monthly_charges", rows_per_bucket=50).first()
+    assert (one.n_pos, one.n_neg) == (many.n_pos, many.n_neg) and abs(one.auc - many.auc) < 1e-12

@@ -19,6 +19,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,11 +42,12 @@ DEPTH = 6
 ROWS_PER_TREE_PARTITION = 1_000_000
 
 
-class ChurnClassifier:
-    """Estimator: fit(train) -> ChurnClassifierModel."""
+class ChurnClassifier(Estimator):
+    """Estimator: fit(train) -> ChurnClassifierModel (usable as a Pipeline stage)."""
 
     def __init__(self, label: str = LABEL, key: str = KEY, dropped: Sequence[str] = DROPPED, seed: int = SEED,
                  rounds: int = ROUNDS, depth: int = DEPTH, step_size: float = 0.1):
+        super().__init__()
         self.label, self.key, self.dropped, self.seed = label, key, tuple(dropped), seed
         self.rounds, self.depth, self.step_size = rounds, depth, step_size
 
@@ -56,7 +58,7 @@ class ChurnClassifier:
                    and f.name not in skip]
         return text, doubles
 
-    def fit(self, train: DataFrame) -> "ChurnClassifierModel":
+    def _fit(self, train: DataFrame) -> "ChurnClassifierModel":
         text, doubles = self._roles(train)
         highs = fe.binary_high_values(train, text)
         te_cols = [c for c in text if c not in highs]
@@ -103,17 +105,18 @@ def _numeric_features(df: DataFrame, meta: dict) -> DataFrame:
     return VectorAssembler(inputCols=_feature_names(meta), outputCol="features").transform(out)
 
 
-class ChurnClassifierModel:
+class ChurnClassifierModel(Model):
     """Fitted preprocessing and trees; `transform` adds `probability_1` and `prediction_1`."""
 
     def __init__(self, meta: dict, te_stats: DataFrame, trees: GBTClassificationModel):
+        super().__init__()
         self.meta, self.te_stats, self.trees = meta, te_stats, trees
 
     def features(self, df: DataFrame) -> DataFrame:
         enc = fe.apply_target_encoding(df, self.te_stats, self.meta["te_cols"], self.meta["prior"], min_rows=2)
         return _numeric_features(enc, self.meta)
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def _transform(self, df: DataFrame) -> DataFrame:
         scored = self.trees.transform(self.features(df))
         p1 = vector_to_array(F.col("probability")).getItem(1)
         return (scored.withColumn("probability_1", p1)

@@ -54,3 +54,12 @@ def test_cross_validation_summary_rounds_means(spark):
                                   "fold int, f1 double, roc_auc double, fit_seconds double, score_seconds double")
     r = cross_validation_summary(folds).first()
     assert (r.mean_f1, r.mean_roc_auc, r.mean_fit_seconds, r.mean_score_seconds) == (0.55, 0.75, 2.5, 0.38)
+
+
+def test_classifier_is_a_pipeline_stage(spark, sf0001):
+    from pyspark.ml import Pipeline
+    from kestrel.plans import churn
+    clean = churn.clean_churn_table(spark, sf0001)
+    fitted = Pipeline(stages=[ChurnClassifier(rounds=2, depth=3)]).fit(clean)
+    out = fitted.transform(clean).select("customer_id", "probability_1", "prediction_1")
+    assert out.count() == clean.count()

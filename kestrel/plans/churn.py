@@ -177,6 +177,13 @@ def churn_by_service_count(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("churn_rate", F.col("churned") / F.col("customers")))
 
 
+def churn_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per gender and senior-citizen flag (NULL a value of its own: no personal row or a
+    missing field)."""
+    return (churn_table(spark, folder).groupBy("gender", "senior_citizen").agg(*_churn_counts())
+            .withColumn("churn_rate", F.col("churned") / F.col("customers")))
+
+
 def satellite_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and keys that repeat in each customer table, originals included (NULL keys ignored)."""
     parts = []

@@ -361,3 +361,10 @@ LEFT JOIN phone ph ON ph.customer_id = c.customer_id
 
 # Rows sharing a customer_id are copies, so keeping any one per key is exact.
 SATELLITE_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (customer_id) * FROM internet WHERE customer_id IS NOT NULL"
+
+CHURN_BY_DEMOGRAPHICS_SQL = f"""
+WITH {CHURN_TABLE_CTE}
+SELECT gender, senior_citizen, count(*) AS customers, CAST(sum(target) AS BIGINT) AS churned,
+       sum(target) / count(*) AS churn_rate
+FROM churn GROUP BY gender, senior_citizen
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("tenure_cohort", churn.churn_by_tenure_cohort, churn_sql.CHURN_BY_TENURE_COHORT_SQL, CUSTOMER),
     ("revenue_at_risk", churn.revenue_at_risk_by_payment, churn_sql.REVENUE_AT_RISK_BY_PAYMENT_SQL, CUSTOMER),
     ("service_count", churn.churn_by_service_count, churn_sql.CHURN_BY_SERVICE_COUNT_SQL, CUSTOMER),
+    ("demographics", churn.churn_by_demographics, churn_sql.CHURN_BY_DEMOGRAPHICS_SQL, CUSTOMER),
     ("repeated_keys", churn.satellite_repeated_keys, churn_sql.SATELLITE_REPEATED_KEYS_SQL, CUSTOMER),
     ("split", features.stratified_split, churn_sql.STRATIFIED_SPLIT_SQL, CUSTOMER),
     ("folds", features.stratified_folds, churn_sql.STRATIFIED_FOLDS_SQL, CUSTOMER),

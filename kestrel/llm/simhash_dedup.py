@@ -28,8 +28,9 @@ SHINGLE = 3
 MAX_BITS = 3
 # Fingerprints that choose the vantage points and boundaries.
 TREE_SAMPLE = 1 << 16
-# Fingerprints that one shard holds, about.
-SHARD_ROWS = 8192
+# Fingerprints that one shard holds, about. Comparing is cheap next to shuffling: larger shards need fewer
+# boundaries, and so fewer fingerprints that go to several shards.
+SHARD_ROWS = 32_768
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32

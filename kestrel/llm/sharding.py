@@ -71,11 +71,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
     sizes = scattered(docs.select("doc_id")).groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    grown = scattered(docs).withColumn("grown_shard", shard_of(key, shards + 1, seed))
-    rows = grown.join(starts, ["shard", "_bucket"])
+    # the row travels as one column, so its names can't clash with those used here
     order = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
-    rows = rows.withColumn("_order", order)
-    kept = [*docs.columns, "shard", "grown_shard"]
+    grown = scattered(docs.select(F.struct("*").alias("row"), order.alias("_order"), "doc_id"))
+    rows = grown.withColumn("grown_shard", shard_of(key, shards + 1, seed)).join(starts, ["shard", "_bucket"])
+    kept = ["row", "shard", "grown_shard"]
     schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField("slot", T.LongType())])
 
     def shuffle(table: pa.Table) -> pa.Table:
@@ -88,7 +88,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
         slots = first["_start"] + np.arange(len(fixed), dtype=np.int64)
         return table.select(kept).take(pa.array(fixed)).append_column("slot", pa.array(slots))
 
-    return rows.groupBy("shard", "_bucket").applyInArrow(shuffle, schema)
+    return rows.groupBy("shard", "_bucket").applyInArrow(shuffle, schema).select("row.*", "shard", "slot", "grown_shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

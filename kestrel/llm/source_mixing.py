@@ -12,7 +12,7 @@ with a third of all documents nor the global order lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.text import documents, word_count
@@ -92,13 +92,10 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken, with the columns of `docs`.
 
     Rows that share a doc_id are one document and get the same number of copies."""
-    plan = mix_plan(docs, **settings).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.where("_copies > 0"), _same(docs["doc_id"], F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
-
-
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+    plan = mix_plan(docs, **settings).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    return taken.select(row, F.explode(F.sequence(F.lit(1), plan["_copies"]))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

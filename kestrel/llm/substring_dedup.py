@@ -188,16 +188,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     than a window stay whole.  Input columns named n_words or n_removed are replaced."""
     docs = docs.drop("n_words", "n_removed")
     starts = repeated_windows(docs, window).withColumnRenamed("text_key", "_found")
-    rows = packed(docs.withColumn("_key", F.xxhash64("text")))
-    rows = rows.join(starts, F.col("_key") == F.col("_found"), "left").drop("_key", "_found")
-    schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    # the row travels as one column, so its names can't clash with those used here
+    rows = packed(docs.select(F.struct("*").dropFields("text").alias("row"), "text", F.xxhash64("text").alias("_key")))
+    rows = rows.join(starts, F.col("_key") == F.col("_found"), "left").select("row", "packed", "starts")
+    schema = T.StructType([rows.schema["row"], docs.schema["text"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
             kept, words, removed = cut(block.column("text"), block.column("starts"), window)
-            own = {"text": pa.array(kept, pa.string()), "n_words": pa.array(words), "n_removed": pa.array(removed)}
-            yield pa.RecordBatch.from_arrays([own[c] if c in own else block.column(c) for c in schema.names], names=schema.names)
-    return rows.mapInArrow(remove, schema)
+            yield pa.RecordBatch.from_arrays([block.column("row"), pa.array(kept, pa.string()), pa.array(words), pa.array(removed)],
+                                             names=schema.names)
+    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    return rows.mapInArrow(remove, schema).select(*columns, "n_words", "n_removed")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.joins import estimated_bytes
 from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
 
 
@@ -79,15 +79,23 @@ class TableStore:
         target = self.read(name)
         cols = [c for c in target.columns if c != id_col]
         latest = batch.select(*cols) if unique_keys else last_per_key(batch.select(*cols), key, order_by)
+        # several steps below read the batch: it is computed once and kept until the table is written
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(name, target, latest, key, id_col, latest.count())
+        finally:
+            latest.unpersist()
+
+    def _merge(self, name: str, target: DataFrame, latest: DataFrame, key: str, id_col: str, rows: int) -> None:
         max_id = target.agg(F.max(id_col)).first()[0]
         if max_id is None:
             # empty table (first load): every key is new, nothing to match or keep
-            merged = assign_ids(latest, key, id_col, 0).select(*target.columns)
+            merged = assign_ids(latest, key, rows, id_col, 0).select(*target.columns)
         else:
             # ids for keys the table does not hold yet: a keys-only anti-join, then the ranking
             stored_keys = target.select(F.col(key).alias("_k"))
             new_keys = latest.select(key).join(stored_keys, latest[key].eqNullSafe(stored_keys["_k"]), "left_anti")
-            new_ids = assign_ids(new_keys, key, "_new_id", max_id).withColumnRenamed(key, "_nk")
+            new_ids = assign_ids(new_keys, key, rows, "_new_id", max_id).withColumnRenamed(key, "_nk")
             # the batch carries its new ids (same key, so both joins share one partitioning), then one
             # full outer join of table and batch: batch values win, stored rows and ids stay
             t = target.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in target.columns])
@@ -108,13 +116,13 @@ class TableStore:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
 
-def assign_ids(rows: DataFrame, key: str, id_col: str = "id", start: int = 0) -> DataFrame:
+def assign_ids(rows: DataFrame, key: str, count: int, id_col: str = "id", start: int = 0) -> DataFrame:
     """Give rows (one per key) the ids start+1, start+2, ... in md5(key) order.
 
     The rank is a distributed running total over md5-prefix buckets, so no task sorts all rows,
-    and a recomputed task gives the same ids.  The bucket width comes from Catalyst's size
-    estimate (no job); an overestimate only adds buckets."""
-    width = hex_width_for(estimated_bytes(rows) // 64)
+    and a recomputed task gives the same ids.  `count` is the number of rows, or a bound close to it;
+    the number of buckets follows from it."""
+    width = hex_width_for(count)
     order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
     ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank")
     return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")

@@ -26,12 +26,14 @@ from kestrel.sources.tables import SCHEMAS, read_table
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
                 glob: str | None = None) -> DataFrame:
-    """Stream the files of table `name` in `folder` (`<name>.parquet` unless `glob` says otherwise),
-    with the table's fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    """Stream the files of table `name` in `folder`, with the table's fixed schema.
+
+    The table is `<name>.parquet`, one file or a folder of part files, unless `glob` says otherwise.  The
+    path is written as a pattern, because a stream takes a plain path for a folder only."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or name + '.parque[t]'}")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -49,12 +51,9 @@ def start_churn_stream(contracts: DataFrame, internet: DataFrame, personal: Data
     """Each arriving batch of contracts is joined to the static satellites, labelled and upserted
     into users_churn by customer_id."""
     store.ensure_table(CHURN_TABLE, schema_with_id(CHURN_SCHEMA))
-    # the static side is de-duplicated and hash-partitioned on the key once per run and kept
-    # (memory, then disk), so a micro-batch shuffles only its own rows for the joins
-    sats = [s.dropDuplicates([churn.KEY]).persist(StorageLevel.MEMORY_AND_DISK) for s in (internet, personal, phone)]
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        rows = churn.build_churn_table(batch, *sats)
+        rows = churn.build_churn_table(batch, internet, personal, phone)
         store.upsert(CHURN_TABLE, rows, churn.KEY)
 
     writer = contracts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -67,8 +66,14 @@ def churn_table_streaming_load(spark: SparkSession, folder: str, files_per_trigg
     store = fresh_store(spark, "churn_stream")
     t = churn.customer_tables(spark, folder)
     stream = read_stream(spark, folder, "contracts", files_per_trigger)
-    _run(start_churn_stream(stream, t["internet"], t["personal"], t["phone"], store,
-                            run_dir(spark, "churn_stream_checkpoint")))
+    # the static side is de-duplicated and hash-partitioned on the key once and kept for the run
+    # (memory, then disk), so a micro-batch shuffles only its own rows for the joins
+    satellites = [t[s].dropDuplicates([churn.KEY]).persist(StorageLevel.MEMORY_AND_DISK) for s in ("internet", "personal", "phone")]
+    try:
+        _run(start_churn_stream(stream, *satellites, store, run_dir(spark, "churn_stream_checkpoint")))
+    finally:
+        for s in satellites:
+            s.unpersist()
     return store.read(CHURN_TABLE)
 
 

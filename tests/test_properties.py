@@ -124,7 +124,6 @@ def test_stream_result_does_not_depend_on_batches(spark, sf0001):
     # a restart with nothing new changes nothing
     before = sorted(store.read("users_churn").collect())
     q2 = jobs.start_churn_stream(stream, t["internet"], t["personal"], t["phone"], store, f"{folder}/_checkpoint")
-    before = sorted(store.read("users_churn").collect())
     q2.awaitTermination()
     assert sorted(store.read("users_churn").collect()) == before
 

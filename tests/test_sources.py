@@ -72,6 +72,6 @@ def test_read_sources_mixes_systems_in_one_plan(spark, sf0001):
 def test_assign_ids_are_dense_and_repeatable(spark):
     from kestrel.sources.store import assign_ids
     df = spark.createDataFrame([(f"k{i}",) for i in range(50)], "k string")
-    a = {r.k: r.id for r in assign_ids(df, "k", start=10).collect()}
-    b = {r.k: r.id for r in assign_ids(df.repartition(7), "k", start=10).collect()}
+    a = {r.k: r.id for r in assign_ids(df, "k", 100, start=10).collect()}
+    b = {r.k: r.id for r in assign_ids(df.repartition(7), "k", 100, start=10).collect()}
     assert sorted(a.values()) == list(range(11, 61)) and a == b

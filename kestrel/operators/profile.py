@@ -121,11 +121,14 @@ def describe_timestamp(df: DataFrame, col: str) -> DataFrame:
     """Count, mean, min, quartiles and max of a timestamp column; mean and quartiles are taken on
     microseconds since the epoch and truncated to whole microseconds."""
     us = df.select(micros_since_epoch(f"`{col}`").alias("us"))
-    row = us.agg(F.count("us").alias("n"), F.avg("us").alias("mean"), F.min("us").alias("min"),
+    row = us.agg(F.count("us").alias("n"), F.sum(F.col("us").cast("decimal(38,0)")).alias("sum"), F.min("us").alias("min"),
                  F.max("us").alias("max")).first()
+    # whole numbers throughout: a mean of doubles loses microseconds as the table grows
+    total = int(row["sum"] or 0)
+    mean = (abs(total) // row["n"]) * (1 if total >= 0 else -1) if row["n"] else None
     q = exact_quantiles(us, ["us"], [0.25, 0.5, 0.75])["us"]
     spark = df.sparkSession
-    vals = [row["mean"], row["min"], *q, row["max"]]
+    vals = [mean, row["min"], *q, row["max"]]
     return spark.createDataFrame(
         [(row["n"], *[from_micros(spark, v) for v in vals])],
         "n bigint, mean timestamp_ntz, min timestamp_ntz, q25 timestamp_ntz, q50 timestamp_ntz, "

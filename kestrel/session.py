@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -54,6 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                         "a temporary folder of one machine can't hold the results of a cluster")
     d = tempfile.mkdtemp(prefix="kestrel-")
     spark.sparkContext.setCheckpointDir(d)
     return d

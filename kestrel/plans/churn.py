@@ -99,7 +99,9 @@ def churn_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated churn table, checkpointed: the fills, the fences and the output all read it."""
     from kestrel.session import stage
-    return stage(cleaning.drop_all_duplicates(churn_table(spark, folder), ignore=[KEY]), "deduplicated")
+    # NaN becomes NULL first: one NaN charge would make the mean, and so every filled gap, NaN
+    table = cleaning.normalize_missing(churn_table(spark, folder))
+    return stage(cleaning.drop_all_duplicates(table, ignore=[KEY]), "deduplicated")
 
 
 def churn_impute_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ PROJECT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("year", S), ("year_close", S), ("totalamt", D), ("vvp", D), ("population", D), ("electricity", D),
     ("rural", D), ("target", I)]])
 
-CHURN_TABLE, CHURN_TWIN, CLEAN_TABLE, PROJECT_TABLE = "users_churn", "alt_users_churn", "clean_users_churn", "alt_wb_statistic_dag"
+CHURN_TABLE, CHURN_TWIN, CLEAN_TABLE, PROJECT_TABLE = "users_churn", "alt_users_churn", "clean_users_churn", "project_statistics"
 
 
 def fresh_store(spark: SparkSession, label: str) -> TableStore:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import profile
 from kestrel.operators.sorting import preview
@@ -60,6 +61,13 @@ def monthly_charges_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profile.histogram(customer_tables(spark, folder)["contracts"], "monthly_charges")
 
 
+def numeric_feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of total charges and of the senior-citizen flag in the churn table."""
+    table = churn_table(spark, folder)
+    parts = [profile.histogram(table, c).select(F.lit(c).alias("column_name"), "*") for c in ("total_charges", "senior_citizen")]
+    return parts[0].unionByName(parts[1])
+
+
 def projects_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Project rows with a repeated id, and rows repeated entirely."""
     return profile.duplicate_key_count(read_table(spark, folder, "projects"), "id")

@@ -7,14 +7,17 @@ never shuffled for the enrichment join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.scalars import (GROUPED_AMOUNT, PROJECT_TIMESTAMP, clean_sector, first_token,
                                        label_from_presence, parse_amount, utc_year, year_text)
 from kestrel.operators.joins import align, broadcast_if_small, exclude_values, resolve_codes, stitch_sources
-from kestrel.operators.panel import filled_long, gap_profile, numeric_years
+from kestrel.operators.panel import filled_long, gap_profile, numeric_years, year_columns
 from kestrel.operators.profile import run_metrics
+from kestrel.session import stage
 from kestrel.sources.tables import INDICATOR_TABLES, read_table
 
 ID_COLS = ["country_name", "country_code", "indicator_name", "indicator_code"]
@@ -77,6 +80,12 @@ def indicator_series(spark: SparkSession, folder: str, lookup_df: DataFrame | No
     """Per indicator: long (country_name, country_code, year, value) rows, non-countries dropped,
     gaps filled within each country."""
     lookup_df = lookup_df if lookup_df is not None else lookup(spark, folder)
+    return {name: filled_long(wide, COUNTRY, "value", "year")
+            for name, wide in observed_indicators(spark, folder, lookup_df).items()}
+
+
+def observed_indicators(spark: SparkSession, folder: str, lookup_df: DataFrame) -> dict[str, DataFrame]:
+    """Per indicator: one wide row per country with the yearly values as observed, without non-countries."""
     blocked = non_countries(lookup_df)
     out = {}
     for name, tables in INDICATOR_SOURCES.items():
@@ -84,11 +93,28 @@ def indicator_series(spark: SparkSession, folder: str, lookup_df: DataFrame | No
         frames = [numeric_years(read_table(spark, folder, t), ID_COLS) for t in tables]
         wide = stitch_sources(frames, ID_COLS) if len(frames) > 1 else frames[0]
         wide = wide.drop("indicator_name", "indicator_code").dropDuplicates(COUNTRY)
-        wide = exclude_values(wide, "country_name", blocked)
-        out[name] = filled_long(wide, COUNTRY, "value", "year")
+        out[name] = exclude_values(wide, "country_name", blocked)
     return out
 
 
+def indicator_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries with an observed value per indicator and year, and those whose value is filled in from
+    other years: where the filled panel rests on interpolation."""
+    parts = []
+    for name, wide in observed_indicators(spark, folder, lookup(spark, folder)).items():
+        years = year_columns(wide)
+        any_year = F.coalesce(*[F.col(y) for y in years]).isNotNull()
+        one = wide.select(*COUNTRY, any_year.alias("_any"), *years)
+        cells = one.unpivot([*COUNTRY, "_any"], years, "_year", "_value").groupBy("_year").agg(
+            F.count_distinct(F.struct(*COUNTRY)).alias("countries"),
+            F.count_distinct(F.when(F.col("_value").isNotNull(), F.struct(*COUNTRY))).alias("observed"),
+            F.count_distinct(F.when(F.col("_any"), F.struct(*COUNTRY))).alias("known"))
+        parts.append(cells.select(F.lit(name).alias("indicator"), F.substring("_year", 2, 4).alias("year"), "countries", "observed",
+                                  (F.col("known") - F.col("observed")).alias("filled"),
+                                  (F.col("observed") / F.col("countries")).alias("observed_share")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def indicator_panels_long(spark: SparkSession, folder: str) -> DataFrame:
     """The four filled indicator series as one long table."""
     series = indicator_series(spark, folder)
@@ -130,6 +156,8 @@ def project_statistics(spark: SparkSession, folder: str, metrics: list | None =
     if metrics is not None:
         cleaned = _observed(cleaned, "projects", metrics)
         panel = _observed(panel, "indicators", metrics)
+    # written first, so that its true size is known and it is broadcast instead of shuffling the projects
+    panel = stage(panel, "panel")
     out = enrich(cleaned, panel)
     if metrics is not None:
         out = _observed(out, "enriched", metrics)
@@ -225,9 +253,8 @@ def sector_funding_share(spark: SparkSession, folder: str) -> DataFrame:
     p = _amounts(unique_projects(spark, folder)).withColumn("sector", clean_sector("sector1"))
     per = p.groupBy("sector").agg(F.count(F.lit(1)).alias("projects"),
                                   F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
-    total = p.agg(F.sum("amount")).first()[0]
-    share = F.col("total_amount") / F.lit(total) if total else F.lit(None).cast("double")
-    return per.withColumn("share", share)
+    total = F.sum("total_amount").over(Window.partitionBy())  # over one row per sector
+    return per.withColumn("share", F.when(total != 0, F.col("total_amount") / total))
 
 
 def project_funding_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +295,7 @@ def electricity_gap_funding(spark: SparkSession, folder: str) -> DataFrame:
     latest = panel.groupBy("countrycode").agg(
         F.max(F.when(F.col("year") == "2017", F.col("electricity"))).alias("electricity_2017"),
         F.max(F.when(F.col("year") == "2017", F.col("rural"))).alias("rural_2017"))
-    s = project_statistics(spark, folder).where((F.col("year") >= "2000") & (F.col("year") <= "2017"))
+    s = transform_projects(unique_projects(spark, folder), lk).where((F.col("year") >= "2000") & (F.col("year") <= "2017"))
     funded = s.groupBy("countrycode").agg(F.count(F.lit(1)).alias("projects_since_2000"),
                                           F.coalesce(F.sum("totalamt"), F.lit(0.0)).alias("amount_since_2000"))
     return (latest.join(funded, "countrycode", "left")

@@ -13,7 +13,6 @@ model that applies the scoring encoding; the fitted model saves and loads as one
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 from collections.abc import Sequence
@@ -23,6 +22,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from kestrel.operators import features as fe
 from kestrel.operators.metrics import confusion, roc_auc
 from kestrel.plans.churn import KEY, clean_churn_table
+from kestrel.session import run_dir, stage
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +44,16 @@ ROWS_PER_TREE_PARTITION = 1_000_000
 
 
 class ChurnClassifier(Estimator):
-    """Estimator: fit(train) -> ChurnClassifierModel (usable as a Pipeline stage)."""
+    """Estimator: fit(train) -> ChurnClassifierModel (usable as a Pipeline stage).
+
+    With `track_loss`, the model's `losses` holds the weighted training log loss after each round."""
 
     def __init__(self, label: str = LABEL, key: str = KEY, dropped: Sequence[str] = DROPPED, seed: int = SEED,
-                 rounds: int = ROUNDS, depth: int = DEPTH, step_size: float = 0.1):
+                 rounds: int = ROUNDS, depth: int = DEPTH, step_size: float = 0.1,
+                 track_loss: bool = False):
         super().__init__()
         self.label, self.key, self.dropped, self.seed = label, key, tuple(dropped), seed
-        self.rounds, self.depth, self.step_size = rounds, depth, step_size
+        self.rounds, self.depth, self.step_size, self.track_loss = rounds, depth, step_size, track_loss
 
     def _roles(self, df: DataFrame):
         skip = set(self.dropped) | {self.label}
@@ -64,7 +68,7 @@ class ChurnClassifier(Estimator):
         te_cols = [c for c in text if c not in highs]
         prior = train.agg(F.avg(F.col(self.label).cast("double"))).first()[0]
         scale = fe.standardize_stats(train, doubles)
-        stats = fe.target_encoding_stats(train, te_cols, self.label).persist()
+        stats = stage(fe.target_encoding_stats(train, te_cols, self.label), "target_encoding")
         class_rows = fe.class_weights(train, self.label).collect()
         weights = {r[self.label]: r["weight"] for r in class_rows}
         rows = sum(r["n"] for r in class_rows)
@@ -84,10 +88,14 @@ class ChurnClassifier(Estimator):
         gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", maxDepth=self.depth,
                             maxIter=self.rounds, stepSize=self.step_size, lossType="logistic", seed=self.seed)
         try:
-            model = gbt.fit(x)
+            trees = gbt.fit(x)
+            # MLlib reports twice the log loss
+            losses = [float(v) / 2.0 for v in trees.evaluateEachIteration(x)] if self.track_loss else []
         finally:
             x.unpersist()
-        return ChurnClassifierModel(meta, stats, model)
+        model = ChurnClassifierModel(meta, stats, trees)
+        model.losses = losses
+        return model
 
 
 def _feature_names(meta: dict) -> list[str]:
@@ -105,12 +113,15 @@ def _numeric_features(df: DataFrame, meta: dict) -> DataFrame:
     return VectorAssembler(inputCols=_feature_names(meta), outputCol="features").transform(out)
 
 
-class ChurnClassifierModel(Model):
-    """Fitted preprocessing and trees; `transform` adds `probability_1` and `prediction_1`."""
+class ChurnClassifierModel(Model, MLWritable, MLReadable):
+    """Fitted preprocessing and trees; `transform` adds `probability_1` and `prediction_1`.
+
+    Saves as one folder (metadata, encoding table, trees), on its own or inside a PipelineModel."""
 
     def __init__(self, meta: dict, te_stats: DataFrame, trees: GBTClassificationModel):
         super().__init__()
         self.meta, self.te_stats, self.trees = meta, te_stats, trees
+        self.losses: list[float] = []
 
     def features(self, df: DataFrame) -> DataFrame:
         enc = fe.apply_target_encoding(df, self.te_stats, self.meta["te_cols"], self.meta["prior"], min_rows=2)
@@ -123,17 +134,30 @@ class ChurnClassifierModel(Model):
                 .withColumn("prediction_1", (F.col("probability_1") > 0.5).cast("int"))
                 .drop("features", "rawPrediction", "probability", "prediction"))
 
-    def save(self, path: str) -> None:
-        """One folder: metadata, the encoding table and the trees."""
-        spark = self.te_stats.sparkSession
-        spark.createDataFrame([(json.dumps(self.meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-        self.te_stats.write.mode("overwrite").parquet(f"{path}/target_encoding")
-        self.trees.write().overwrite().save(f"{path}/trees")
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ChurnClassifierModel":
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        return cls(meta, spark.read.parquet(f"{path}/target_encoding"), GBTClassificationModel.load(f"{path}/trees"))
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: ChurnClassifierModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"preprocessing": self.model.meta})
+        self.model.te_stats.write.parquet(f"{path}/target_encoding")
+        self.model.trees.save(f"{path}/trees")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> ChurnClassifierModel:
+        meta = DefaultParamsReader.loadMetadata(path, self.sparkSession)["preprocessing"]
+        return ChurnClassifierModel(meta, self.sparkSession.read.parquet(f"{path}/target_encoding"),
+                                    GBTClassificationModel.load(f"{path}/trees"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -141,7 +165,6 @@ class ChurnClassifierModel(Model):
 
 
 def split_clean(spark: SparkSession, folder: str) -> DataFrame:
-    from kestrel.session import stage
     return stage(fe.stratified_split(clean_churn_table(spark, folder), LABEL, KEY, 0.25, SEED), "split")
 
 
@@ -167,7 +190,6 @@ def churn_model_fit_evaluate(spark: SparkSession, folder: str, rounds: int = ROU
 def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
     """k-fold stratified cross-validation: the whole preprocessing and the trees are refit without
     the held-out fold each time.  One row per fold with sizes, F1, ROC AUC and fit/score seconds."""
-    from kestrel.session import stage
     folds = stage(fe.stratified_folds(train, LABEL, KEY, k, SEED), "folds")
     rows = []
     for fold in range(1, k + 1):
@@ -197,12 +219,11 @@ def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, r
 
 def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:
     """Refit on all cleaned rows, save preprocessing and trees together, reload, and score everyone."""
-    from kestrel.session import run_dir, stage
     clean = stage(clean_churn_table(spark, folder), "clean")
     model = ChurnClassifier(rounds=rounds).fit(clean)
     path = path or run_dir(spark, "churn_model")
     model.save(path)
-    loaded = ChurnClassifierModel.load(spark, path)
+    loaded = ChurnClassifierModel.load(path)
     return loaded.transform(clean).select(KEY, F.col("probability_1").alias("probability"),
                                           F.col("prediction_1").alias("prediction"))
 
@@ -217,18 +238,10 @@ def gbt_train(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFra
 
 
 def learning_curve(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
-    """Weighted training log loss after each boosting round (MLlib reports twice the log loss)."""
+    """Weighted training log loss after each boosting round."""
     s = split_clean(spark, folder)
-    train = s.where(F.col("split") == "train").drop("split")
-    model = ChurnClassifier(rounds=rounds).fit(train)
-    enc = fe.ordered_target_encoding(train, model.meta["te_cols"], LABEL, KEY, SEED, model.meta["prior"])
-    x = _numeric_features(enc, model.meta).withColumn("_label", F.col(LABEL).cast("double"))
-    weights = {r[LABEL]: r["weight"] for r in fe.class_weights(train, LABEL).collect()}
-    w = F.lit(1.0)
-    for cls, wt in weights.items():
-        w = F.when(F.col(LABEL) == F.lit(cls), F.lit(float(wt))).otherwise(w)
-    losses = model.trees.evaluateEachIteration(x.withColumn("_weight", w))
-    return spark.createDataFrame([(i + 1, float(v) / 2.0) for i, v in enumerate(losses)], "round int, log_loss double")
+    model = ChurnClassifier(rounds=rounds, track_loss=True).fit(s.where(F.col("split") == "train").drop("split"))
+    return spark.createDataFrame(list(enumerate(model.losses, 1)), "round int, log_loss double")
 
 
 def churn_model_feature_importance(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import profile
 from kestrel.operators.sorting import preview
-from kestrel.plans.churn import KEY, churn_table, customer_tables
+from kestrel.plans.churn import KEY, build_churn_table, churn_table, customer_tables
 from kestrel.sources.tables import read_table
 
 
@@ -75,4 +75,8 @@ def projects_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First five churn rows by customer_id, then the other columns, NULLs last."""
-    return preview(churn_table(spark, folder), 5)
+    tables = customer_tables(spark, folder)
+    # the key leads the order, so only customers among the first five keys can be shown
+    first = F.broadcast(tables["contracts"].orderBy(F.col(KEY).asc_nulls_last()).limit(5).select(F.col(KEY).alias("_first")))
+    few = {name: t.join(first, t[KEY].eqNullSafe(F.col("_first")), "left_semi") for name, t in tables.items()}
+    return preview(build_churn_table(**few), 5)

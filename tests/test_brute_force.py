@@ -119,3 +119,23 @@ def test_hot_countries_are_exact_shares(spark, odd):
     want = {n: names.count(n) / total for n in set(names) if names.count(n) / total >= 0.05}
     got = {r.name: r.share for r in projects.hot_project_countries(spark, odd).collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_preview_equals_the_first_rows_of_the_whole_table(spark, sf0001, odd):
+    from kestrel.operators.sorting import preview
+    from kestrel.plans import churn, profiling
+    for folder in (sf0001, odd):
+        assert profiling.churn_preview(spark, folder).collect() == preview(churn.churn_table(spark, folder), 5).collect()
+
+
+def test_transform_metrics_count_the_rows_of_each_stage(spark, sf0001):
+    from kestrel.plans import projects
+    got = {r.stage: r for r in projects.project_transform_metrics(spark, sf0001).collect()}
+    # the transform keeps re-delivered rows, the enriched table has each project once
+    cleaned = projects.projects_transform(spark, sf0001).dropDuplicates(["id"])
+    panel = projects.indicator_panel_aligned(spark, sf0001)
+    assert got["resolved"].rows == projects.unique_projects(spark, sf0001).count()
+    assert got["resolved"].rows - got["resolved"].missing_codes == got["projects"].rows
+    assert (got["projects"].rows, got["projects"].missing_codes) == (cleaned.count(), 0)
+    assert (got["indicators"].rows, got["indicators"].columns) == (panel.count(), len(panel.columns))
+    assert got["enriched"].rows == cleaned.count()

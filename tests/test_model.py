@@ -1,12 +1,14 @@
 """The churn classifier learns a planted signal, and a saved model scores like the fitted one."""
 
+import math
 import tempfile
 
 from pyspark.sql import functions as F
 
 from kestrel.operators import features as fe
 from kestrel.plans import churn
-from kestrel.plans.model import ChurnClassifier, ChurnClassifierModel
+from kestrel.plans.model import (ChurnClassifier, ChurnClassifierModel, churn_model_fit_evaluate,
+                                 churn_model_refit_save, gbt_train, learning_curve)
 
 
 def test_fit_beats_chance_and_reload_scores_the_same(spark, sf001):
@@ -20,7 +22,7 @@ def test_fit_beats_chance_and_reload_scores_the_same(spark, sf001):
     assert roc_auc(scored, "target", "probability_1").first().auc > 0.65
     path = tempfile.mkdtemp(prefix="kestrel-model-") + "/m"
     model.save(path)
-    again = ChurnClassifierModel.load(spark, path)
+    again = ChurnClassifierModel.load(path)
     a = sorted(model.transform(valid).select("customer_id", "probability_1").collect())
     b = sorted(again.transform(valid.repartition(3)).select("customer_id", "probability_1").collect())
     assert a == b
@@ -56,10 +58,37 @@ def test_cross_validation_summary_rounds_means(spark):
     assert (r.mean_f1, r.mean_roc_auc, r.mean_fit_seconds, r.mean_score_seconds) == (0.55, 0.75, 2.5, 0.38)
 
 
-def test_classifier_is_a_pipeline_stage(spark, sf0001):
-    from pyspark.ml import Pipeline
+def test_classifier_is_a_pipeline_stage_and_saves_with_it(spark, sf0001, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
     from kestrel.plans import churn
     clean = churn.clean_churn_table(spark, sf0001)
     fitted = Pipeline(stages=[ChurnClassifier(rounds=2, depth=3)]).fit(clean)
     out = fitted.transform(clean).select("customer_id", "probability_1", "prediction_1")
     assert out.count() == clean.count()
+    fitted.save(f"{tmp_path}/pipeline")
+    again = PipelineModel.load(f"{tmp_path}/pipeline").transform(clean).select(*out.columns)
+    assert sorted(again.collect()) == sorted(out.collect())
+
+
+def test_fit_evaluate_scores_the_held_out_quarter(spark, sf001):
+    r = churn_model_fit_evaluate(spark, sf001, rounds=5).first()
+    n = churn.clean_churn_table(spark, sf001).count()
+    assert r.n_train + r.n_valid == n and abs(r.n_valid - n / 4) <= 2
+    assert r.roc_auc >= 0.65 and 0.5 <= r.roc_auc_labels <= r.roc_auc and 0 < r.f1 < 1
+
+
+def test_refit_scores_every_customer_with_the_saved_model(spark, sf0001, tmp_path):
+    path = f"{tmp_path}/refit"
+    got = sorted(churn_model_refit_save(spark, sf0001, rounds=2, path=path).collect())
+    clean = churn.clean_churn_table(spark, sf0001)
+    want = ChurnClassifierModel.load(path).transform(clean).select("customer_id", "probability_1", "prediction_1")
+    assert [tuple(r) for r in got] == sorted(tuple(r) for r in want.collect())
+    assert all(r.prediction == int(r.probability > 0.5) for r in got) and len({r.probability for r in got}) > 2
+
+
+def test_training_loss_falls_and_every_round_grows_a_tree(spark, sf0001):
+    losses = [r.log_loss for r in learning_curve(spark, sf0001, rounds=4).orderBy("round").collect()]
+    assert len(losses) == 4 and losses == sorted(losses, reverse=True) and 0 < losses[-1] < losses[0] < math.log(2)
+    trees = gbt_train(spark, sf0001, rounds=4).orderBy("round").collect()
+    assert [t.round for t in trees] == [1, 2, 3, 4]
+    assert all(t.num_nodes % 2 == 1 and 1 <= t.depth <= 6 for t in trees)

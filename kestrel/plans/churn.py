@@ -109,9 +109,16 @@ def churn_impute_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.impute(deduplicated(spark, folder), exclude=[KEY, "id"])
 
 
+def cleaning_steps(spark: SparkSession, folder: str) -> tuple[DataFrame, dict, DataFrame, dict]:
+    """What cleaning works with: the de-duplicated rows, the fill values, the filled rows, the fences."""
+    unique = deduplicated(spark, folder)
+    fills = cleaning.fill_values(unique, exclude=[KEY, "id"])
+    imputed = cleaning.apply_fills(unique, fills)
+    return unique, fills, imputed, cleaning.iqr_fences(imputed, CHARGE_COLUMNS)
+
+
 def _imputed_with_fences(spark: SparkSession, folder: str):
-    imputed = cleaning.impute(deduplicated(spark, folder), exclude=[KEY, "id"])
-    return imputed, cleaning.iqr_fences(imputed, CHARGE_COLUMNS)
+    return cleaning_steps(spark, folder)[2:]
 
 
 def churn_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +146,24 @@ def clean_churn_table(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_iqr_outliers(imputed, fences)
 
 
+def churn_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each cleaning step does: rows dropped, values missing before and after filling, and outliers
+    per charge column.  Measures of whole rows have an empty column_name."""
+    unique, _, imputed, fences = cleaning_steps(spark, folder)
+    columns = [c for c in CHURN_COLUMNS if c != KEY]
+    # the churn table has one row per contract
+    rows_in = customer_tables(spark, folder)["contracts"].count()
+    before = unique.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in columns]).first()
+    after = imputed.agg(*[F.count(c).alias(c) for c in columns], F.count_if(~cleaning.inside_fences(fences)).alias("dropped"),
+                        *[F.count_if(~cleaning.inside_fences({c: f})).alias(f"{c}_outside") for c, f in fences.items()]).first()
+    report = [("rows_in", "", rows_in), ("duplicate_rows", "", rows_in - before["rows"]), ("outlier_rows", "", after["dropped"]),
+              ("rows_out", "", before["rows"] - after["dropped"]),
+              *[("missing", c, before["rows"] - before[c]) for c in columns],
+              *[("still_missing", c, before["rows"] - after[c]) for c in columns],
+              *[("outliers", c, after[f"{c}_outside"]) for c in fences]]
+    return spark.createDataFrame(report, "measure string, column_name string, n bigint")
+
+
 # ---------------------------------------------------------------------------------------------
 # Analytics
 

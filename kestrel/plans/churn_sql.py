@@ -368,3 +368,36 @@ SELECT gender, senior_citizen, count(*) AS customers, CAST(sum(target) AS BIGINT
        sum(target) / count(*) AS churn_rate
 FROM churn GROUP BY gender, senior_citizen
 """
+
+# Contracts with a usable end, as the months of joining and leaving (NULL: still there).
+DATED_CONTRACTS_CTE = r"""
+ends AS (SELECT *, CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                        THEN TRY_CAST(end_date AS TIMESTAMP) END AS e FROM contracts),
+dated AS (SELECT type, monthly_charges, date_trunc('month', begin_date) AS j, date_trunc('month', e) AS l
+          FROM ends WHERE end_date = 'No' OR e >= begin_date)
+"""
+
+MONTHLY_CUSTOMER_MOVEMENTS_SQL = f"""
+WITH {DATED_CONTRACTS_CTE},
+months AS (SELECT unnest(generate_series((SELECT min(j) FROM dated), (SELECT max(greatest(j, coalesce(l, j))) FROM dated),
+                                         INTERVAL 1 MONTH)) AS m),
+g AS (SELECT m, count(*) FILTER (j < m AND (l IS NULL OR l >= m)) AS opening, count(*) FILTER (j = m) AS joined,
+             count(*) FILTER (l = m) AS departed, count(*) FILTER (j <= m AND (l IS NULL OR l > m)) AS closing,
+             coalesce(sum(monthly_charges) FILTER (j < m AND (l IS NULL OR l >= m)), 0) AS opening_revenue,
+             coalesce(sum(monthly_charges) FILTER (j = m), 0) AS joined_revenue,
+             coalesce(sum(monthly_charges) FILTER (l = m), 0) AS departed_revenue,
+             coalesce(sum(monthly_charges) FILTER (j <= m AND (l IS NULL OR l > m)), 0) AS closing_revenue
+      FROM months LEFT JOIN dated ON j <= m GROUP BY m)
+SELECT strftime(m, '%Y-%m') AS month, * EXCLUDE (m),
+       CASE WHEN opening + joined > 0 THEN departed / (opening + joined) END AS churn_rate FROM g
+"""
+
+CHURN_SURVIVAL_BY_CONTRACT_SQL = f"""
+WITH {DATED_CONTRACTS_CTE},
+t AS (SELECT type, l IS NOT NULL AS gone,
+             datediff('month', j, coalesce(l, (SELECT max(greatest(j, coalesce(l, j))) FROM dated))) AS months FROM dated),
+d AS (SELECT type, months, count(*) AS departed FROM t WHERE gone GROUP BY type, months),
+r AS (SELECT d.type, d.months, count(*) AS at_risk, any_value(departed) AS departed
+      FROM d JOIN t ON t.type = d.type AND t.months >= d.months GROUP BY d.type, d.months)
+SELECT *, product(1 - departed / at_risk) OVER (PARTITION BY type ORDER BY months) AS survival FROM r
+"""

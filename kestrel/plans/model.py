@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators import features as fe
+from kestrel.operators.cleaning import apply_fills, drop_iqr_outliers, normalize_missing
 from kestrel.operators.metrics import confusion, roc_auc
-from kestrel.plans.churn import KEY, clean_churn_table
+from kestrel.operators.ranking import buckets_for, numeric_range_bucket, rank_within
+from kestrel.plans.churn import KEY, churn_table, clean_churn_table, cleaning_steps
 from kestrel.session import run_dir, stage
 
 log = logging.getLogger(__name__)
@@ -228,6 +230,24 @@ def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUND
                                           F.col("prediction_1").alias("prediction"))
 
 
+def churn_retention_list(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:
+    """Current customers by the monthly revenue likely to be lost: churn probability times monthly charges.
+
+    The model is fitted on the cleaned table, saved and reloaded.  It scores every current customer, also those
+    whom cleaning drops; their gaps get the values that cleaning fills in."""
+    _, fills, imputed, fences = cleaning_steps(spark, folder)
+    path = path or run_dir(spark, "churn_model")
+    ChurnClassifier(rounds=rounds).fit(stage(drop_iqr_outliers(imputed, fences), "clean")).save(path)
+    current = churn_table(spark, folder).where(F.col(LABEL) == 0).withColumn("_charges", F.col("monthly_charges"))
+    scored = ChurnClassifierModel.load(path).transform(apply_fills(normalize_missing(current), fills))
+    loss = F.col("probability_1") * F.col("_charges")
+    scored = stage(scored.select(KEY, F.col("_charges").alias("monthly_charges"), F.col("probability_1").alias("probability"),
+                                 loss.alias("expected_loss"), (-loss).alias("_order")), "scored_customers")
+    ranges = numeric_range_bucket(scored, "_order", buckets=buckets_for(scored.count()))
+    return rank_within(ranges, [], "_bucket", [F.asc_nulls_last("_order"), KEY], "priority").select(
+        KEY, "monthly_charges", "probability", "expected_loss", "priority")
+
+
 def gbt_train(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Fit the classifier on the training split and describe the trees it grew."""
     s = split_clean(spark, folder)

@@ -199,6 +199,34 @@ def country_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
                           "project_rows")
 
 
+def country_override_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each project country name without a code, the longest lookup name that occurs in it as whole words.
+
+    Every part of a name that starts and ends at a word boundary is looked up with an equi-join; parts
+    longer than the longest lookup name can't match and are never built."""
+    names = country_name_resolution(spark, folder).where((F.col("code") == "") & ~F.col("is_non_country"))
+    names = stage(names.select("name", "project_rows"), "unresolved_names")
+    usable = (F.col("kind") == "non_country") | (F.col("code") != "")
+    entries = lookup(spark, folder).where(usable & (F.col("name") != "")).select(
+        F.lower("name").alias("part"), F.struct((-F.length("name")).alias("shortness"), "name", "kind", "code").alias("entry"))
+    longest = entries.agg(F.max(F.length("part"))).first()[0] or 0
+    text = F.lower("name")
+
+    def beside_word(i):
+        return F.substring(text, i, F.lit(1)).rlike(r"[\p{L}\p{Nd}]")
+
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text)))
+    starts = F.filter(places, lambda i: (i == 1) | ~beside_word(i - 1))
+    ends = F.filter(places, lambda i: ~beside_word(i + 1))
+    parts = names.select("name", text.alias("text"), F.explode(starts).alias("start"), ends.alias("ends")).select(
+        "name", F.explode(F.filter("ends", lambda e: (e >= F.col("start")) & (e < F.col("start") + longest))).alias("end"), "text", "start")
+    parts = parts.select("name", F.substring("text", F.col("start"), F.col("end") - F.col("start") + 1).alias("part"))
+    best = parts.join(broadcast_if_small(entries), "part").groupBy("name").agg(F.min("entry").alias("best"))
+    return names.join(best, "name", "left").select(
+        "name", "project_rows", F.col("best.name").alias("suggested_name"), F.col("best.kind").alias("suggested_kind"),
+        F.col("best.code").alias("suggested_code"))
+
+
 def sector_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw primary sector with its cleaned name and row count."""
     return (read_table(spark, folder, "projects").groupBy(F.col("sector1").alias("raw_sector"))
@@ -288,6 +316,25 @@ def country_year_funding(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("amount_per_capita", per_capita)
 
 
+def active_portfolio_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects under way and their committed amount per country and year, from approval to closing.
+
+    Projects are first summed per country, approval and closing year, so only those few sums are
+    repeated for every year in between."""
+    p = transform_projects(unique_projects(spark, folder), lookup(spark, folder)).where((F.col("year") != "") & (F.col("year_close") != ""))
+    spans = (p.select("countrycode", F.col("year").cast("int").alias("opened"), F.col("year_close").cast("int").alias("closed"), "totalamt")
+             .where("closed >= opened").groupBy("countrycode", "opened", "closed")
+             .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("totalamt"), F.lit(0.0)).alias("amount")))
+    years = spans.withColumn("year", F.explode(F.sequence("opened", "closed")))
+
+    def projects_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return years.groupBy("countrycode", "year").agg(
+        F.sum("n").alias("active_projects"), F.sum("amount").alias("active_amount"),
+        projects_where(F.col("year") == F.col("opened")).alias("starting"), projects_where(F.col("year") == F.col("closed")).alias("closing"))
+
+
 def electricity_gap_funding(spark: SparkSession, folder: str) -> DataFrame:
     """Per panel country: 2017 electricity access and rural share beside funding approved since 2000."""
     lk = lookup(spark, folder)

@@ -240,3 +240,26 @@ p AS (SELECT countrycode, TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g')
       FROM (SELECT DISTINCT ON (id) * FROM resolved) WHERE countrycode <> '' AND NOT is_non_country)
 SELECT countrycode, count(*) AS projects, coalesce(sum(amount), 0) AS total_amount FROM p GROUP BY countrycode
 """
+
+COUNTRY_OVERRIDE_SUGGESTIONS_SQL = rf"""
+WITH {RESOLVED_PROJECTS_CTE},
+n AS (SELECT cname AS name, count(*) AS project_rows FROM resolved
+      WHERE countryname IS NOT NULL AND countrycode = '' AND NOT is_non_country GROUP BY cname),
+fits AS (SELECT n.name, l.name AS s, l.kind, l.code,
+                row_number() OVER (PARTITION BY n.name ORDER BY length(l.name) DESC, l.name) AS place
+         FROM n JOIN country_lookup l ON (l.kind = 'non_country' OR l.code <> '')
+          AND regexp_matches(n.name, '(^|[^\p{{L}}\p{{Nd}}])' || regexp_escape(l.name) || '($|[^\p{{L}}\p{{Nd}}])', 'i'))
+SELECT n.name, n.project_rows, s AS suggested_name, kind AS suggested_kind, code AS suggested_code
+FROM n LEFT JOIN fits ON fits.name = n.name AND place = 1
+"""
+
+ACTIVE_PORTFOLIO_BY_COUNTRY_YEAR_SQL = f"""
+WITH {RESOLVED_PROJECTS_CTE},
+p AS (SELECT countrycode, year(TRY_CAST(boardapprovaldate AS TIMESTAMPTZ)) AS a, year(TRY_CAST(closingdate AS TIMESTAMPTZ)) AS z,
+             TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount
+      FROM (SELECT DISTINCT ON (id) * FROM resolved) WHERE countrycode <> '' AND NOT is_non_country),
+y AS (SELECT *, unnest(generate_series(a, z)) AS year FROM p WHERE z >= a)
+SELECT countrycode, CAST(year AS INT) AS year, count(*) AS active_projects, coalesce(sum(amount), 0) AS active_amount,
+       count(*) FILTER (year = a) AS starting, count(*) FILTER (year = z) AS closing
+FROM y GROUP BY countrycode, year
+"""

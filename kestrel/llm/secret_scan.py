@@ -55,21 +55,27 @@ def candidates(docs: DataFrame) -> DataFrame:
         ((size - F.length(known)) / size).alias("dictionary"))
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 20, depth: int = 8, seed: int = 42) -> PipelineModel:
+def train(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 20, depth: int = 8, seed: int = 42) -> PipelineModel | None:
     """Grow the forest from candidates with a column label (1 secret, 0 false alarm); NULL labels are
-    skipped.  About `rows` of them are used, picked by a hash of the finding."""
+    skipped.  About `rows` of them are used, picked by a hash of the finding.
+    Without any secret among the labels there is nothing to learn, and no model (None)."""
     labelled = labelled.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
-    share = min(1.0, rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "word", "value"), F.lit(1_000_000)) < int(share * 1_000_000))
-    stages = [FeatureHasher(inputCols=SURROUNDINGS, outputCol="_near", numFeatures=256),
-              VectorAssembler(inputCols=[*NUMBERS, "_near"], outputCol="_features"),
-              RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_p", predictionCol="_guess",
-                                     rawPredictionCol="_raw", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.3")]
-    return Pipeline(stages=stages).fit(drawn)
+    found, secrets = labelled.agg(F.count(F.lit(1)), F.sum("label")).first()
+    if not secrets:
+        return None
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "word", "value"), F.lit(1_000_000)) < max(1, int(min(1.0, rows / found) * 1_000_000)))
+    steps = [FeatureHasher(inputCols=SURROUNDINGS, outputCol="_near", numFeatures=256),
+             VectorAssembler(inputCols=[*NUMBERS, "_near"], outputCol="_features"),
+             RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_p", predictionCol="_guess",
+                                    rawPredictionCol="_raw", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.3")]
+    return Pipeline(stages=steps).fit(drawn)
 
 
-def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """doc_id, word, shown (the first four characters), length, p_secret and secret for every candidate in `docs`."""
-    judged = model.transform(candidates(docs)).withColumn("p_secret", F.element_at(vector_to_array("_p"), 2))
+def scan(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
+    """doc_id, word, shown (the first four characters), length, p_secret and secret for every candidate in `docs`.
+    Without a model the probability is 0 and nothing is a secret."""
+    found = candidates(docs)
+    judged = (found.withColumn("p_secret", F.lit(0.0)) if model is None else
+              model.transform(found).withColumn("p_secret", F.element_at(vector_to_array("_p"), 2)))
     return judged.select("doc_id", "word", F.substring("value", 1, 4).alias("shown"), F.col("length").cast("int").alias("length"),
                          "p_secret", (F.col("p_secret") >= threshold).alias("secret"))

@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: i
     categories = list(categories)
     known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
     share = min(1.0, rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
     # the sample is bounded by `rows`, so it can be broadcast to the documents
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = stage(sample.repartition(8, "doc_id"), "labelled_texts")

@@ -118,6 +118,11 @@ def test_secret_scan_learns_from_labels(spark):
     model = secret_scan.train(found.where("doc_id < 150"))
     rows = secret_scan.scan(documents(spark, [*texts[150:], *ODD]), model).collect()
     assert {r.doc_id for r in rows} == set(range(50)) and all(r.secret == (r.doc_id % 2 == 1) for r in rows)
+    assert secret_scan.scan(documents(spark, []), model).count() == 0
+    for nothing in (found.limit(0), found.where("label = 0"), found.withColumn("label", F.lit(None).cast("int"))):
+        assert secret_scan.train(nothing) is None
+    unjudged = secret_scan.scan(documents(spark, texts[150:]), None)
+    assert unjudged.count() == 50 and unjudged.where("secret or p_secret > 0").count() == 0
 
 
 def test_edit_distance_equals_table():

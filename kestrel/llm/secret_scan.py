@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import stage
+
 LEAST_CHARS = 12
 # Labelled findings that the forest is grown from, at most about.
 TRAINING_ROWS = 20_000
@@ -60,6 +62,8 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 20, depth
     skipped.  About `rows` of them are used, picked by a hash of the finding.
     Without any secret among the labels there is nothing to learn, and no model (None)."""
     labelled = labelled.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
+    # counted, then read by each step of the fit: written once, so that the texts are searched once
+    labelled = stage(labelled, "labelled_findings")
     found, secrets = labelled.agg(F.count(F.lit(1)), F.sum("label")).first()
     if not secrets:
         return None

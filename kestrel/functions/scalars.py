@@ -70,12 +70,6 @@ def parse_amount(c) -> Column:
     return F.regexp_replace(col_(c), r"[^0-9.]", "").try_cast("double")
 
 
-def to_double(c) -> Column:
-    """A number as double; text that is not a number (including '' and '..') gives NULL."""
-    c = col_(c)
-    return F.when(~F.isnan(c.try_cast("double")), c.try_cast("double"))
-
-
 def label_from_presence(c) -> Column:
     """1 when the text is present and not empty (e.g. a closing year, even a future one), else 0."""
     return (F.coalesce(col_(c), F.lit("")) != F.lit("")).cast("int")

@@ -20,7 +20,7 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None, ra
     single-partition window over the table happens.
     """
     order = [F.asc_nulls_last(f"`{c}`") for c in (order_by or df.columns)]
-    top = df.orderBy(*order).limit(n)
+    top = sort_rows(df, order_by or df.columns).limit(n)
     # the limited set holds at most n rows, so numbering it in one partition is cheap
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias(rank_col), *[F.col(f"`{c}`") for c in df.columns])

@@ -68,7 +68,7 @@ def test_fill_within_country(spark):
     df = spark.createDataFrame(
         [("A", "1990", None), ("A", "1991", 1.0), ("A", "1992", None), ("A", "1993", 3.0), ("A", "1994", None),
          ("B", "1990", None), ("B", "1991", None)], "c string, year string, v double")
-    got = sorted(rows(panel.fill_within(df, ["c"], "year", ["v"]), "c", "year", "v"))
+    got = sorted(rows(panel.backward_fill(panel.forward_fill(df, ["c"], "year", ["v"]), ["c"], "year", ["v"]), "c", "year", "v"))
     assert [r[2] for r in got] == [1.0, 1.0, 1.0, 3.0, 3.0, None, None]
 
 
@@ -219,3 +219,15 @@ def test_run_metrics_observes_without_extra_scan(spark):
     observed, obs, ncols = profile.run_metrics(df, "m", ["code"])
     observed.collect()
     assert obs.get["rows"] == 3 and obs.get["null_code"] == 2 and ncols == 1
+
+
+def test_keep_first_row_per_key(spark):
+    df = spark.createDataFrame([("a", 2, "late"), ("a", 1, None), (None, 5, "x"), (None, 4, "y"), ("b", 3, "only")], "k string, at int, v string")
+    assert set(rows(cleaning.keep_first(df, ["k"], ["at"]), "k", "at", "v")) == {("a", 1, None), (None, 4, "y"), ("b", 3, "only")}
+    assert cleaning.keep_first(df.limit(0), ["k"], ["at"]).count() == 0
+
+
+def test_sort_puts_nulls_last(spark):
+    from kestrel.operators.sorting import sort_rows
+    df = spark.createDataFrame([(None, 1), (2, None), (2, 3), (1, 9)], "a int, b int")
+    assert rows(sort_rows(df, ["a", "b"]), "a", "b") == [(1, 9), (2, 3), (2, None), (None, 1)]

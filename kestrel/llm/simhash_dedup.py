@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.text import SPACE, blocks, documents, utf8, word_bounds
-from kestrel.session import stage
+from kestrel.session import numbered, stage
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -205,9 +205,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with all columns of `docs`."""
-    kept = near_duplicates(docs, **settings).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """Exactly one row of each group, with all columns of `docs`: the one with the smallest doc_id, and
+    any one of them if several rows share it.  Rows without a doc_id come last."""
+    rows = numbered(docs, "numbered_documents")
+    # grouped under a key of their own, rows that share a doc_id or have none stay apart
+    own = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(own.alias("doc_id"), F.col("row.text").alias("text")), **settings)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.text import documents, word_count
 from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, running_totals
-from kestrel.session import stage
+from kestrel.session import numbered, stage
 
 # Weights dealt to the sources in order of their names, again and again.
 WEIGHTS = (5, 2, 1)
@@ -64,6 +64,12 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, passes: i
     """
     sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
                   .withColumn("_row", F.monotonically_increasing_id()), "mix_sizes")
+    return row_copies(sized, weights, budget, passes, seed).drop("_row")
+
+
+def row_copies(sized: DataFrame, weights=WEIGHTS, budget: float = BUDGET, passes: int = PASSES,
+               seed: int = 42) -> DataFrame:
+    """The columns of `mix_plan` and _row, for a staged table of doc_id, source, size and _row (a unique key)."""
     total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     rows, words = int(total[0]), int(total[1])
     targets = stage(source_targets(sized, weights, budget, passes), "mix_targets")
@@ -85,17 +91,17 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, passes: i
     in_mix = (F.col("_spent") <= int(words * budget)) & ((F.col("size") > 0) | (F.col("_pass") == 0))
     return (queue.groupBy("_row", "doc_id", "size", "source", "source_size", "target")
             .agg(F.sum(in_mix.cast("int")).cast("int").alias("copies"))
-            .withColumn("taken", F.col("copies") * F.col("size")).drop("_row"))
+            .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken, with the columns of `docs`.
 
-    Rows that share a doc_id are one document and get the same number of copies."""
-    plan = mix_plan(docs, **settings).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    return taken.select(row, F.explode(F.sequence(F.lit(1), plan["_copies"]))).select("row.*")
+    Every row has its own number of copies, also among rows that share a doc_id or have none."""
+    rows = numbered(docs, "numbered_documents")
+    sized = stage(rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"), "_row"), "mix_sizes")
+    plan = row_copies(sized, **settings).where("copies > 0").select("_row", "copies")
+    return rows.join(plan, "_row").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for; callers that build their own session can apply them with
 # `tune(spark)` (before starting streams: a stream keeps the state store it was started with).
@@ -77,3 +78,9 @@ def stage(df, label: str = "stage"):
     path = run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def numbered(df, label: str = "numbered"):
+    """`df` as a staged table with a key for every row: row (all columns of `df` in one struct, so that
+    their names can't clash with others) and _row (unique, and the same whenever the table is read)."""
+    return stage(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row")), label)

@@ -52,6 +52,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    first, second, third = ("red fox jumps over old walls", "seven ships left port at dawn", "bread needs flour water and salt")
+    rows = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (3, third), (None, third), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.without_near_duplicates(docs.union(docs)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (None, second), (3, third)], key=str)
+
+
 def test_shards_hold_every_close_pair():
     rng = np.random.default_rng(3)
     fps = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)

@@ -47,6 +47,15 @@ def test_mix_keeps_targets_and_limits(spark):
     assert source_mixing.mix_plan(docs.limit(0)).count() == 0
 
 
+def test_mix_counts_rows_that_share_an_id_one_by_one(spark):
+    docs = documents(spark, ["w " * (1 + i % 20) for i in range(600)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, F.lit(7)).when(F.col("doc_id") % 3 == 1, F.col("doc_id")))
+    sizes = {r.source: r for r in source_mixing.mix_plan(docs).collect()}
+    words = {r.source: r.words for r in source_mixing.mixed(docs).groupBy("source").agg(
+        F.sum(F.size(F.split(F.trim("text"), " "))).alias("words")).collect()}
+    assert all(abs(words[s] - r.target) <= 40 for s, r in sizes.items())
+
+
 def test_shards_are_gapless_and_stable(spark):
     docs = documents(spark, [*ODD, *[f"text {i}" for i in range(500)]])
     docs = docs.union(docs.limit(3))

@@ -1,13 +1,16 @@
 """Find leaked credentials in texts and tell them from look-alikes.
 
-Long words with digits are candidates; most are harmless numbers, addresses and identifiers.  A random
-forest, trained on findings that have been labelled, decides from the candidate itself (length, changes
+Values assigned to a credential's name are candidates, and so are long words with digits; most are
+harmless numbers, addresses and identifiers.  A random forest, trained on findings that have been labelled, decides from the candidate itself (length, changes
 between letters and digits, share made of dictionary words) and from its surroundings (where the text
 comes from, the words beside it).  Everything runs as DataFrame functions and MLlib stages.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -17,7 +20,16 @@ from pyspark.sql import functions as F
 
 from kestrel.session import stage
 
+# Characters of a candidate that is not assigned to a credential's name.
 LEAST_CHARS = 12
+# A name that holds a credential, with the sign that assigns the value after it.
+ASSIGNED = (r"(?:(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credential|(?:api|access|private|auth)[_.-]?key)"
+            r"|(?:(?<!\p{L})(?i:key|pass)|(?<=[a-z])Key)s?(?!\p{L}))"
+            r"""[\w.-]{0,64}+["'\])]*+[\x20\x09-\x0D]*+[=:]++>?[\x20\x09-\x0D]*+(?=[^\x20\x09-\x0D])""")
+# Texts without any of these hold no such name.
+HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
+# Stands before assigned values while a text is cut into words; Unicode keeps this code out of texts.
+MARK = "\ufdd0"
 # Labelled findings that the forest is grown from, at most about.
 TRAINING_ROWS = 20_000
 # Words that identifiers, addresses and placeholders are made of.
@@ -29,26 +41,46 @@ SURROUNDINGS = ["path", "name", "before", "after"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every long word with a digit: doc_id, word (its number in the text, from 0), value, the features in
-    NUMBERS, and name (text before = or :), before, after (neighbouring words) and path (the source).
+    """Every value assigned to a credential's name, whatever its length, and every other long word with a
+    digit: doc_id, word (its number in the text, from 0), value, the features in NUMBERS, and name (text
+    before = or :), before, after (neighbouring words) and path (the source).
 
-    NULL and empty texts have none.  Repeated rows give repeated candidates."""
-    words = docs.select("doc_id", F.col("source").alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("w"))
+    A word such as token=a&secret=b gives a candidate for each value.  Of a quoted value with blanks, the
+    first word is the candidate.  NULL and empty texts have none.  Repeated rows give repeated candidates."""
+    lower = F.lower("text")
+    hinted = (F.contains("text", F.lit("=")) | F.contains("text", F.lit(":"))) & reduce(or_, [lower.contains(h) for h in HINTS])
+    marked = F.when(hinted, F.regexp_replace("text", ASSIGNED, "$0" + MARK)).otherwise(F.col("text"))
+    words = docs.where("text is not null").select("doc_id", F.col("source").alias("path"), F.split(marked, r"[\x20\x09-\x0D]+").alias("w"))
     at = F.filter(F.sequence(F.lit(0), F.size("w") - 1),
-                  lambda i: (F.length(F.get("w", i)) >= LEAST_CHARS) & F.get("w", i).rlike("[0-9]"))
-    near = F.transform(at, lambda i: F.struct(i.alias("word"), F.get("w", i).alias("raw"), F.get("w", i - 1).alias("b1"),
+                  lambda i: F.get("w", i).contains(MARK) | ((F.length(F.get("w", i)) >= LEAST_CHARS) & F.get("w", i).rlike("[0-9]")))
+    near = F.transform(at, lambda i: F.struct(i.alias("word"), F.split(F.get("w", i), MARK).alias("parts"), F.get("w", i - 1).alias("b1"),
                                               F.get("w", i - 2).alias("b2"), F.get("w", i + 1).alias("after")))
-    found = words.where(F.size("w") > 0).select("doc_id", "path", F.explode(near).alias("c")).select("doc_id", "path", "c.*")
+    # an inner explode would first look for texts without candidates, and so cut every text twice
+    found = words.select("doc_id", "path", F.explode_outer(near).alias("c")).where("c is not null").select("doc_id", "path", "c.*")
+    found = found.select("*", F.posexplode("parts").alias("part", "raw"))
+    # what stands before a mark ends with the name of the next value
+    next_name = r"""(?<![\w.-])[\w.-]*+["'\])]*+[=:]+>?$"""
+    found = found.withColumn("raw", F.when(F.col("part") < F.size("parts") - 1, F.regexp_replace("raw", next_name, "")).otherwise(F.col("raw")))
+    assigned = F.col("part") > 0
+    found = found.where(F.when(assigned, F.col("raw").rlike(r"""^(?!""|'').*[^\[\](){}"',;]"""))
+                        .otherwise((F.length("raw") >= LEAST_CHARS) & F.col("raw").rlike("[0-9]")))
     inner = F.regexp_extract("raw", r"""^(?:([^=:"']*)[=:])?["'(]*([^"']*?)["').,;:!?]*$""", 2)
+    in_quotes = F.regexp_extract("raw", r"""^[(\[{]*(["'])(.+?)\1""", 2)
+    bare = F.regexp_extract("raw", r"""^["'(\[{]*(.*?)["').,;:!?\]}&]*$""", 1)
+    inner = F.when(~assigned, inner).when(in_quotes != "", in_quotes).otherwise(bare)
     value = F.when(F.length(inner) > 0, inner).otherwise(F.col("raw"))
     named = F.regexp_extract("raw", r"""^([^=:"']*)[=:]""", 1)
     name = F.when(named != "", named).when(F.col("b1").isin("=", ":"), F.col("b2")).otherwise("")
+    # the name of an assigned value ends within the words before it, or the part of its own word before it
+    ahead = F.substring(F.concat_ws(" ", "b2", "b1", F.get("parts", F.col("part") - 1)), -200, 200)
+    name = F.when(assigned, F.regexp_extract(ahead, r"""([^\s=:"'&;,?(){}\[\]]+)["'\])]*\s*[=:]+>?\s*$""", 1)).otherwise(name)
     plain = [F.lower(F.regexp_replace(F.coalesce(c, F.lit("")), r"[^\p{L}]", "")) for c in (name, F.col("b1"), F.col("after"))]
     found = found.select("doc_id", "word", value.alias("value"), F.coalesce("path", F.lit("")).alias("path"), plain[0].alias("name"),
-                         plain[1].alias("before"), plain[2].alias("after"), F.col("raw").rlike("[\"']").cast("double").alias("quoted"))
+                         plain[1].alias("before"), plain[2].alias("after"), F.col("raw").rlike("[\"']").cast("double").alias("quoted"),
+                         assigned.alias("_assigned"))
     size = F.length("value")
     known = F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), "")
-    return found.where(size >= LEAST_CHARS).select(
+    return found.where(F.col("_assigned") | (size >= LEAST_CHARS)).drop("_assigned").select(
         "*", size.cast("double").alias("length"),
         (F.length(F.regexp_replace("value", "[^0-9]", "")) / size).alias("digits"),
         (F.length(F.regexp_replace("value", "[^A-Z]", "")) / size).alias("capitals"),

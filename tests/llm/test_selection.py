@@ -134,6 +134,17 @@ def test_secret_scan_learns_from_labels(spark):
     assert unjudged.count() == 50 and unjudged.where("secret or p_secret > 0").count() == 0
 
 
+def test_every_value_of_a_credential_name_is_a_candidate(spark):
+    # credentials made up for this test
+    texts = ['password = "hunter2"', 'secret = "correct-horse-battery" # mine', "DB_PASSWORD: abc.", '{"token":"abc","apiKey": "x"}',
+             "see https://host12345.example/?token=abc&secret=def", 'password = "" and key: {', "the keyboard: small, monkey=brown",
+             "order 1234567890123 of token", "pwd=a", "Token='it is'"]
+    got = {(r.doc_id, r.word, r.value, r.name) for r in secret_scan.candidates(documents(spark, texts)).collect()}
+    assert got == {(0, 2, "hunter2", "password"), (1, 2, "correct-horse-battery", "secret"), (2, 1, "abc", "dbpassword"),
+                   (3, 0, "abc", "token"), (3, 1, "x", "apikey"), (4, 1, "//host12345.example/", "https"), (4, 1, "abc", "token"),
+                   (4, 1, "def", "secret"), (7, 1, "1234567890123", ""), (8, 0, "a", "pwd"), (9, 0, "it", "token")}
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(6)
     for _ in range(200):

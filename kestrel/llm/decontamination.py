@@ -3,12 +3,15 @@
 An item may occur with up to `budget` edits (a share of its length).  Cut into budget + 1 pieces, at
 least one piece of it must then appear unchanged: all pieces of all items are looked up in one pass
 over a text with an Aho-Corasick automaton.  Around each hit, Myers' bit-parallel algorithm computes
-the exact edit distance between the item and the best-matching passage.
+the exact edit distance between the item and the best-matching passage.  Short items count only
+unchanged and as whole words, since clean text holds something like them by chance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from unicodedata import category
 
 import ahocorasick
 import numpy as np
@@ -19,8 +22,11 @@ from kestrel.llm.text import blocks, documents
 
 # Edits allowed, as a share of the item's characters.
 ERROR_RATE = 0.07
-# Shorter items occur in clean text by chance; they are not searched.
+# Shorter items are searched without edits and at word boundaries only.
 LEAST_CHARS = 25
+# Scripts written without blanks between words (Thai to Lao, Burmese, Khmer, kana, Chinese characters):
+# a word may end after any character.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Items whose automaton a task holds at once; longer benchmarks are searched block by block.
 ITEMS_AT_ONCE = 20_000
 
@@ -30,6 +36,12 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and after position `at` belong to one word."""
+    pair = text[at - 1:at + 1] if at else ""
+    return len(pair) == 2 and all(category(c)[0] in "LMN" for c in pair) and not UNSPACED.search(pair)
+
+
 def character_masks(item: str) -> dict[str, int]:
     """For each character, a number whose bit i is set where the item has it at position i."""
     masks: dict[str, int] = {}
@@ -70,7 +82,8 @@ class Items:
 
     def __init__(self, texts: list[str], error_rate: float):
         self.texts = texts
-        self.budgets = [int(len(t) * error_rate) for t in texts]
+        self.short = [len(t) < LEAST_CHARS for t in texts]
+        self.budgets = [0 if short else int(len(t) * error_rate) for t, short in zip(texts, self.short)]
         self.masks = [character_masks(t) for t in texts]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, t in enumerate(texts):
@@ -93,6 +106,12 @@ class Items:
             for i, offset in places:
                 if out.get(i, (1,))[0] == 0:
                     continue
+                if self.short[i]:
+                    if not inside_word(text, last + 1 - length) and not inside_word(text, last + 1):
+                        out[i] = (0, last + 1)
+                        if any_will_do:
+                            return out
+                    continue
                 # hits that put the item at nearly the same place share one comparison
                 k = self.budgets[i]
                 slot = (last + 1 - length - offset) // (k + 1)
@@ -114,7 +133,7 @@ def item_blocks(items: DataFrame, at_once: int = ITEMS_AT_ONCE) -> Iterator[tupl
     block: dict[str, list] = {}
     for row in items.select("item_id", "text").toLocalIterator():
         text = normalized(row["text"] or "")
-        if len(text) >= LEAST_CHARS:
+        if text:
             if len(block) >= at_once and text not in block:
                 yield list(block), list(block.values())
                 block = {}
@@ -128,8 +147,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_rate: float = ERR
     item_chars, match_end (characters of the normalised text up to the end of the match).
 
     Case and runs of white space don't count as edits.  Clean documents have no row; nor have NULL and
-    empty texts.  Items under 25 characters are not searched.  Repeated documents or items each get
-    their own rows."""
+    empty texts.  Items under 25 characters are found only unchanged and as whole words.  Repeated documents
+    or items each get their own rows."""
     found = None
     for texts, ids in item_blocks(items, at_once):
         def scan(batches: Iterator[pa.RecordBatch], texts=texts, ids=ids) -> Iterator[pa.RecordBatch]:

@@ -170,6 +170,15 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_whole_words_unchanged(spark):
+    items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "中国的首都是哪一座城市？请用一个词回答"), (3, "art of war"), (4, " ")], "item_id long, text string")
+    docs = documents(spark, ["Quiz: who  wrote emma? Austen", "who wrote emmas?", "问题：中国的首都是哪一座城市？请用一个词回答北京", "a cart of war, art of wars",
+                             "smart of war; the art of war.", "", None])
+    got = {(r.doc_id, r.item_id, r.distance, r.match_end) for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert got == {(0, 1, 0, 21), (2, 2, 0, 22), (4, 3, 0, 28)}
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {1, 3, 5, 6}
+
+
 def test_pipeline_runs_all_stages(spark, sf0001):
     import corpus_pipeline
     out = corpus_pipeline.run(spark, sf0001)

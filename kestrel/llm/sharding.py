@@ -1,7 +1,7 @@
 """Cut a corpus into shuffled shards: a two-pass external shuffle.
 
 Pass one scatters the records over buckets that each fit into memory: a consistent hash of the
-document id picks the shard, a seeded hash the bucket within it.  Pass two holds one bucket at a
+document id picks the shard, a seeded hash of the whole record the bucket within it.  Pass two holds one bucket at a
 time, puts its rows into random order (a seeded Fisher-Yates shuffle) and numbers them on from the
 buckets before it, so every shard is a gapless random sequence of its rows.
 """
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.llm.text import documents
+from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
+from kestrel.session import stage
 
 SHARDS = 40
 # Bytes of records that pass two holds at once.
@@ -55,26 +57,42 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
     order) and grown_shard (the shard if there were one more).
 
     The shard depends on doc_id and the number of shards alone; rows that share a doc_id, or have none,
-    share a shard.  Slots depend on the rows and the seed, not on how Spark dealt them, so a task run again
+    share a shard, but not a bucket: a shard has as many buckets as its bytes need.  Slots depend on the rows and the seed, not on how Spark dealt them, so a task run again
     after a lost executor gives the same result.  Input columns named shard, slot or grown_shard are
     replaced.  NULL and empty texts are records like any other; an empty table gives an empty one.
     """
     docs = docs.drop("shard", "slot", "grown_shard")
-    total = docs.agg(F.coalesce(F.sum(record_size(F.col("text"))), F.lit(0))).first()[0]
-    per_shard = max(1, -(-int(total) // (shards * bucket_bytes)))
-    key = F.col("doc_id")
+    # the row travels as one column, so its names can't clash with those used here
+    order = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", order.alias("_order"), record_size(F.col("text")).alias("_bytes"),
+                       F.lit(0).cast("long").alias("_copy"))
+    same = ["doc_id", "_order", "_copy"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(*same).agg(F.count(F.lit(1)).alias("_n"), F.sum("_bytes").alias("_bytes"))
+        return stage(sizes.withColumn("shard", shard_of(F.col("doc_id"), shards, seed)), "record_sizes")
+
+    records = counted(rows)
+    if not records.where((F.col("_n") > 1) & (F.col("_bytes") > bucket_bytes)).isEmpty():
+        # equal records that fill a bucket are numbered, so that they too spread over the buckets
+        rows = stage(rows.drop("_copy").withColumn("_row", F.monotonically_increasing_id()), "records")
+        keys = rows.select("_row", "doc_id", "_order").withColumn("_key", F.md5(F.col("_row").cast("string")))
+        bucket = hex_prefix_bucket(F.col("_key"), hex_width_for(rows.count()))
+        numbers = rank_within(keys, ["doc_id", "_order"], bucket, ["_key"], "_copy").select("_row", "_copy")
+        rows = rows.join(numbers, "_row")
+        records = counted(rows)
+    filled = {r["shard"]: int(r["_sum"]) for r in records.groupBy("shard").agg(F.sum("_bytes").alias("_sum")).collect()}
+    buckets = F.get(F.array(*[F.lit(max(1, -(-filled.get(i, 0) // bucket_bytes))) for i in range(shards)]), F.col("shard"))
 
     def scattered(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("shard", shard_of(key, shards, seed))
-                .withColumn("_bucket", F.pmod(F.xxhash64(key, F.lit(seed + 1)), F.lit(per_shard)).cast("int")))
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*same, F.lit(seed + 1)), buckets).cast("int"))
 
-    sizes = scattered(docs.select("doc_id")).groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = scattered(records).groupBy("shard", "_bucket").agg(F.sum("_n").alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    # the row travels as one column, so its names can't clash with those used here
-    order = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
-    grown = scattered(docs.select(F.struct("*").alias("row"), order.alias("_order"), "doc_id"))
-    rows = grown.withColumn("grown_shard", shard_of(key, shards + 1, seed)).join(starts, ["shard", "_bucket"])
+    key = F.col("doc_id")
+    rows = scattered(rows.withColumn("shard", shard_of(key, shards, seed)))
+    rows = rows.select("row", "_order", "shard", "_bucket", shard_of(key, shards + 1, seed).alias("grown_shard")).join(starts, ["shard", "_bucket"])
     kept = ["row", "shard", "grown_shard"]
     schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField("slot", T.LongType())])
 

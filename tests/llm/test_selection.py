@@ -73,6 +73,26 @@ def test_shards_are_gapless_and_stable(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_no_bucket_outgrows_its_size_when_ids_repeat(spark, monkeypatch):
+    texts = [f"text {i:04d}" if i % 3 else "equal text" for i in range(600)]
+    docs = spark.createDataFrame([(None if i % 2 else 5, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    seen = []
+    group = type(docs.groupBy("doc_id"))
+    apply = group.applyInArrow
+
+    def watched(self, func, schema):
+        seen.append(self._df.groupBy("shard", "_bucket").count().agg(F.max("count")).first()[0])
+        return apply(self, func, schema)
+    monkeypatch.setattr(group, "applyInArrow", watched)
+    rows = sharding.shard_documents(docs, shards=4, bucket_bytes=1000).collect()
+    assert max(seen) <= 90  # a bucket of 1000 bytes holds about 38 of these records
+    assert sorted(r.text for r in rows) == sorted(texts)
+    for s in {r.shard for r in rows}:
+        assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+    again = sharding.shard_documents(docs.repartition(5), shards=4, bucket_bytes=1000).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, again))
+
+
 def test_language_on_held_out_documents(spark, sf001):
     got = language_id.document_languages(spark, sf001)
     lang = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")

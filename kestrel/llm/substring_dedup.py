@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.text import BLOCK_BYTES, RollingHash, blocks, documents, utf8, word_bounds, word_hashes
+from kestrel.llm.text import BLOCK_BYTES, RollingHash, blocks, documents, joined_words, utf8, word_bounds, word_hashes
 from kestrel.session import stage
 
 WINDOW = 35
@@ -160,21 +160,7 @@ def cut(texts: pa.Array, starts: pa.Array, window: int) -> tuple[list, np.ndarra
     np.add.at(edges, found, 1)
     np.add.at(edges, found + window, -1)
     gone = np.cumsum(edges)[:len(begins)] > 0
-    # bytes of kept words, and a blank after each
-    stays = np.zeros(len(data) + 1, np.int8)
-    stays[begins[~gone]] += 1
-    stays[ends[~gone]] -= 1
-    stays = np.cumsum(stays, dtype=np.int8).astype(bool)
-    apart = np.append(data, 32)
-    size = np.where(gone, 0, ends - begins + 1)
-    out = np.full(size.sum(), 32, np.uint8)
-    into = np.cumsum(size) - size
-    place = np.arange(len(data) + 1)[stays]
-    word = np.repeat(np.arange(len(begins))[~gone], (ends - begins)[~gone])
-    out[place - begins[word] + into[word]] = apart[place]
-    stops = np.append(into, len(out))[first]
-    raw = out.tobytes()
-    kept = [raw[a:max(a, b - 1)].decode() for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())]
+    kept = joined_words(data, begins, ends, first, gone)
     removed = np.add.reduceat(np.append(gone, False).astype(np.int64), np.minimum(first[:-1], len(gone))) * (counts > 0)
     return kept, counts.astype(np.int64), removed
 

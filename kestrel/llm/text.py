@@ -71,6 +71,25 @@ def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, at)
 
 
+def joined_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, first: np.ndarray, gone: np.ndarray) -> list[str]:
+    """For each text its words that aren't `gone`, joined by one blank; words as found by `word_bounds`."""
+    # bytes of kept words, and a blank after each
+    stays = np.zeros(len(data) + 1, np.int8)
+    stays[begins[~gone]] += 1
+    stays[ends[~gone]] -= 1
+    stays = np.cumsum(stays, dtype=np.int8).astype(bool)
+    apart = np.append(data, 32)
+    size = np.where(gone, 0, ends - begins + 1)
+    out = np.full(size.sum(), 32, np.uint8)
+    into = np.cumsum(size) - size
+    place = np.arange(len(data) + 1)[stays]
+    word = np.repeat(np.arange(len(begins))[~gone], (ends - begins)[~gone])
+    out[place - begins[word] + into[word]] = apart[place]
+    stops = np.append(into, len(out))[first]
+    raw = out.tobytes()
+    return [raw[a:max(a, b - 1)].decode() for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.scalars import label_from_sentinel, sentinel_to_null
 from kestrel.operators import cleaning
 from kestrel.operators.joins import star_join, star_join_from_catalog
+from kestrel.session import stage
 from kestrel.sources.catalog import list_columns
 from kestrel.sources.tables import CUSTOMER_TABLES, read_tables
 
@@ -96,12 +97,14 @@ def churn_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_all_duplicates(churn_table(spark, folder), ignore=[KEY])
 
 
-def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """The de-duplicated churn table, checkpointed: the fills, the fences and the output all read it."""
-    from kestrel.session import stage
+def unique_rows(table: DataFrame) -> DataFrame:
+    """The de-duplicated rows of a churn table, staged: the fills, the fences and the output all read them."""
     # NaN becomes NULL first: one NaN charge would make the mean, and so every filled gap, NaN
-    table = cleaning.normalize_missing(churn_table(spark, folder))
-    return stage(cleaning.drop_all_duplicates(table, ignore=[KEY]), "deduplicated")
+    return stage(cleaning.drop_all_duplicates(cleaning.normalize_missing(table), ignore=[KEY]), "deduplicated")
+
+
+def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    return unique_rows(churn_table(spark, folder))
 
 
 def churn_impute_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +113,12 @@ def churn_impute_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_steps(spark: SparkSession, folder: str) -> tuple[DataFrame, dict, DataFrame, dict]:
-    """What cleaning works with: the de-duplicated rows, the fill values, the filled rows, the fences."""
-    unique = deduplicated(spark, folder)
+    return cleaning_steps_of(churn_table(spark, folder))
+
+
+def cleaning_steps_of(table: DataFrame) -> tuple[DataFrame, dict, DataFrame, dict]:
+    """What cleaning a churn table works with: the de-duplicated rows, the fill values, the filled rows, the fences."""
+    unique = unique_rows(table)
     fills = cleaning.fill_values(unique, exclude=[KEY, "id"])
     imputed = cleaning.apply_fills(unique, fills)
     return unique, fills, imputed, cleaning.iqr_fences(imputed, CHARGE_COLUMNS)

@@ -10,10 +10,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.cleaning import drop_iqr_outliers
 from kestrel.plans import churn, projects
 from kestrel.session import run_dir, stage
 from kestrel.sources.store import TableMissing, TableStore, schema_with_id
@@ -95,6 +99,36 @@ def load_churn_runs(spark: SparkSession, batches: Sequence[DataFrame], store: Ta
                        [materialize(spark, b) for b in batches])
 
 
+def churn_load_history(spark: SparkSession, batches: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
+    """Upsert labelled churn batches, in order, into users_churn, each as a version of its own, and list which
+    customers each load added or changed.  A load that repeats the one before it adds nothing to the list."""
+    store = store or fresh_store(spark, "churn_history")
+    store.ensure_table(CHURN_TABLE, schema_with_id(CHURN_SCHEMA))
+    for label, batch in batches.items():
+        store.upsert(CHURN_TABLE, batch, churn.KEY, unique_keys=True, label=label)
+    versions = store.versions(CHURN_TABLE)
+    steps = []
+    for before, after in pairwise(versions):
+        changed = store.changes(CHURN_TABLE, churn.KEY, before, after)
+        steps.append(changed.select(F.lit(versions[after]["label"]).alias("version"), f"new.{churn.KEY}", "change", "new.id",
+                                    F.col("old.target").alias("target_before"), "new.target", "new.end_date"))
+    return reduce(DataFrame.unionByName, steps)
+
+
+def clean_churn_stale_rows(spark: SparkSession, earlier: DataFrame, latest: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """Customers that stay in clean_users_churn although the latest cleaning rejects them, with the step that does:
+    `duplicate` or `outlier`.  Both churn tables are cleaned and loaded, `earlier` first; loads never delete."""
+    store = store or fresh_store(spark, "clean_runs")
+    store.ensure_table(CLEAN_TABLE, schema_with_id(CHURN_SCHEMA))
+    for table in (earlier, latest):
+        unique, _, filled, fences = churn.cleaning_steps_of(table)
+        cleaned = drop_iqr_outliers(filled, fences)
+        store.upsert(CLEAN_TABLE, cleaned, churn.KEY, unique_keys=True)
+    stale = store.read(CLEAN_TABLE).join(cleaned.select(churn.KEY), churn.KEY, "left_anti")
+    found = stale.join(unique.select(churn.KEY, F.lit("outlier").alias("reason")), churn.KEY, "left")
+    return found.select(churn.KEY, F.coalesce("reason", F.lit("duplicate")).alias("reason"), *churn.CHARGE_COLUMNS)
+
+
 def load_project_runs(spark: SparkSession, batches: Sequence[DataFrame], store: TableStore | None = None) -> DataFrame:
     """Upsert several project-statistics batches, in order, into the project table."""
     store = store or fresh_store(spark, "project_runs")

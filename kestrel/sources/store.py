@@ -1,45 +1,57 @@
-"""Keyed output tables on the Spark catalog: create-if-absent, upsert with stable ids, drop.
-
-Plain Parquet tables have no MERGE, and a table cannot be overwritten while it is being read.  An
-upsert therefore merges in a DataFrame, writes the merged rows to a fresh folder next to the
-table, and then points the catalog table at that folder with one `ALTER TABLE ... SET LOCATION`.
-Readers see either the old or the new version; a run stopped before the switch leaves the table
-untouched, so rerunning it gives the same result.  One writer per table at a time is assumed.
-Earlier versions stay on disk for the operator to expire.
-
-Merge plan: the stored table is read once in full and once for its keys only; the keys-only
-anti-join finds the new keys, which are ranked for ids; the batch picks up those ids and is joined
-to the table in one full outer join on the key (the batch is shuffled once for both joins).
-
-Ids: keys already stored keep their id; new keys get max(id) + their rank among the new keys,
-ordered by md5 of the key.  The rank is computed with the distributed running total (hash-prefix buckets),
-so no step orders the whole batch in one task, and a recomputed task yields the same ids.
+"""Keyed output tables with a history: create-if-absent, upsert with stable ids, earlier versions, drop.
+
+A table's rows lie in buckets by a hash of the key, each bucket in a folder of its own.  An upsert rewrites
+only the buckets that its batch touches, into new folders, and makes a new version: a list that names the newest
+folder of every bucket.  The table itself is a catalog view over the folders of the current version, so any
+SQL user can read it.  One `CREATE OR REPLACE VIEW` publishes rows and version together: readers see the old or
+the new version, and a run stopped before it leaves the table untouched, so it can simply be repeated.
+Versions share the folders of buckets that didn't change; two versions are compared by reading the others only.
+One writer per table at a time is assumed.
+
+Version lists are properties of the view (a metastore has to accept long property values for tables of many
+buckets).  `expire` makes old versions unreadable and names the folders that no version uses any more; removing
+these from storage is left to whoever runs the storage.
+
+Ids: keys already stored keep their id; new keys get the ids after the highest ever given, in order of the md5 of the
+key.  The rank is computed with the distributed running total (hash-prefix buckets), so no step orders the
+whole batch in one task, and a recomputed task yields the same ids.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
 
+# Rows in a bucket, about.  Small buckets make small batches cheap; each costs a file per version that changes it.
+BUCKET_ROWS = 250_000
+BUCKET = "_bucket"
+VERSION = "version."
+
 
 class TableMissing(LookupError):
     """Raised when dropping or reading a table that does not exist."""
 
 
+class VersionMissing(LookupError):
+    """Raised when reading a version that was never made or has expired."""
+
+
 class TableStore:
     """Tables of one catalog database whose files live under `location`."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, database: str, location: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self.bucket_rows = bucket_rows
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     def qualified(self, name: str) -> str:
@@ -52,68 +64,163 @@ class TableStore:
         """Create the table with a fixed schema unless it exists (an existing table is never altered)."""
         if self.exists(name):
             return
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        path = f"{self.location}/{name}/v-{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet LOCATION '{path}'")
+        run = self._write(name, self.spark.createDataFrame([], schema), None, 1)
+        self._publish(name, schema.names, {0: {"label": "", "buckets": 1, "rows": 0, "max_id": 0, "folders": {run: [0]}}})
 
-    def read(self, name: str) -> DataFrame:
+    def versions(self, name: str) -> dict[int, dict]:
+        """The readable versions, oldest first: number -> label, buckets, rows, max_id, folders (run -> its buckets).
+        Version 0 is the empty table."""
         if not self.exists(name):
             raise TableMissing(f"table {self.database}.{name} does not exist")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return self.spark.table(self.qualified(name))
+        found = {int(r["key"][len(VERSION):]): json.loads(r["value"])
+                 for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect() if r["key"].startswith(VERSION)}
+        return dict(sorted(found.items()))
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The current rows of a table, or those of an earlier version."""
+        kept = self.versions(name)
+        if version is not None and version not in kept:
+            raise VersionMissing(f"table {self.database}.{name} has no version {version}")
+        return self._rows(name, kept[max(kept) if version is None else version]["folders"])
 
     def drop_table(self, name: str) -> None:
-        """Drop the table; raise `TableMissing` when it does not exist."""
+        """Drop the table with all versions; raise `TableMissing` when it does not exist."""
         if not self.exists(name):
             raise TableMissing(f"table {self.database}.{name} does not exist")
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-
-    def upsert(self, name: str, batch: DataFrame, key: str, id_col: str = "id",
-               order_by: Sequence[str] | None = None, unique_keys: bool = False) -> None:
+        self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+
+    def expire(self, name: str, keep: int = 1) -> list[str]:
+        """Make all but the newest `keep` versions unreadable (the current one always stays) and return the
+        folders that no readable version uses any more."""
+        kept = self.versions(name)
+        stay = dict(list(kept.items())[-max(1, keep):])
+        used, all_ = ({p for v in some.values() for p in self._paths(name, v["folders"])} for some in (stay, kept))
+        if len(stay) < len(kept):
+            self._publish(name, self.read(name).columns, stay)
+        return sorted(all_ - used)
+
+    def changes(self, name: str, key: str, before: int, after: int) -> DataFrame:
+        """What happened to each key from one version to another: `change` (inserted, updated or deleted), and
+        the structs `old` and `new` with the whole rows (NULL where there is none).  Unchanged rows are left out, and
+        buckets that both versions share aren't read."""
+        kept = self.versions(name)
+        for v in (before, after):
+            if v not in kept:
+                raise VersionMissing(f"table {self.database}.{name} has no version {v}")
+        sides = []
+        for mine, other in ((before, after), (after, before)):
+            shared = {(run, b) for run, ids in kept[other]["folders"].items() for b in ids}
+            own = {run: [b for b in ids if (run, b) not in shared] for run, ids in kept[mine]["folders"].items()}
+            own = {run: ids for run, ids in own.items() if ids}
+            sides.append(self._rows(name, own) if own else self.read(name, mine).limit(0))
+        old, new = [s.select(F.col(f"`{key}`").alias(f"_{side}"), F.struct("*").alias(side)) for s, side in zip(sides, ("old", "new"))]
+        both = old.join(new, F.col("_old").eqNullSafe(F.col("_new")), "full_outer")
+        change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
+                  .when(~F.col("old").eqNullSafe(F.col("new")), "updated"))
+        return both.select(change.alias("change"), "old", "new").where("change is not null")
+
+    def upsert(self, name: str, batch: DataFrame, key: str, id_col: str = "id", order_by: Sequence[str] | None = None,
+               unique_keys: bool = False, label: str = "") -> None:
         """Insert new keys, overwrite matching ones, keep the rest; ids are stable (see module doc).
 
         Within the batch the last row per key in `order_by` order wins (any copy when the rows of a
         key are identical and no order is given).  A NULL key is one key of its own.  Callers whose
-        batch holds each key once by construction pass `unique_keys=True` to skip that step.
-        """
-        target = self.read(name)
-        cols = [c for c in target.columns if c != id_col]
-        latest = batch.select(*cols) if unique_keys else last_per_key(batch.select(*cols), key, order_by)
+        batch holds each key once by construction pass `unique_keys=True` to skip that step.  The new version
+        carries `label`."""
+        kept = self.versions(name)
+        last = kept[max(kept)]
+        schema = self._rows(name, last["folders"]).schema
+        latest = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema if f.name != id_col])
+        latest = latest if unique_keys else last_per_key(latest, key, order_by)
         # several steps below read the batch: it is computed once and kept until the table is written
         latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._merge(name, target, latest, key, id_col, latest.count())
+            made = self._merge(name, schema.names, latest, key, id_col, last)
         finally:
             latest.unpersist()
-
-    def _merge(self, name: str, target: DataFrame, latest: DataFrame, key: str, id_col: str, rows: int) -> None:
-        max_id = target.agg(F.max(id_col)).first()[0]
-        if max_id is None:
-            # empty table (first load): every key is new, nothing to match or keep
-            merged = assign_ids(latest, key, rows, id_col, 0).select(*target.columns)
+        self._publish(name, schema.names, {**kept, max(kept) + 1: {**made, "label": label}})
+
+    def _merge(self, name: str, cols: list[str], latest: DataFrame, key: str, id_col: str, last: dict) -> dict:
+        """Write the buckets that change; returns what the new version's entry says, but its label."""
+        rows = latest.count()
+        if not rows:
+            return last
+        # more buckets once they have twice their size; all rows move then, as seldom as the table doubles
+        buckets = last["buckets"]
+        if last["rows"] + rows > 2 * buckets * self.bucket_rows:
+            buckets = -(-(last["rows"] + rows) // self.bucket_rows)
+        touched = set(range(buckets))
+        if buckets == last["buckets"] > 1:  # one small number per bucket
+            touched = {r[0] for r in latest.select(bucket_of(key, buckets)).distinct().collect()}
+        kept, rewritten = {}, {}
+        for run, ids in last["folders"].items():
+            moves = [b for b in ids if b in touched or buckets != last["buckets"]]
+            stays = [b for b in ids if b not in moves]
+            rewritten.update({run: moves} if moves else {})
+            kept.update({run: stays} if stays else {})
+        if not rewritten or not last["rows"]:
+            # every key is new, nothing to match or keep
+            added = rows
+            merged = assign_ids(latest, key, rows, id_col, last["max_id"]).select(*cols)
+            run = self._write(name, merged, key, buckets, len(touched))
         else:
+            target = self._rows(name, rewritten)
             # ids for keys the table does not hold yet: a keys-only anti-join, then the ranking
-            stored_keys = target.select(F.col(key).alias("_k"))
+            stored_keys = target.select(F.col(f"`{key}`").alias("_k"))
             new_keys = latest.select(key).join(stored_keys, latest[key].eqNullSafe(stored_keys["_k"]), "left_anti")
-            new_ids = assign_ids(new_keys, key, rows, "_new_id", max_id).withColumnRenamed(key, "_nk")
-            # the batch carries its new ids (same key, so both joins share one partitioning), then one
-            # full outer join of table and batch: batch values win, stored rows and ids stay
-            t = target.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in target.columns])
-            b = (latest.join(new_ids, latest[key].eqNullSafe(new_ids["_nk"]), "left").drop("_nk")
-                 .withColumn("_in_batch", F.lit(True)))
-            joined = t.join(b, t[f"_t_{key}"].eqNullSafe(b[key]), "full_outer")
-            in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-            merged = joined.select(*[
-                F.coalesce(F.col(f"_t_{id_col}"), F.col("_new_id")).alias(id_col) if c == id_col
-                else F.when(in_batch, F.col(f"`{c}`")).otherwise(F.col(f"_t_{c}")).alias(c)
-                for c in target.columns])
-        self._replace(name, merged)
-
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.location}/{name}/v-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            new_keys = new_keys.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                added = new_keys.count()
+                new_ids = assign_ids(new_keys, key, added, "_new_id", last["max_id"]).withColumnRenamed(key, "_nk")
+                # the batch carries its new ids (same key, so both joins share one partitioning), then one full
+                # outer join of touched buckets and batch: batch values win, stored rows and ids stay
+                t = target.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in cols])
+                b = (latest.join(new_ids, latest[key].eqNullSafe(new_ids["_nk"]), "left").drop("_nk")
+                     .withColumn("_in_batch", F.lit(True)))
+                joined = t.join(b, t[f"_t_{key}"].eqNullSafe(b[key]), "full_outer")
+                in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
+                merged = joined.select(*[
+                    F.coalesce(F.col(f"_t_{id_col}"), F.col("_new_id")).alias(id_col) if c == id_col
+                    else F.when(in_batch, F.col(f"`{c}`")).otherwise(F.col(f"_t_{c}")).alias(c)
+                    for c in cols])
+                run = self._write(name, merged, key, buckets, len(touched))
+            finally:
+                new_keys.unpersist()
+        if buckets != last["buckets"]:
+            # with few rows in many buckets some stay empty; only folder names are read here
+            written = self.spark.read.parquet(f"{self.location}/{name}/{run}").select(BUCKET).distinct()
+            touched = {r[0] for r in written.collect()}
+        return {"buckets": buckets, "rows": last["rows"] + added, "max_id": last["max_id"] + added,
+                "folders": {**kept, run: sorted(touched)}}
+
+    def _write(self, name: str, rows: DataFrame, key: str | None, buckets: int, tasks: int = 1) -> str:
+        """Write rows into the bucket folders of a new run; returns its name."""
+        run = f"v-{uuid.uuid4().hex}"
+        path = f"{self.location}/{name}/{run}"
+        if buckets == 1:
+            rows.write.parquet(f"{path}/{BUCKET}=0")
+        else:
+            rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(tasks, BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return run
+
+    def _paths(self, name: str, folders: dict[str, list[int]]) -> list[str]:
+        return [f"{self.location}/{name}/{run}/{BUCKET}={b}" for run, ids in folders.items() for b in ids]
+
+    def _rows(self, name: str, folders: dict[str, list[int]]) -> DataFrame:
+        return self.spark.read.parquet(*self._paths(name, folders))
+
+    def _publish(self, name: str, cols: Sequence[str], kept: dict[int, dict]) -> None:
+        """Point the view at the newest of the versions and store their list with it, in one statement."""
+        runs = ",".join(f"{run}/{BUCKET}={{{','.join(map(str, ids))}}}" for run, ids in kept[max(kept)]["folders"].items())
+        quoted = {n: json.dumps(v).replace("\\", "\\\\").replace("'", "\\'") for n, v in kept.items()}
+        listed = ", ".join(f"'{VERSION}{n}' = '{v}'" for n, v in quoted.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({listed}) AS "
+                       f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM parquet.`{self.location}/{name}/{{{runs}}}`")
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket of a row: a hash of its key."""
+    return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(buckets)).cast("int")
 
 
 def assign_ids(rows: DataFrame, key: str, count: int, id_col: str = "id", start: int = 0) -> DataFrame:

@@ -16,14 +16,15 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,16 +43,19 @@ DROPPED = ("id", "customer_id", "begin_date", "end_date")
 # Boosting rounds: held-out log loss stops improving at about 20 to 26 and rises slowly after 30.
 ROUNDS = 20
 DEPTH = 6
+# When the number of rounds is found from held-out rows: rounds of the first try, rounds to wait for a lower loss, the most.
+FIRST_ROUNDS, PATIENCE, MOST_ROUNDS = 40, 5, 1_000
 ROWS_PER_TREE_PARTITION = 1_000_000
 
 
 class ChurnClassifier(Estimator):
     """Estimator: fit(train) -> ChurnClassifierModel (usable as a Pipeline stage).
 
-    With `track_loss`, the model's `losses` holds the weighted training log loss after each round."""
+    Without `rounds`, a fifth of the training rows is held out to find how many pay off; the trees are then
+    grown on all rows.  With `track_loss`, the model's `losses` holds the weighted training log loss after each round."""
 
     def __init__(self, label: str = LABEL, key: str = KEY, dropped: Sequence[str] = DROPPED, seed: int = SEED,
-                 rounds: int = ROUNDS, depth: int = DEPTH, step_size: float = 0.1,
+                 rounds: int | None = ROUNDS, depth: int = DEPTH, step_size: float = 0.1,
                  track_loss: bool = False):
         super().__init__()
         self.label, self.key, self.dropped, self.seed = label, key, tuple(dropped), seed
@@ -64,34 +68,69 @@ class ChurnClassifier(Estimator):
                    and f.name not in skip]
         return text, doubles
 
-    def _fit(self, train: DataFrame) -> "ChurnClassifierModel":
+    def _preprocessing(self, train: DataFrame) -> tuple[dict, DataFrame, Column]:
+        """What the training rows teach: preprocessing settings, target encodings, and the weight of a row by its class."""
         text, doubles = self._roles(train)
         highs = fe.binary_high_values(train, text)
         te_cols = [c for c in text if c not in highs]
         prior = train.agg(F.avg(F.col(self.label).cast("double"))).first()[0]
         scale = fe.standardize_stats(train, doubles)
         stats = stage(fe.target_encoding_stats(train, te_cols, self.label), "target_encoding")
-        class_rows = fe.class_weights(train, self.label).collect()
-        weights = {r[self.label]: r["weight"] for r in class_rows}
-        rows = sum(r["n"] for r in class_rows)
-        meta = {"label": self.label, "key": self.key, "highs": highs, "te_cols": te_cols, "prior": prior,
-                "scale": {c: list(v) for c, v in scale.items()}, "seed": self.seed}
-        encoded = fe.ordered_target_encoding(train, te_cols, self.label, self.key, self.seed, prior)
-        x = _numeric_features(encoded, meta)
         w = F.lit(1.0)
-        for cls, wt in weights.items():
-            w = F.when(F.col(self.label) == F.lit(cls), F.lit(float(wt))).otherwise(w)
-        # the trees read their input several times (statistics, split candidates, binning): keep
-        # just the label, weight and feature vector so the encoding windows run once
-        # one partition per core, more when a partition would exceed ROWS_PER_TREE_PARTITION rows
-        parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TREE_PARTITION))
-        x = (x.select(F.col(self.label).cast("double").alias("_label"), w.alias("_weight"), "features")
-             .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
-        gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", maxDepth=self.depth,
-                            maxIter=self.rounds, stepSize=self.step_size, lossType="logistic", seed=self.seed)
+        for r in fe.class_weights(train, self.label).collect():
+            w = F.when(F.col(self.label) == F.lit(r[self.label]), F.lit(float(r["weight"]))).otherwise(w)
+        return {"label": self.label, "key": self.key, "highs": highs, "te_cols": te_cols, "prior": prior,
+                "scale": {c: list(v) for c, v in scale.items()}, "seed": self.seed}, stats, w
+
+    def _training_features(self, train: DataFrame, meta: dict) -> DataFrame:
+        return _numeric_features(fe.ordered_target_encoding(train, meta["te_cols"], self.label, self.key, self.seed, meta["prior"]), meta)
+
+    def _tree_input(self, x: DataFrame, weight: Column, rows: int) -> DataFrame:
+        """Label, weight and feature vector of each row, kept: the trees read them several times (statistics, split
+        candidates, binning), and the encoding windows then run once.  One partition per core, more when
+        a partition would exceed ROWS_PER_TREE_PARTITION rows."""
+        parts = max(x.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TREE_PARTITION))
+        return (x.select(F.col(self.label).cast("double").alias("_label"), weight.alias("_weight"), "features")
+                .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def _grow(self, x: DataFrame, rounds: int) -> GBTClassificationModel:
+        return GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", maxDepth=self.depth,
+                             maxIter=rounds, stepSize=self.step_size, lossType="logistic", seed=self.seed).fit(x)
+
+    def losses_by_round(self, train: DataFrame, held_out: DataFrame, patience: int = PATIENCE,
+                        limit: int = MOST_ROUNDS) -> list[tuple[float, float]]:
+        """Weighted log loss on training and on held-out rows after each round.  Growing ends `patience` rounds
+        after the lowest held-out loss, or at `limit` rounds.
+
+        Trees can't be grown on, but the same rows give the same first trees: a fit that stopped too early is
+        repeated with twice the rounds."""
+        meta, stats, weight = self._preprocessing(train)
+        seen = ChurnClassifierModel(meta, stats, None).features(held_out)
+        x, v = (self._tree_input(f, weight, n.count()) for f, n in ((self._training_features(train, meta), train), (seen, held_out)))
         try:
-            trees = gbt.fit(x)
-            # MLlib reports twice the log loss
+            rounds = min(FIRST_ROUNDS, limit)
+            while True:
+                trees = self._grow(x, rounds)
+                # MLlib reports twice the log loss
+                losses = [loss / 2 for loss in trees.evaluateEachIteration(v)]
+                end = losses.index(min(losses)) + 1 + patience
+                if end <= rounds or rounds == limit:
+                    return list(zip([loss / 2 for loss in trees.evaluateEachIteration(x)], losses))[:end]
+                rounds = min(2 * rounds, limit)
+        finally:
+            x.unpersist()
+            v.unpersist()
+
+    def _fit(self, train: DataFrame) -> "ChurnClassifierModel":
+        rounds = self.rounds
+        if rounds is None:
+            folds = stage(fe.stratified_folds(train, self.label, self.key, 5, self.seed, "_fold"), "rounds")
+            losses = self.losses_by_round(*[folds.where(part).drop("_fold") for part in ("_fold <> 1", "_fold = 1")])
+            rounds = best_round(losses)
+        meta, stats, weight = self._preprocessing(train)
+        x = self._tree_input(self._training_features(train, meta), weight, train.count())
+        try:
+            trees = self._grow(x, rounds)
             losses = [float(v) / 2.0 for v in trees.evaluateEachIteration(x)] if self.track_loss else []
         finally:
             x.unpersist()
@@ -100,6 +139,12 @@ class ChurnClassifier(Estimator):
         return model
 
 
+def best_round(losses: Sequence[tuple[float, float]]) -> int:
+    """The round with the lowest held-out loss, the earliest on a tie."""
+    held_out = [loss for _, loss in losses]
+    return held_out.index(min(held_out)) + 1
+
+
 def _feature_names(meta: dict) -> list[str]:
     return ([f"{c}_bin" for c in meta["highs"]] + [f"{c}_te" for c in meta["te_cols"]]
             + [f"{c}_z" for c in meta["scale"]])
@@ -120,7 +165,7 @@ class ChurnClassifierModel(Model, MLWritable, MLReadable):
 
     Saves as one folder (metadata, encoding table, trees), on its own or inside a PipelineModel."""
 
-    def __init__(self, meta: dict, te_stats: DataFrame, trees: GBTClassificationModel):
+    def __init__(self, meta: dict, te_stats: DataFrame, trees: GBTClassificationModel | None):
         super().__init__()
         self.meta, self.te_stats, self.trees = meta, te_stats, trees
         self.losses: list[float] = []
@@ -189,12 +234,16 @@ def churn_model_fit_evaluate(spark: SparkSession, folder: str, rounds: int = ROU
                                  "n_train bigint, n_valid bigint, f1 double, roc_auc_labels double, roc_auc double")
 
 
-def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
+def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: int = ROUNDS, at_once: int = 5) -> DataFrame:
     """k-fold stratified cross-validation: the whole preprocessing and the trees are refit without
-    the held-out fold each time.  One row per fold with sizes, F1, ROC AUC and fit/score seconds."""
+    the held-out fold each time.  One row per fold with sizes, F1, ROC AUC and fit/score seconds.
+
+    `at_once` folds are fitted side by side from one staged table: boosting is a long row of small jobs, which alone
+    leave most of a cluster idle.  The seconds of a fold include its waiting for others."""
     folds = stage(fe.stratified_folds(train, LABEL, KEY, k, SEED), "folds")
-    rows = []
-    for fold in range(1, k + 1):
+    sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+
+    def run(fold: int) -> tuple:
         fit_rows, test_rows = folds.where(F.col("fold") != fold).drop("fold"), folds.where(F.col("fold") == fold).drop("fold")
         t0 = time.time()
         model = ChurnClassifier(rounds=rounds).fit(fit_rows)
@@ -202,14 +251,57 @@ def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: in
         f1, _, auc_p = _scores(model, test_rows)
         t2 = time.time()
         log.info("fold %d: fit %.2f s, score %.2f s", fold, t1 - t0, t2 - t1)
-        rows.append((fold, fit_rows.count(), test_rows.count(), f1, auc_p, t1 - t0, t2 - t1))
+        return fold, sum(sizes.values()) - sizes.get(fold, 0), sizes.get(fold, 0), f1, auc_p, t1 - t0, t2 - t1
+
+    with ThreadPoolExecutor(at_once) as pool:
+        rows = list(pool.map(inheritable_thread_target(spark)(run), range(1, k + 1)))
     return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, f1 double, roc_auc double, "
                                        "fit_seconds double, score_seconds double")
 
 
 def cross_validation_summary(folds: DataFrame) -> DataFrame:
-    """Mean F1, ROC AUC, fit time and score time over the folds, rounded to 2 decimals."""
-    return folds.agg(*[F.bround(F.avg(c), 2).alias(f"mean_{c}") for c in ("f1", "roc_auc", "fit_seconds", "score_seconds")])
+    """Mean fit time, score time, F1 and ROC AUC over the folds, rounded to 2 decimals: one row per measure."""
+    names = {"avg_fit_time": "fit_seconds", "avg_score_time": "score_seconds", "avg_test_f1": "f1", "avg_test_roc_auc": "roc_auc"}
+    means = folds.agg(*[F.round(F.avg(c), 2).alias(name) for name, c in names.items()])
+    return means.unpivot([], list(names), "measure", "mean_value")
+
+
+def churn_model_cv_summary(spark: SparkSession, folder: str, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
+    """Mean scores and times of the cross-validation on the training split."""
+    train = split_clean(spark, folder).where(F.col("split") == "train").drop("split")
+    return cross_validation_summary(cross_validate(spark, train, k, rounds))
+
+
+def churn_model_round_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Log loss on training and held-out rows after each boosting round, and the round at which to stop: the
+    first fold of the training split is held out."""
+    train = split_clean(spark, folder).where(F.col("split") == "train").drop("split")
+    folds = stage(fe.stratified_folds(train, LABEL, KEY, 5, SEED), "folds")
+    losses = ChurnClassifier().losses_by_round(*[folds.where(part).drop("fold") for part in ("fold <> 1", "fold = 1")])
+    best = best_round(losses)
+    return spark.createDataFrame([(i, float(t), float(v), i == best) for i, (t, v) in enumerate(losses, 1)],
+                                 "round int, train_loss double, valid_loss double, chosen boolean")
+
+
+def gain_table(scored: DataFrame, label: str, probability: str, key: str, groups: int = 10) -> DataFrame:
+    """How many of the positive rows are reached by starting with the likeliest: rows in order of falling
+    probability (ties by key), cut into groups whose sizes differ by at most one, larger ones first."""
+    rows = stage(scored.select(key, label, F.col(probability).alias("p"), (-F.col(probability)).alias("_order")), "scored")
+    n, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(label), F.lit(0))).first()
+    ranked = rank_within(numeric_range_bucket(rows, "_order", buckets=buckets_for(n)), [], "_bucket", ["_order", key], "_rank")
+    table = ranked.groupBy(fe.fold_of_rank(F.col("_rank"), F.lit(n), groups).alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(label).cast("long").alias("churned"), F.min("p").alias("lowest_probability"))
+    rate = F.col("churned") / F.col("customers")
+    reached = F.sum("churned").over(Window.orderBy("decile"))  # one row per group
+    return table.select("decile", "customers", "churned", rate.alias("churn_rate"), F.try_divide(rate, F.lit(positive / max(1, n))).alias("lift"),
+                        F.try_divide(reached, F.lit(positive)).alias("reached_share"), "lowest_probability")
+
+
+def churn_model_gain_table(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """How many leaving customers a campaign reaches that starts with the highest predicted churn, on held-out rows."""
+    s = split_clean(spark, folder)
+    model = ChurnClassifier(rounds=rounds).fit(s.where(F.col("split") == "train").drop("split"))
+    return gain_table(model.transform(s.where(F.col("split") == "valid")), LABEL, "probability_1", KEY)
 
 
 def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, rounds: int = ROUNDS) -> DataFrame:
@@ -219,8 +311,8 @@ def churn_model_cross_validation(spark: SparkSession, folder: str, k: int = 5, r
     return out.select("fold", "n_train", "n_test", "f1", "roc_auc")
 
 
-def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int = ROUNDS, path: str | None = None) -> DataFrame:
-    """Refit on all cleaned rows, save preprocessing and trees together, reload, and score everyone."""
+def churn_model_refit_save(spark: SparkSession, folder: str, rounds: int | None = None, path: str | None = None) -> DataFrame:
+    """Refit on all cleaned rows, with as many rounds as pay off on held-out ones, save preprocessing and trees together, reload, and score everyone."""
     clean = stage(clean_churn_table(spark, folder), "clean")
     model = ChurnClassifier(rounds=rounds).fit(clean)
     path = path or run_dir(spark, "churn_model")

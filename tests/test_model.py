@@ -54,8 +54,32 @@ def test_cross_validation_summary_rounds_means(spark):
     from kestrel.plans.model import cross_validation_summary
     folds = spark.createDataFrame([(1, 0.5, 0.7, 2.0, 0.5), (2, 0.6, 0.8, 3.0, 0.25)],
                                   "fold int, f1 double, roc_auc double, fit_seconds double, score_seconds double")
-    r = cross_validation_summary(folds).first()
-    assert (r.mean_f1, r.mean_roc_auc, r.mean_fit_seconds, r.mean_score_seconds) == (0.55, 0.75, 2.5, 0.38)
+    r = {r.measure: r.mean_value for r in cross_validation_summary(folds).collect()}
+    assert r == {"avg_test_f1": 0.55, "avg_test_roc_auc": 0.75, "avg_fit_time": 2.5, "avg_score_time": 0.38}
+
+
+def test_rounds_end_when_held_out_loss_stops_falling(spark, sf0001):
+    from kestrel.plans.model import best_round, split_clean
+    split = split_clean(spark, sf0001)
+    parts = [split.where(f"split = '{p}'").drop("split") for p in ("train", "valid")]
+    losses = ChurnClassifier(depth=3).losses_by_round(*parts, patience=2)
+    best = best_round(losses)
+    assert len(losses) == best + 2 and losses[-1][0] < losses[0][0]
+    assert losses[best - 1][1] == min(v for _, v in losses) < math.log(2)
+
+
+def test_gain_table_equals_a_sorted_list(spark):
+    from kestrel.plans.model import gain_table
+    rows = [(f"k{i:02}", int(i % 3 == 0), round((i * 7 % 10) / 10, 1)) for i in range(23)]  # many ties
+    got = gain_table(spark.createDataFrame(rows, "k string, y int, p double"), "y", "p", "k").orderBy("decile").collect()
+    order = sorted(rows, key=lambda r: (-r[2], r[0]))
+    sizes, at, reached = [3] * 3 + [2] * 7, 0, 0
+    for r, size in zip(got, sizes, strict=True):
+        part = order[at:at + size]
+        at, churned = at + size, sum(y for _, y, _ in part)
+        reached += churned
+        assert (r.customers, r.churned, r.lowest_probability) == (size, churned, part[-1][2])
+        assert abs(r.reached_share - reached / 8) < 1e-12 and abs(r.lift - churned / size / (8 / 23)) < 1e-12
 
 
 def test_classifier_is_a_pipeline_stage_and_saves_with_it(spark, sf0001, tmp_path):

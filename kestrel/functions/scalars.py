@@ -52,6 +52,11 @@ def utc_year(c) -> Column:
     return F.year(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def utc_date(c) -> Column:
+    """Calendar day (in UTC, whatever the session zone) of an ISO-8601 text, or NULL."""
+    return F.to_utc_timestamp(utc_timestamp(c), F.current_timezone()).cast("date")
+
+
 def year_text(c) -> Column:
     """Four-digit year of an ISO-8601 text, or '' when missing or unparseable."""
     return F.coalesce(F.lpad(utc_year(c).cast("string"), 4, "0"), F.lit(""))

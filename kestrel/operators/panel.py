@@ -1,15 +1,15 @@
 """Wide yearly indicator tables: unpivot to a long panel, fill gaps within each country, report gaps.
 
 A wide table has one row per country and one column per year (`yNNNN`).  Its size is bounded by
-the number of countries, and each country's series by the number of years, so per-country windows
-are small and evenly sized.
+the number of countries, and each country's series by the number of years, so it is filled row by row.
+Long series (one row per observation) are filled in pieces, so that none has to fit one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,17 +37,39 @@ def wide_to_long(df: DataFrame, ids: Sequence[str], value: str = "value", year:
     return long.select(*ids, F.substring("_col", 2, 4).alias(year), value)
 
 
-def forward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str]) -> DataFrame:
-    """Carry the last known value forward within each key, in `order_by` order."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def backward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str]) -> DataFrame:
-    """Fill remaining gaps from the next known value within each key (a forward fill in
-    descending order, which keeps the window frame linear)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
+def last_known(df: DataFrame, keys: Sequence[str], bucket: Column, order_by: Sequence[str], values: dict[str, Column],
+               inclusive: bool = True, backward: bool = False) -> DataFrame:
+    """For each named value expression, add the last one that isn't NULL among the rows of the same key up to
+    this row (`inclusive`) or before it, in `order_by` order; with `backward`, the next one at or after it.
+
+    A series is scanned in pieces: `bucket` cuts it into ranges of its order (a decade of its dates, say), each piece
+    hands its last value on to the next, and windows run inside pieces only.  So one long series is split over tasks.
+    The result equals that of one window per key."""
+    keys, names = list(keys), list(values)
+    staged = df.select("*", bucket.alias("_b"), *[v.alias(f"_v_{n}") for n, v in values.items()])
+    pick, order = (F.min_by, F.desc) if backward else (F.max_by, F.asc)
+    place = F.struct(*[F.col(f"`{c}`") for c in order_by])
+    ends = staged.groupBy(*keys, "_b").agg(*[
+        pick(F.col(f"_v_{n}"), F.when(F.col(f"_v_{n}").isNotNull(), place)).alias(f"_t_{n}") for n in names])
+    before = Window.partitionBy(*keys).orderBy(order("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(*keys, "_b", *[F.last(f"_t_{n}", ignorenulls=True).over(before).alias(f"_o_{n}") for n in names])
+    joined = staged.join(handed, [staged[c].eqNullSafe(handed[c]) for c in [*keys, "_b"]], "left")
+    joined = joined.select(staged["*"], *[handed[f"_o_{n}"] for n in names])
+    inner = (Window.partitionBy(*keys, "_b").orderBy(*[order(f"`{c}`") for c in order_by])
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns if c not in names], *[
+        F.coalesce(F.last(f"_v_{n}", ignorenulls=True).over(inner), F.col(f"_o_{n}")).alias(n) for n in names]).select(
+        *[F.col(f"`{c}`") for c in [*df.columns, *[n for n in names if n not in df.columns]]])
+
+
+def forward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str], bucket: Column | None = None) -> DataFrame:
+    """Carry the last known value forward within each key, in `order_by` order; `bucket` as in `last_known`."""
+    return last_known(df, keys, F.lit(0) if bucket is None else bucket, [order_by], {c: F.col(f"`{c}`") for c in cols})
+
+
+def backward_fill(df: DataFrame, keys: Sequence[str], order_by: str, cols: Sequence[str], bucket: Column | None = None) -> DataFrame:
+    """Fill gaps from the next known value within each key; `bucket` as in `last_known`."""
+    return last_known(df, keys, F.lit(0) if bucket is None else bucket, [order_by], {c: F.col(f"`{c}`") for c in cols}, backward=True)
 
 
 def gap_profile(df: DataFrame, ids: Sequence[str], missing_as_null: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ never shuffled for the enrichment join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,10 +46,11 @@ def non_countries(lookup_df: DataFrame) -> DataFrame:
 # Projects
 
 
-def transform_projects(projects: DataFrame, lookup_df: DataFrame, metrics: list | None = None) -> DataFrame:
+def transform_projects(projects: DataFrame, lookup_df: DataFrame, metrics: list | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """First country name, resolved code, approval and closing years, closure label, cleaned sector
     and parsed amount; rows without a code or naming a non-country are dropped.  With a `metrics`
-    list, the resolved rows are observed before that drop (stage 'resolved')."""
+    list, the resolved rows are observed before that drop (stage 'resolved').  The raw columns in `keep` are
+    passed on."""
     p = projects.select("id", first_token("countryname").alias("countryname"), "sector1", "totalamt",
                         "boardapprovaldate", "closingdate")
     p = resolve_codes(p, "countryname", lookup_df, "countrycode")
@@ -59,7 +61,7 @@ def transform_projects(projects: DataFrame, lookup_df: DataFrame, metrics: list
     yc = year_text("closingdate")
     return p.select("id", "countryname", clean_sector("sector1").alias("sector1"), "countrycode",
                     parse_amount("totalamt").alias("totalamt"), year_text("boardapprovaldate").alias("year"),
-                    yc.alias("year_close"), label_from_presence(yc).alias("target"))
+                    yc.alias("year_close"), label_from_presence(yc).alias("target"), *keep)
 
 
 def projects_transform(spark: SparkSession, folder: str) -> DataFrame:

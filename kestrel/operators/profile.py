@@ -135,9 +135,15 @@ def describe_timestamp(df: DataFrame, col: str) -> DataFrame:
         "q75 timestamp_ntz, max timestamp_ntz")
 
 
+def bin_count(n: int, span: float, iqr: float) -> int:
+    """Bins for n values over a range: the larger number of Sturges' and Freedman and Diaconis' rules (the
+    latter only where the interquartile range is above 0)."""
+    sturges = math.ceil(math.log2(n)) + 1
+    return max(sturges, math.ceil(span / (2.0 * iqr * n ** (-1.0 / 3.0)))) if iqr > 0 else sturges
+
+
 def histogram(df: DataFrame, col: str) -> DataFrame:
-    """Equal-width histogram with an automatic bin count: the narrower of the Sturges and
-    Freedman-Diaconis widths (Sturges when the IQR is 0).  Last bin closed; empty bins kept."""
+    """Equal-width histogram with an automatic number of bins.  Last bin closed; empty bins kept."""
     vals = df.select(_q(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     row = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n, lo, hi = row["n"], row["lo"], row["hi"]
@@ -148,10 +154,7 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
     if lo == hi:
         return spark.createDataFrame([(1, lo - 0.5, lo + 0.5, n)], schema)
     q1, q3 = exact_quantiles(vals, ["v"], [0.25, 0.75])["v"]
-    iqr = q3 - q1
-    sturges = (hi - lo) / (math.ceil(math.log2(n)) + 1)
-    width = sturges if iqr == 0 else min(sturges, 2.0 * iqr * n ** (-1.0 / 3.0))
-    bins = max(1, math.ceil((hi - lo) / width))
+    bins = bin_count(n, hi - lo, q3 - q1)
     edges = [lo + (hi - lo) * i / bins for i in range(bins + 1)]
     edges[-1] = hi
     # bin index from the edges themselves, so a value equal to an edge lands above it

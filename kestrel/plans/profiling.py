@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import profile
+from kestrel.operators.approx import merged_profile, profile_figures, sketched_profile
 from kestrel.operators.sorting import preview
 from kestrel.plans.churn import KEY, build_churn_table, churn_table, customer_tables
+from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
 
@@ -80,3 +82,16 @@ def churn_preview(spark: SparkSession, folder: str) -> DataFrame:
     first = F.broadcast(tables["contracts"].orderBy(F.col(KEY).asc_nulls_last()).limit(5).select(F.col(KEY).alias("_first")))
     few = {name: t.join(first, t[KEY].eqNullSafe(F.col("_first")), "left_semi") for name, t in tables.items()}
     return preview(build_churn_table(**few), 5)
+
+
+def profile_by_load(spark: SparkSession, loads: dict[str, DataFrame], path: str | None = None) -> DataFrame:
+    """Profile a table that grows load by load: a row per load and column, and per column one for all loads.
+
+    Each load is read once, when it arrives; its profile is stored below `path`, beside those of earlier loads.  The
+    whole table's profile comes from the stored ones alone."""
+    path = path or run_dir(spark, "profiles")
+    for load, rows in loads.items():
+        sketched_profile(rows).select(F.lit(load).alias("load"), "*").coalesce(1).write.parquet(f"{path}/{load}")
+    stored = spark.read.parquet(f"{path}/*")
+    whole = merged_profile(stored).select(F.lit("all").alias("load"), "*")
+    return profile_figures(stored.unionByName(whole))

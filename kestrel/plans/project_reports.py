@@ -3,16 +3,21 @@ project was approved, and the enriched table as files in order of approval."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.functions.scalars import utc_date
+from kestrel.operators.joins import stitch_sources
 from kestrel.operators.panel import last_known
 from kestrel.operators.ranking import running_totals
 from kestrel.operators.sorting import describe_files, write_in_order
 from kestrel.operators.spelling import similar_names
-from kestrel.plans.projects import country_name_resolution, lookup, project_statistics, transform_projects, unique_projects
+from kestrel.plans.projects import ID_COLS, country_name_resolution, lookup, project_statistics, transform_projects, unique_projects
 from kestrel.session import run_dir, stage
+from kestrel.sources.tables import read_sources
 
 # Files of a sorted export, at least, and the rows that one should hold.
 LEAST_FILES = 16
@@ -51,6 +56,32 @@ def project_country_history(spark: SparkSession, folder: str) -> DataFrame:
         F.date_diff("approval_date", "last_date").alias("days_since_last"), "last_amount")
 
 
+def project_sources_report(spark: SparkSession, sources: dict[str, dict]) -> DataFrame:
+    """What arrived from each source of the project job: rows, filled cells, distinct values and longest text per column.
+
+    `sources` are those of `kestrel.sources.tables.read_sources`; year ranges of the population, named population_1,
+    population_2, ..., are put side by side as the source `population`."""
+    frames = read_sources(spark, sources)
+    ranges = sorted(n for n in frames if n.startswith("population_"))
+    if ranges:
+        frames["population"] = stitch_sources([frames.pop(n) for n in ranges], ID_COLS)
+    reports = []
+    for name, df in frames.items():
+        cells = []
+        for f in df.schema.fields:
+            value, number = F.col(f"`{f.name}`"), isinstance(f.dataType, (T.DoubleType, T.FloatType))
+            text = F.when(~F.isnan(value), value).cast("string") if number else value.cast("string")
+            size = F.length(value) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")
+            cells.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("text"), size.alias("size")))
+        # counted per value first, so that a common value costs one row per task
+        values = df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.column_name", "c.text").agg(
+            F.count(F.lit(1)).alias("n"), F.max("c.size").alias("size"))
+        reports.append(values.groupBy("column_name").agg(
+            F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.when(F.col("text").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+            F.count("text").alias("distinct_values"), F.max("size").alias("longest")).select(F.lit(name).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def project_table_range_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the enriched projects to files in order of approval year and id, and list what each file holds."""
     rows = stage(project_statistics(spark, folder), "project_statistics")

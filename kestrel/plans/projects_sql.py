@@ -263,3 +263,26 @@ SELECT countrycode, CAST(year AS INT) AS year, count(*) AS active_projects, coal
        count(*) FILTER (year = a) AS starting, count(*) FILTER (year = z) AS closing
 FROM y GROUP BY countrycode, year
 """
+
+COUNTRY_NAME_CORRECTIONS_SQL = f"""
+WITH names AS (SELECT name, project_rows FROM ({COUNTRY_NAME_RESOLUTION_SQL}) WHERE code = '' AND NOT is_non_country),
+pairs AS (
+  SELECT n.name, l.name AS suggested_name, l.kind AS suggested_kind, l.code AS suggested_code,
+         CAST(levenshtein(lower(n.name), lower(l.name)) AS INT) AS edits, project_rows
+  FROM names n, country_lookup l WHERE l.kind = 'non_country' OR l.code IS NOT NULL)
+SELECT name, suggested_name, suggested_kind, suggested_code, edits,
+       row_number() OVER (PARTITION BY name ORDER BY edits, suggested_name) AS rank, project_rows
+FROM pairs WHERE edits <= 2
+"""
+
+PROJECT_COUNTRY_HISTORY_SQL = f"""
+WITH {RESOLVED_PROJECTS_CTE},
+p AS (SELECT DISTINCT ON (id) id, countrycode, CAST(TRY_CAST(boardapprovaldate AS TIMESTAMPTZ) AS DATE) AS approval_date,
+             TRY_CAST(regexp_replace(totalamt, '[^0-9.]', '', 'g') AS DOUBLE) AS amount
+      FROM resolved WHERE countrycode <> '' AND NOT is_non_country)
+SELECT a.id, a.countrycode, a.approval_date, count(b.id) AS earlier_projects, coalesce(sum(b.amount), 0) AS earlier_amount,
+       date_diff('day', max(b.approval_date), a.approval_date) AS days_since_last,
+       arg_max(b.amount, (b.approval_date, b.id)) FILTER (WHERE b.amount IS NOT NULL) AS last_amount
+FROM p a LEFT JOIN p b ON b.countrycode = a.countrycode AND b.approval_date < a.approval_date
+WHERE a.approval_date IS NOT NULL GROUP BY a.id, a.countrycode, a.approval_date
+"""

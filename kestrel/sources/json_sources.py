@@ -4,14 +4,20 @@ A table can be stored as records (`[{"col": v, ...}, ...]`) or by columns
 (`{"col": {"row": v, ...}, ...}`); lookups are one object `{"name": "code", ...}` or a list under a
 field (`{"non_countries": ["name", ...]}`).  All of these are parsed by Spark's JSON reader; the
 by-columns layout is turned into rows with `explode` and a pivot, never on the driver.
+
+Spark's reader gives a document that spans lines to one task.  `read_json_array` cuts a large array of records
+at the records' ends first, so that many tasks read and parse one file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.ranking import running_totals
+from kestrel.session import stage
+
 
 def read_json_table(spark: SparkSession, path: str, orient: str = "records",
                     schema: T.StructType | None = None) -> DataFrame:
@@ -31,6 +37,35 @@ def read_json_table(spark: SparkSession, path: str, orient: str = "records",
     return wide.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files that each hold one array of records, in parallel.
+
+    The text is cut at every closing brace.  Whether a piece starts inside a string follows from the number of quotes
+    before it, and whether its brace ends a record from the braces before it.  Both are running totals over the
+    splits of the file.  The pieces of a record are then put together and parsed."""
+    piece = F.col("value")
+    plain = F.regexp_replace(piece, r"(?s)\\.", "")  # an escaped quote ends no string
+    pieces = stage(spark.read.option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"),
+        piece, plain.alias("plain"), F.regexp_count(plain, F.lit('"')).alias("quotes")), "json_pieces")
+
+    def total(df: DataFrame, name: str, value: Column, inclusive: bool) -> DataFrame:
+        return running_totals(df, ["file"], "split", ["at"], {name: value}, inclusive)
+
+    found = total(pieces, "before", F.col("quotes"), False)
+    inside = F.col("before") % 2 == 1
+    outside_strings = F.regexp_replace(F.concat(F.when(inside, '"').otherwise(""), "plain"), r'(?s)"[^"]*(?:"|$)', "")
+    closes = (F.col("before") + F.col("quotes")) % 2 == 0
+    found = total(found.select("file", "split", "at", "value", closes.alias("closes"), F.regexp_count(outside_strings, F.lit(r"\{")).alias("opened")),
+                  "depth", F.col("opened") - F.col("closes").cast("int"), True)
+    found = total(found, "record", (F.col("closes") & (F.col("depth") == 0)).cast("int"), False)
+    records = found.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("pieces"))
+    text = F.concat(F.array_join(F.transform("pieces", lambda p: p.value), "}"), F.lit("}"))
+    text = F.regexp_replace(text, r"^[\s,\[]+", "")
+    # what follows the last record is the end of the array
+    return records.select(text.alias("text")).where(F.startswith("text", F.lit("{"))).select(F.from_json("text", schema).alias("r")).select("r.*")
+
+
 def read_json_lookup(spark: SparkSession, path: str, field: str | None = None) -> DataFrame:
     """A name->code object as (name, code) rows, or, with `field`, the list under it as (name) rows."""
     doc = spark.read.text(path, wholetext=True)

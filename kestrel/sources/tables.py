@@ -116,11 +116,13 @@ def read_sources(spark: SparkSession, sources: dict[str, dict]) -> dict[str, Dat
     Each value names a kind and its options:
       {"kind": "parquet", "folder": ..., "table": ...}
       {"kind": "json", "path": ..., "orient": "records" | "columns"}
+      {"kind": "json_array", "path": ..., "schema": ...}, one large array of records, read in parallel
+      {"kind": "json_lookup", "path": ..., "field": ...}, names with codes, or the names listed under a field
       {"kind": "jdbc", "url": ..., "table": ..., plus read_jdbc's keyword options}
     An optional "schema" (StructType) is checked (parquet, jdbc) or applied (json).  The frames
     stay lazy, so joining them afterwards gives one plan over all sources.
     """
-    from kestrel.sources.json_sources import read_json_table
+    from kestrel.sources.json_sources import read_json_array, read_json_lookup, read_json_table
     out = {}
     for name, spec in sources.items():
         kind = spec["kind"]
@@ -129,6 +131,10 @@ def read_sources(spark: SparkSession, sources: dict[str, dict]) -> dict[str, Dat
             out[name] = read_table(spark, spec["folder"], spec.get("table", name), schema)
         elif kind == "json":
             out[name] = read_json_table(spark, spec["path"], spec.get("orient", "records"), schema)
+        elif kind == "json_array":
+            out[name] = read_json_array(spark, spec["path"], schema)
+        elif kind == "json_lookup":
+            out[name] = read_json_lookup(spark, spec["path"], spec.get("field"))
         elif kind == "jdbc":
             extra = {k: v for k, v in spec.items() if k not in ("kind", "url", "table", "schema")}
             out[name] = read_jdbc(spark, spec["url"], spec["table"], schema, **extra)

@@ -1,5 +1,6 @@
 """Small hand-worked inputs with known answers, including NULLs, ties and repeated rows."""
 
+import math
 import datetime as dt
 
 import pytest
@@ -124,6 +125,12 @@ def test_resolve_codes_override_wins_and_alias_ignores_case(spark):
     assert got == {"CHAD": "AAA", "Republic of X": "XXX", "republic of x": "", "Peru": "", "Nowhere": ""}
 
 
+def test_bins_follow_the_rule_for_any_range():
+    # dividing the range by a width made from it would give one bin more for some of these
+    assert all(profile.bin_count(n, 0.1 * i, 0.1 * i) == math.ceil(math.log2(n)) + 1 for n in (5, 40) for i in range(1, 2000))
+    assert profile.bin_count(1000, 10.0, 1.0) == 50 and profile.bin_count(1000, 10.0, 0.0) == 11
+
+
 def test_histogram_last_bin_closed(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "x double")
     h = profile.histogram(df, "x").orderBy("bin").collect()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import churn, churn_sql, profiling, projects, projects_sql
+from kestrel.plans import churn, churn_sql, profiling, project_reports, projects, projects_sql
 from tests.conftest import assert_same_rows, duck_rows
 
 CUSTOMER = ["contracts", "internet", "personal", "phone"]
@@ -43,6 +43,8 @@ MORE = [
     ("null_counts", profiling.projects_null_counts, projects_sql.PROJECTS_NULL_COUNTS_SQL, ALL_PROJECT),
     ("dup_keys", profiling.projects_duplicate_keys, projects_sql.PROJECTS_DUPLICATE_KEYS_SQL, ALL_PROJECT),
     ("project_validation", projects.project_source_validation, projects_sql.PROJECT_SOURCE_VALIDATION_SQL, ALL_PROJECT),
+    ("corrections", project_reports.country_name_corrections, projects_sql.COUNTRY_NAME_CORRECTIONS_SQL, ALL_PROJECT),
+    ("history", project_reports.project_country_history, projects_sql.PROJECT_COUNTRY_HISTORY_SQL, ALL_PROJECT),
     ("panels_long", projects.indicator_panels_long, projects_sql.INDICATOR_PANELS_LONG_SQL, ALL_PROJECT),
 ]
 

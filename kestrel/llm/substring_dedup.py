@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ from kestrel.session import stage
 
 WINDOW = 35
 PREFIX = 8
+# A prefix or window with more than one row in so many is handled without gathering its rows.
+HOT_KEYS = 2_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -81,6 +83,18 @@ def in_block(lists: pa.Array, first: np.ndarray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(first[:-1], lengths)
 
 
+def repeated(rows: DataFrame, key: str, copies: Column) -> DataFrame:
+    """The rows of a staged table whose key has more than one copy.
+
+    Keys with a large share of all rows, fewer than `HOT_KEYS`, are broadcast, so that their rows stay spread over all
+    tasks; only the others are shuffled by key."""
+    counts = stage(rows.groupBy(key).agg(F.sum(copies).alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 1"), "repeated_keys")
+    common = F.col("_rows") * HOT_KEYS > rows.count()
+    hot = F.broadcast(counts.where(common).select(key))
+    others = rows.join(hot, key, "left_anti").join(counts.where(~common).select(key), key, "left_semi")
+    return rows.join(hot, key, "left_semi").unionByName(others)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """text_key and starts: for every text with repeated windows, the words (from 0) at which they start."""
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -95,8 +109,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                      pa.array(s.inside[at].astype(np.int32))], names=["prefix", "text_key", "at"])
 
     anchors = stage(texts.select("text", "text_key").mapInArrow(find_anchors, "prefix long, text_key long, at int"), "anchors")
-    shared = anchors.groupBy("prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("prefix")
-    places = anchors.join(shared, "prefix").groupBy("text_key").agg(F.collect_set("at").alias("anchors"))
+    places = repeated(anchors, "prefix", F.lit(1)).groupBy("text_key").agg(F.collect_set("at").alias("anchors"))
     copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("_first"))
     places = stage(places.join(copies, "text_key"), "anchor_places").withColumnRenamed("text_key", "_key")
     # one of several equal texts grows the tree for all
@@ -114,8 +127,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     leaves = stage(joined.select("text_key", "packed", "anchors", "copies")
                    .mapInArrow(grow, "node long, text_key long, at int, copies long"), "suffixes")
-    inner = leaves.groupBy("node").agg(F.sum("copies").alias("_leaves")).where("_leaves > 1").select("node")
-    return leaves.join(inner, "node").groupBy("text_key").agg(F.collect_set("at").alias("starts"))
+    return repeated(leaves, "node", F.col("copies")).groupBy("text_key").agg(F.collect_set("at").alias("starts"))
 
 
 def packed(texts: DataFrame) -> DataFrame:

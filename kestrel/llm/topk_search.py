@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import stage
+
 K = 20
 SCALE = 64
 # Vectors in one shard of the index, and queries answered together.
@@ -54,7 +56,7 @@ def segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, index: list,
+def search(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, index: list,
            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best k vectors of a shard for each query, its own row left out: query row, vector row, score.
     Equal scores go to the smaller id."""
@@ -63,7 +65,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     exact = top < 1 << 53
     read = np.zeros((len(queries), len(vectors)), kind)
     length = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1)).astype(kind)[:, None]
-    mine = query_ids[:, None] == ids[None]
+    mine = query_rows[:, None] == rows[None]
     wide = min(64, max(1, len(vectors) // (4 * (k + 1))))  # groups whose best members give a safe k-th score
     groups = len(vectors) // wide
     possible = None
@@ -96,53 +98,69 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return q[best], v[best], score[best]
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE, shard_rows: int = SHARD_ROWS,
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The numbers in the smallest type that holds them all."""
+    largest = max(values.max(initial=0), -(values.min(initial=0) + 1))
+    return values.astype(np.int16 if largest < 1 << 15 else np.int32 if largest < 1 << 31 else np.int64)
+
+
+def top_k(vectors: DataFrame, query: Column, k: int = K, scale: int = SCALE, shard_rows: int = SHARD_ROWS,
           block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For each query its k vectors of highest score: query_id, rank (from 1), vec_id, score.
-
-    Both tables have vec_id and embedding.  The score is the inner product of the quantised vectors, which
-    has to fit into a long; ties go to the smaller vec_id.  A query never finds the rows with its own vec_id.
-    Rows without an id, and vectors that are NULL or hold a NULL, NaN or infinite component, take no part.
-    With fewer than k other vectors all are returned.  Cost grows with queries times vectors, split evenly
-    over tasks; no task holds more than one shard and one block of queries."""
-    kept = [t.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", "embedding")
-            for t in (vectors, queries)]
-    shards = max(1, -(-kept[0].count() // shard_rows))
-    blocks = max(1, -(-kept[1].count() // block_rows))
-
-    def bundle(part: str, parts: int, rows: DataFrame) -> DataFrame:
-        def pack(table: pa.Table) -> pa.Table:
-            table = table.combine_chunks()
-            values = quantised(table.column("embedding").chunk(0), scale) if table.num_rows else np.zeros((0, 1), np.int64)
-            return pa.table({part: pa.array(table.column("_part").to_pylist()[:1], pa.int32()), f"{part}_ids": [table.column("vec_id").to_numpy().astype(np.int64).tobytes()],
-                             f"{part}_values": [values.tobytes()]})
-        hashed = F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(parts)).cast("int")
-        return rows.withColumn("_part", hashed).groupBy("_part").applyInArrow(pack, f"{part} int, {part}_ids binary, {part}_values binary")
-
-    index = bundle("shard", shards, kept[0])
-    asked = bundle("block", blocks, kept[1]).withColumn("_to", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    pairs = index.join(asked, F.col("shard") == F.col("_to")).drop("_to").repartition(min(shards * blocks, 10_000), "shard", "block")
+    """The k vectors of highest score for each row that meets the condition `query`: query_id, rank (from 1), vec_id, score.
+
+    The table has vec_id and embedding.  The score is the inner product of the quantised vectors, which has to fit
+    into a long; ties go to the smaller vec_id.  Every row but the query's own may be found; rows that share a
+    vec_id are told apart, so each of them gets a list, and they find each other.  Rows without an id, and vectors
+    that are NULL or hold a NULL, NaN or infinite component, take no part.  With fewer than k other vectors all are returned.
+
+    Each shard of the index travels once, and the blocks of queries after it.  Cost grows with queries times
+    vectors, split evenly over tasks; no task holds more than one shard and one block of queries."""
+    kept = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
+        F.monotonically_increasing_id().alias("_row"), "vec_id", "embedding", F.coalesce(query, F.lit(False)).alias("_asks"))
+    kept = stage(kept, "vectors")
+    asking = kept.where("_asks")
+    shards = max(1, -(-kept.count() // shard_rows))
+    blocks = max(1, -(-asking.count() // block_rows))
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        values = narrow(quantised(table.column("embedding").chunk(0), scale)) if table.num_rows else np.zeros((0, 1), np.int16)
+        return pa.table({"part": pa.array(table.column("part").to_pylist()[:1], pa.int32()), "type": [values.dtype.str],
+                         **{c: [table.column(c).to_numpy().astype(np.int64).tobytes()] for c in ("_row", "vec_id")}, "values": [values.tobytes()]})
+
+    def bundles(rows: DataFrame, parts: int) -> DataFrame:
+        hashed = F.pmod(F.xxhash64("_row", F.lit(3)), F.lit(parts)).cast("int")
+        return rows.select(hashed.alias("part"), "_row", "vec_id", "embedding").groupBy("part").applyInArrow(
+            pack, "part int, type string, _row binary, vec_id binary, values binary")
+
+    packed = ["type", "_row", "vec_id", "values"]
+    index = bundles(kept, shards).select(F.col("part").alias("shard"), F.lit(-1).alias("block"), *packed)
+    asked = bundles(asking, blocks).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("part").alias("block"), *packed)
+    # within a shard its vectors come first
+    met = index.union(asked).repartition(min(shards, 10_000), "shard").sortWithinPartitions("shard", "block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, ready = None, []
+        vecs = rows = ids = ready = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                get = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
-                (ids, vecs), (query_ids, asks) = [(np.frombuffer(get[f"{p}_ids"], np.int64), np.frombuffer(get[f"{p}_values"], np.int64)) for p in ("shard", "block")]
-                vecs, asks = vecs.reshape(len(ids), -1), asks.reshape(len(query_ids), -1)
-                common = min(vecs.shape[1], asks.shape[1])
-                vecs, asks = vecs[:, :common], asks[:, :common]
-                if held != (get["shard"], common):
-                    held, ready = (get["shard"], common), segments(vecs)
-                q, v, score = search(asks, query_ids, vecs, ids, ready, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[v]), pa.array(score)], names=["query_id", "vec_id", "score"])
-
-    found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
+            for i in range(batch.num_rows):
+                get = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                its_rows, its_ids = (np.frombuffer(get[c], np.int64) for c in ("_row", "vec_id"))
+                values = np.frombuffer(get["values"], get["type"]).reshape(len(its_ids), -1).astype(np.int64)
+                if get["block"] < 0:
+                    vecs, rows, ids, ready = values, its_rows, its_ids, {}
+                    continue
+                common = min(vecs.shape[1], values.shape[1])
+                if common not in ready:
+                    ready = {common: segments(vecs[:, :common])}
+                q, v, score = search(values[:, :common], its_rows, vecs[:, :common], rows, ids, ready[common], k)
+                yield pa.RecordBatch.from_arrays([pa.array(its_rows[q]), pa.array(its_ids[q]), pa.array(ids[v]), pa.array(score)],
+                                                 names=["_row", "query_id", "vec_id", "score"])
+
+    found = met.mapInArrow(run, "_row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("_row").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth one."""
-    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
-    return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+    return top_k(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -16,7 +16,7 @@ def test_top_k_equals_brute_force(spark):
     rows += [(300 + i, rows[i][1]) for i in range(5)]  # ties
     odd = [(900, None), (920, [1.0, None]), (940, [float("nan")] * 12), (960, [float("inf")] * 12), (None, rows[0][1])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    got = topk_search.top_k(table, table.where("vec_id % 20 = 0"), k=7, shard_rows=60, block_rows=5).collect()
+    got = topk_search.top_k(table, F.col("vec_id") % 20 == 0, k=7, shard_rows=60, block_rows=5).collect()
     v = np.floor(64 * np.array([r[1] for r in rows], np.float64)).astype(int)
     want = set()
     for i in range(0, 305, 20):
@@ -24,8 +24,14 @@ def test_top_k_equals_brute_force(spark):
         want |= {(i, n + 1, j, int(v[j] @ v[i])) for n, j in enumerate(order)}
     assert {tuple(r) for r in got} == want
     few = table.where("vec_id < 3")
-    assert topk_search.top_k(few, few.where("vec_id = 0"), k=7).count() == 2
-    assert topk_search.top_k(few.limit(0), few.limit(0)).count() == 0
+    assert topk_search.top_k(few, F.col("vec_id") == 0, k=7).count() == 2
+    assert topk_search.top_k(few.limit(0), F.lit(True)).count() == 0
+    # three rows with one id: each has a list, which holds the two others
+    same = spark.createDataFrame([(20, [1.0]), (20, [0.5]), (20, [2.0]), (7, [3.0])], "vec_id long, embedding array<float>")
+    lists = topk_search.top_k(same, F.col("vec_id") == 20, k=3).collect()
+    assert sorted(tuple(r) for r in lists) == sorted(
+        (20, n + 1, *r) for own in (64, 32, 128) for n, r in enumerate(
+            sorted(((i, own * x) for i, x in ((20, 64), (20, 32), (20, 128), (7, 192)) if not (i == 20 and x == own)), key=lambda r: (-r[1], r[0]))))
 
 
 def test_mix_keeps_targets_and_limits(spark):
@@ -41,7 +47,7 @@ def test_mix_keeps_targets_and_limits(spark):
     for s, r in by.items():
         assert r.target <= 2 * r.source_size + 1e-6
         assert abs(sum(p.taken for p in plan if p.source == s) - r.target) <= 60
-    assert sorted(map(tuple, plan)) == sorted(map(tuple, source_mixing.mix_plan(docs.repartition(5)).collect())) if None not in by else True
+    assert sorted(map(repr, plan)) == sorted(map(repr, source_mixing.mix_plan(docs.repartition(5)).collect()))
     mixed = source_mixing.mixed(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan)
     assert source_mixing.mix_plan(docs.limit(0)).count() == 0
@@ -146,7 +152,9 @@ def test_secret_scan_learns_from_labels(spark):
     found = secret_scan.candidates(documents(spark, texts)).withColumn("label", (F.col("doc_id") % 2).cast("int"))
     model = secret_scan.train(found.where("doc_id < 150"))
     rows = secret_scan.scan(documents(spark, [*texts[150:], *ODD]), model).collect()
-    assert {r.doc_id for r in rows} == set(range(50)) and all(r.secret == (r.doc_id % 2 == 1) for r in rows)
+    # the number in one of the odd texts is judged as well
+    assert {r.doc_id for r in rows} == {*range(50), 57} and all(r.secret == (r.doc_id % 2 == 1) for r in rows if r.doc_id < 50)
+    assert all(len(r.shown) <= r.length // 4 for r in rows)
     assert secret_scan.scan(documents(spark, []), model).count() == 0
     for nothing in (found.limit(0), found.where("label = 0"), found.withColumn("label", F.lit(None).cast("int"))):
         assert secret_scan.train(nothing) is None
@@ -204,3 +212,12 @@ def test_pipeline_runs_all_stages(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert out.columns[:5] == docs.columns and 0 < out.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_known_token_formats_are_secrets(spark):
+    # credentials made up for this test
+    texts = ["use ghp_" + "a1B2" * 9 + " here", 'key = "Zm9vYmFyMTIzNDU2Nzg5MA=="', 'password = "hunter2"', "order 1234567890123 sent"]
+    docs = spark.createDataFrame([(i * 4 + j, t, "s") for i in range(20) for j, t in enumerate(texts)],
+                                                     "doc_id long, text string, source string")
+    labels = {(r.doc_id % 4, r.label) for r in secret_scan.labelled_findings(docs).collect()}
+    assert labels == {(0, 1), (1, 1), (2, None), (3, 0)}

@@ -84,3 +84,30 @@ def test_expiry_keeps_the_current_version(spark, store):
         store.read("t", 1)
     store.upsert("t", rows(spark, [1], "later"), "k")
     assert content(store.read("t"))[1] == (now[1][0], "later")
+
+
+def test_load_history_lists_what_each_load_changed(spark, sf0001):
+    from kestrel.plans import churn, loads
+    full = churn.churn_table(spark, sf0001).orderBy("customer_id").limit(300).cache()
+    early = full.where("customer_id < '5'").withColumns({"target": F.lit(0), "end_date": F.lit(None).cast("timestamp_ntz")})
+    got = loads.churn_load_history(spark, {"early": early, "full": full, "again": full}).collect()
+    was, now = ({r.customer_id: r for r in t.collect()} for t in (early, full))
+    changed = {k for k in was if (now[k].target, now[k].end_date) != (0, None)}
+    assert {(r.version, r.customer_id, r.change) for r in got} == {
+        *(("early", k, "inserted") for k in was), *(("full", k, "updated") for k in changed), *(("full", k, "inserted") for k in now.keys() - was.keys())}
+    assert all(r.target_before == (0 if r.change == "updated" else None) for r in got)
+    ids = {}
+    assert all(ids.setdefault(r.customer_id, r.id) == r.id for r in got)
+
+
+def test_stale_rows_are_those_the_latest_cleaning_rejects(spark, sf0001):
+    from kestrel.plans import churn, loads
+    full = churn.churn_table(spark, sf0001).cache()
+    early = full.where("begin_date < '2018-01-01'")
+    got = {r.customer_id: r.reason for r in loads.clean_churn_stale_rows(spark, early, full).collect()}
+
+    def steps(table):
+        unique, _, filled, fences = churn.cleaning_steps_of(table)
+        return [{r.customer_id for r in t.select("customer_id").collect()} for t in (unique, loads.drop_iqr_outliers(filled, fences))]
+    (_, before), (unique, after) = steps(early), steps(full)
+    assert got == {k: "outlier" if k in unique else "duplicate" for k in before - after}

@@ -3,8 +3,8 @@
 An item may occur with up to `budget` edits (a share of its length).  Cut into budget + 1 pieces, at
 least one piece of it must then appear unchanged: all pieces of all items are looked up in one pass
 over a text with an Aho-Corasick automaton.  Around each hit, Myers' bit-parallel algorithm computes
-the exact edit distance between the item and the best-matching passage.  Short items count only
-unchanged and as whole words, since clean text holds something like them by chance.
+the exact edit distance between the item and the best-matching passage.  A passage is a run of whole
+words, so the rest of a word that an item ends in counts as edits: "art of war" isn't in "a cart of wars".
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from kestrel.llm.text import blocks, documents
 
 # Edits allowed, as a share of the item's characters.
 ERROR_RATE = 0.07
-# Shorter items are searched without edits and at word boundaries only.
-LEAST_CHARS = 25
 # Scripts written without blanks between words (Thai to Lao, Burmese, Khmer, kana, Chinese characters):
 # a word may end after any character.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -50,17 +48,17 @@ def character_masks(item: str) -> dict[str, int]:
     return masks
 
 
-def edit_distance(item: str, passage: str, masks: dict[str, int] | None = None) -> tuple[int, int]:
-    """Smallest number of edits between `item` and any part of `passage`, and where that part ends.
+def near_parts(masks: dict[str, int], length: int, passage: str, most: int, from_start: bool = False) -> list[tuple[int, int]]:
+    """(edits, end) for every position of `passage` at which a part ends that is within `most` edits of an item, given
+    by its masks and length.  Parts may begin anywhere or, with `from_start`, only where the passage does.
 
     Myers (1999): the differences between neighbouring cells of a column of the edit matrix are kept as
     two numbers with one bit per character of the item, so a character of the passage costs a few
     operations on whole numbers."""
-    masks = character_masks(item) if masks is None else masks
-    ones, top = (1 << len(item)) - 1, 1 << len(item) >> 1
+    ones, top = (1 << length) - 1, 1 << length >> 1
     up, down = ones, 0
-    score = best = len(item)
-    end = 0
+    score = length
+    out = [(score, 0)] if score <= most else []
     for i, c in enumerate(passage, 1):
         same = masks.get(c, 0)
         diagonal = (((same & up) + up) ^ up) | same
@@ -69,12 +67,32 @@ def edit_distance(item: str, passage: str, masks: dict[str, int] | None = None)
             score += 1
         elif right_down & top:
             score -= 1
-        right_up, right_down = right_up << 1 & ones, right_down << 1 & ones
+        right_up, right_down = (right_up << 1 | from_start) & ones, right_down << 1 & ones
         vertical = same | down
         up, down = right_down | ~(vertical | right_up) & ones, right_up & vertical
-        if score < best:
-            best, end = score, i
-    return best, end
+        if score <= most:
+            out.append((score, i))
+    return out
+
+
+def whole_word_match(item: str, masks: dict[str, int], text: str, begin: int, end: int, most: int) -> tuple[int, int] | None:
+    """Fewest edits, at most `most`, between `item` and a run of whole words that ends in text[begin:end], and
+    where that run ends.
+
+    From each end that is near enough and no place inside a word, the item is compared backwards, which gives the
+    edits for every place where the run may begin."""
+    best = None
+    backwards = None
+    for edits, stop in near_parts(masks, len(item), text[begin:end], most):
+        stop += begin
+        if best and edits >= best[0] or inside_word(text, stop):
+            continue
+        backwards = backwards or character_masks(item[::-1])
+        before = text[max(0, stop - len(item) - most):stop][::-1]
+        starts = [d for d, back in near_parts(backwards, len(item), before, most, from_start=True) if not inside_word(text, stop - back)]
+        if starts and (best is None or min(starts) < best[0]):
+            best = min(starts), stop
+    return best
 
 
 class Items:
@@ -82,8 +100,7 @@ class Items:
 
     def __init__(self, texts: list[str], error_rate: float):
         self.texts = texts
-        self.short = [len(t) < LEAST_CHARS for t in texts]
-        self.budgets = [0 if short else int(len(t) * error_rate) for t, short in zip(texts, self.short)]
+        self.budgets = [int(len(t) * error_rate) for t in texts]
         self.masks = [character_masks(t) for t in texts]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, t in enumerate(texts):
@@ -106,23 +123,18 @@ class Items:
             for i, offset in places:
                 if out.get(i, (1,))[0] == 0:
                     continue
-                if self.short[i]:
-                    if not inside_word(text, last + 1 - length) and not inside_word(text, last + 1):
-                        out[i] = (0, last + 1)
-                        if any_will_do:
-                            return out
-                    continue
-                # hits that put the item at nearly the same place share one comparison
-                k = self.budgets[i]
-                slot = (last + 1 - length - offset) // (k + 1)
-                if (i, slot) in checked:
-                    continue
-                checked.add((i, slot))
-                begin = max(0, slot * (k + 1) - k)
-                distance, end = edit_distance(self.texts[i], text[begin:(slot + 1) * (k + 1) + len(self.texts[i]) + k],
-                                              self.masks[i])
-                if distance <= k and distance < out.get(i, (k + 1,))[0]:
-                    out[i] = (distance, begin + end)
+                item, k, at = self.texts[i], self.budgets[i], last + 1 - length - offset
+                if at >= 0 and text.startswith(item, at) and not inside_word(text, at) and not inside_word(text, at + len(item)):
+                    match = 0, at + len(item)
+                else:
+                    # hits that put the item at nearly the same place share one comparison
+                    slot = at // (k + 1)
+                    if not k or (i, slot) in checked:
+                        continue
+                    checked.add((i, slot))
+                    match = whole_word_match(item, self.masks[i], text, max(0, slot * (k + 1) - k), (slot + 1) * (k + 1) + len(item) + k, k)
+                if match and match[0] < out.get(i, (k + 1,))[0]:
+                    out[i] = match
                     if any_will_do:
                         return out
         return out
@@ -147,8 +159,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_rate: float = ERR
     item_chars, match_end (characters of the normalised text up to the end of the match).
 
     Case and runs of white space don't count as edits.  Clean documents have no row; nor have NULL and
-    empty texts.  Items under 25 characters are found only unchanged and as whole words.  Repeated documents
-    or items each get their own rows."""
+    empty texts.  Items too short for an edit (under 15 characters by default) are found only unchanged.  Repeated
+    documents or items each get their own rows."""
     found = None
     for texts, ids in item_blocks(items, at_once):
         def scan(batches: Iterator[pa.RecordBatch], texts=texts, ids=ids) -> Iterator[pa.RecordBatch]:

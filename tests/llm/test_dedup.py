@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +122,25 @@ def test_site_boilerplate(spark):
     plan = line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
     assert plan.where(F.col("n_dropped") > 0).count() == 10
+
+
+def test_boilerplate_needs_more_pages_than_chance_explains(spark):
+    # per site: its pages, the pages that hold the line, and whether the line goes
+    sites = [(1, 1, False), (2, 2, False), (3, 2, False), (3, 3, True), (10, 5, False), (10, 6, True), (100, 38, False), (100, 39, True), (400, 130, False), (400, 140, True)]
+    rows = [(n, f"http://s{s}.example/{n}", f"<p>own text {n}</p>" + "<p>Shared</p>" * (2 * (n < k))) for s, (pages, k, _) in enumerate(sites) for n in range(pages)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.host: (r.dropped, r.lines) for r in line_dedup.drop_site_boilerplate(pages).groupBy("host").agg(
+        F.sum("n_dropped").alias("dropped"), F.sum(F.size(F.split("text", "\n"))).alias("lines")).collect()}
+    assert got == {f"s{s}.example": (2 * k * gone, n + 2 * k * (not gone)) for s, (n, k, gone) in enumerate(sites)}
+
+
+def test_site_boilerplate_equals_recount(spark, sf0001):
+    pages = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "url", "html")
+    pages = pages.withColumn("url", F.concat(F.lit("http://site"), F.col("page_id") % 3, F.lit(".example/")))
+    pages = pages.withColumn("html", F.concat("html", F.when(F.col("page_id") % 4 < 3, "<p>Imprint").otherwise("<p>Contact")))
+    lines = {r.page_id: (r.page_id % 3, r.lines) for r in pages.select("page_id", line_dedup.lines_of(F.col("html")).alias("lines")).collect()}
+    total, held = Counter(h for h, _ in lines.values()), Counter((h, x) for h, page in lines.values() for x in set(page))
+    common = {(h, x) for (h, x), n in held.items() if n - 0.5 > 0.3 * total[h] + 1.645 * (0.21 * total[h]) ** 0.5}
+    assert {x for _, x in common} >= {"Imprint"}
+    got = {r.page_id: r.text for r in line_dedup.drop_site_boilerplate(pages).collect()}
+    assert got == {i: "\n".join(x for x in page if (h, x) not in common) for i, (h, page) in lines.items()}

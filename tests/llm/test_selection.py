@@ -173,17 +173,46 @@ def test_every_value_of_a_credential_name_is_a_candidate(spark):
                    (4, 1, "def", "secret"), (7, 1, "1234567890123", ""), (8, 0, "a", "pwd"), (9, 0, "it", "token")}
 
 
-def test_edit_distance_equals_table():
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_edits_at_every_end_equal_table():
     rng = random.Random(6)
-    for _ in range(200):
-        a, b = ("".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in "ab")
-        row = [0] * (len(b) + 1)
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
-            row = new
-        assert decontamination.edit_distance(a, b)[0] == min(row)
+    for _ in range(150):
+        a, b = ("".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in "ab")
+        most, masks = rng.randint(0, len(a)), decontamination.character_masks(a)
+        fixed = {j: _edits(a, b[:j]) for j in range(len(b) + 1)}
+        free = {j: min(_edits(a, b[i:j]) for i in range(j + 1)) for j in fixed}
+        for from_start, want in ((True, fixed), (False, free)):
+            got = decontamination.near_parts(masks, len(a), b, most, from_start)
+            assert got == [(d, j) for j, d in want.items() if d <= most]
+
+
+def test_items_of_all_lengths_equal_search_over_all_runs_of_words():
+    rng = random.Random(8)
+    words = ["ab", "abc", "b", "cab", "bca", "aab", "c"]
+    found = 0
+    for _ in range(300):
+        item = " ".join(rng.choices(words, k=rng.randint(1, 7)))
+        text = " ".join(rng.choices(words, k=8))
+        if rng.random() < 0.7:  # the item with a few changed characters, sometimes inside a longer word
+            near = list(item)
+            for _ in range(rng.randint(0, 3)):
+                near[rng.randrange(len(near))] = rng.choice(["", "a", "b", "ab"])
+            text = decontamination.normalized(text + rng.choice([" ", "a"]) + "".join(near) + rng.choice([" ", "c"]) + text[:9])
+        begins, ends = ([i for i in range(len(text) + 1) if not decontamination.inside_word(text, i)] for _ in "ab")
+        best = min(_edits(item, text[a:b]) for a in begins for b in ends if a <= b <= a + 2 * len(item))
+        got = decontamination.Items([item], 0.15).found(text)
+        assert got.get(0, (None,))[0] == (best if best <= int(0.15 * len(item)) else None)
+        found += bool(got)
+    assert 50 < found < 250
 
 
 def test_benchmark_items_with_edits(spark):
@@ -198,13 +227,14 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
-def test_short_benchmark_items_match_whole_words_unchanged(spark):
+def test_short_benchmark_items_match_whole_words(spark):
     items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "中国的首都是哪一座城市？请用一个词回答"), (3, "art of war"), (4, " ")], "item_id long, text string")
     docs = documents(spark, ["Quiz: who  wrote emma? Austen", "who wrote emmas?", "问题：中国的首都是哪一座城市？请用一个词回答北京", "a cart of war, art of wars",
-                             "smart of war; the art of war.", "", None])
+                             "smart of war; the art of war.", "", None, "who wrote gemmas?"])
     got = {(r.doc_id, r.item_id, r.distance, r.match_end) for r in decontamination.benchmark_matches(docs, items).collect()}
-    assert got == {(0, 1, 0, 21), (2, 2, 0, 22), (4, 3, 0, 28)}
-    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {1, 3, 5, 6}
+    # fifteen characters allow one edit, ten none
+    assert got == {(0, 1, 0, 21), (1, 1, 1, 15), (2, 2, 0, 22), (4, 3, 0, 28)}
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {3, 5, 6, 7}
 
 
 def test_pipeline_runs_all_stages(spark, sf0001):

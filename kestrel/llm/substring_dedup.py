@@ -9,8 +9,10 @@ held whole.  It is grown from the root in two steps, and each step drops the bra
    anchor occurs once in the corpus can't repeat.
 2. Full depth.  The suffixes below repeated prefixes are dealt out by their first `window` words.
 
-A node is named by the hash of its path, so groups are counted by partial aggregates and a passage that
-stands in a third of all documents never gathers in one task.  Equal texts are grown once, with a weight.
+A node is named by its path, so groups are counted by partial aggregates and a passage that stands in a third of all
+documents never gathers in one task.  The rolling hashes of step 1 only pick candidates: if two prefixes share one, more
+windows are looked at.  What counts as equal in step 2 is decided by 96 bits of a digest of the words' own bytes, wide
+enough that no two of 10^13 different windows are expected to share it.  Equal texts are grown once, with a weight.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +54,7 @@ class Suffixes:
     def __init__(self, texts: pa.Array, window: int, prefix: int = PREFIX):
         data, at = utf8(texts)
         starts, ends, self.first = word_bounds(data, at)
+        self.bytes = data, starts, ends
         self.words = RollingHash(word_hashes(data, starts, ends))
         self.n, self.window = len(starts), window
         counts = np.diff(self.first)
@@ -76,6 +80,18 @@ class Suffixes:
         marked[anchors] = self.prefixes[anchors]
         return np.flatnonzero(self.starts_window & (_slide(marked, self.width, np.minimum, _NONE)[:self.n] == self.least))
 
+    def paths(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """64 and 32 bits that name the words of the given windows, whatever white space lies between them."""
+        if not len(windows):
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        data, starts, ends = self.bytes
+        joined = joined_words(data, starts, ends, np.array([0, self.n]), np.zeros(self.n, bool))[0].encode()
+        into = np.append(0, np.cumsum(ends - starts + 1))
+        digest = xxhash.xxh3_128_digest
+        digests = b"".join(digest(joined[a:b - 1]) for a, b in zip(into[windows].tolist(), into[windows + self.window].tolist()))
+        halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        return halves[:, 0].copy(), halves[:, 1].astype(np.int32)
+
 
 def in_block(lists: pa.Array, first: np.ndarray) -> np.ndarray:
     """Word positions within texts (one list per text, or NULL) as positions among the words of the block."""
@@ -83,15 +99,15 @@ def in_block(lists: pa.Array, first: np.ndarray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(first[:-1], lengths)
 
 
-def repeated(rows: DataFrame, key: str, copies: Column) -> DataFrame:
+def repeated(rows: DataFrame, key: list[str], copies: Column) -> DataFrame:
     """The rows of a staged table whose key has more than one copy.
 
     Keys with a large share of all rows, fewer than `HOT_KEYS`, are broadcast, so that their rows stay spread over all
     tasks; only the others are shuffled by key."""
-    counts = stage(rows.groupBy(key).agg(F.sum(copies).alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 1"), "repeated_keys")
+    counts = stage(rows.groupBy(*key).agg(F.sum(copies).alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 1"), "repeated_keys")
     common = F.col("_rows") * HOT_KEYS > rows.count()
-    hot = F.broadcast(counts.where(common).select(key))
-    others = rows.join(hot, key, "left_anti").join(counts.where(~common).select(key), key, "left_semi")
+    hot = F.broadcast(counts.where(common).select(*key))
+    others = rows.join(hot, key, "left_anti").join(counts.where(~common).select(*key), key, "left_semi")
     return rows.join(hot, key, "left_semi").unionByName(others)
 
 
@@ -109,7 +125,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                      pa.array(s.inside[at].astype(np.int32))], names=["prefix", "text_key", "at"])
 
     anchors = stage(texts.select("text", "text_key").mapInArrow(find_anchors, "prefix long, text_key long, at int"), "anchors")
-    places = repeated(anchors, "prefix", F.lit(1)).groupBy("text_key").agg(F.collect_set("at").alias("anchors"))
+    places = repeated(anchors, ["prefix"], F.lit(1)).groupBy("text_key").agg(F.collect_set("at").alias("anchors"))
     copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("_first"))
     places = stage(places.join(copies, "text_key"), "anchor_places").withColumnRenamed("text_key", "_key")
     # one of several equal texts grows the tree for all
@@ -119,15 +135,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for block in unpacked(batches):
             s = Suffixes(block.column("text"), window)
             at = s.below(in_block(block.column("anchors"), s.first))
-            whole = s.words.ranges(at, at + window)
+            node, check = s.paths(at)
             of = pa.array(s.text_of[at])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(whole.view(np.int64)), block.column("text_key").take(of), pa.array(s.inside[at].astype(np.int32)),
-                 block.column("copies").take(of)], names=["node", "text_key", "at", "copies"])
+                [pa.array(node), pa.array(check), block.column("text_key").take(of), pa.array(s.inside[at].astype(np.int32)),
+                 block.column("copies").take(of)], names=["node", "check", "text_key", "at", "copies"])
 
     leaves = stage(joined.select("text_key", "packed", "anchors", "copies")
-                   .mapInArrow(grow, "node long, text_key long, at int, copies long"), "suffixes")
-    return repeated(leaves, "node", F.col("copies")).groupBy("text_key").agg(F.collect_set("at").alias("starts"))
+                   .mapInArrow(grow, "node long, check int, text_key long, at int, copies long"), "suffixes")
+    return repeated(leaves, ["node", "check"], F.col("copies")).groupBy("text_key").agg(F.collect_set("at").alias("starts"))
 
 
 def packed(texts: DataFrame) -> DataFrame:

@@ -110,6 +110,21 @@ def test_repeated_passages_equal_brute_force(spark):
     assert substring_dedup.without_repeats(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_windows_are_told_apart_by_their_words(monkeypatch):
+    rng = random.Random(12)
+    words = ["a", "b", "ab", "ü", "中"]
+    texts = [rng.choice([" ", "\n\t"]).join(rng.choices(words, k=rng.randint(0, 30))) + rng.choice(["", " "]) for _ in range(60)]
+    # all rolling hashes collide, so every window is a candidate
+    monkeypatch.setattr(substring_dedup.RollingHash, "ranges", lambda self, starts, ends: np.ones(len(starts), np.uint64))
+    s = substring_dedup.Suffixes(pa.array([None, *texts, "", texts[0]]), 4)
+    at = s.below(s.anchors())
+    split = [WORD.findall(t) for t in ["", *texts, "", texts[0]]]
+    want = [tuple(w[i:i + 4]) for w in split for i in range(len(w) - 3)]
+    names = list(zip(*(part.tolist() for part in s.paths(at))))
+    assert len(names) == len(want) > 500
+    assert len(set(names)) == len(set(want)) == len(set(zip(names, want)))
+
+
 def test_site_boilerplate(spark):
     page = "<html><head><script>var a='<p>';</script></head><body><ul><li>Home</li><li>About us</li></ul><p>Story {} here</p><br>\n{}</body></html>"
     rows = [(i, f"https://www.Site.example/p{i}?q=1", page.format(i, "rare" if i < 2 else "")) for i in range(10)]

@@ -256,5 +256,5 @@ def listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document how much data of each kind stands there in standard form, a checksum of these spans, and all spans."""
     found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
-    counts = [F.size(F.filter("standard", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [F.size(F.filter("standard", lambda s: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("standard")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

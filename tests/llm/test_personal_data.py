@@ -1,10 +1,11 @@
 """Standard forms are compared with plain regular expressions, other forms with the places where the test put them.
 All names, addresses and numbers are made up."""
 
+import hashlib
 import random
 import re
 
-from kestrel.llm.personal_data import KINDS, find_personal_data, fit, redacted, searched, standard_spans
+from kestrel.llm.personal_data import KINDS, document_personal_data, find_personal_data, fit, redacted, searched, standard_spans
 from tests.llm.rows import ODD, documents
 
 PLAIN = {
@@ -84,3 +85,14 @@ def test_odd_rows_and_redaction(spark):
     assert rows[8].text == rows[9].text == "mail [email] or [phone]!" and rows[8]["_key"] == "y"
     assert fit(searched(documents(spark, ["nothing here"]))) is None
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_counts_and_checksum_per_document(spark, tmp_path):
+    texts = ["", None, "10.0.0.1 and 10.0.0.2, then 10.0.0.3", "call +1 (200) 555-0100", "a.b@example.org, c@example.org or 4111 1111 1111 1111"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        spans = plain_spans(text or "")
+        assert [rows[i][f"n_{kind}"] for kind in KINDS] == [sum(k == kind for _, k, _ in spans) for kind in range(len(KINDS))]
+        listed = ",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in spans)
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.llm.text import blocks, documents
+from kestrel.operators.ranking import running_totals
 from kestrel.session import numbered, stage
 
 KINDS = ("email", "ip", "card", "phone")
-# Candidates that the trees are grown from and the thresholds set on, at most about.
-TRAINING_ROWS = 20_000
 # Share of right candidates among those at or above a kind's threshold, and the least threshold.
 PRECISION = 0.95
 LEAST_THRESHOLD = 0.5
@@ -179,29 +178,27 @@ def scored(model: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
         "probability", "rawPrediction", "prediction", "_x")
 
 
-def fit(found: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 20, depth: int = 4, seed: int = 42) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """Boosted trees and a threshold per kind, from candidates in texts (see `searched`).
+def fit(found: DataFrame, rounds: int = 20, depth: int = 4, seed: int = 42) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+    """Boosted trees and a threshold per kind, from all candidates in texts (see `searched`).
 
-    About `rows` candidates are used, picked by a hash of their place: four fifths to grow the trees, the rest to set
-    the thresholds.  A kind without held-out examples gets no threshold.  None if there is nothing to tell apart."""
+    Four fifths of the candidates grow the trees, the rest set the thresholds.  Equal candidates are put together with the
+    sum of their weights, which teaches the same.  A kind without held-out examples gets no threshold.  None if there
+    is nothing to tell apart."""
     offered = found.select("_row", F.explode("candidates").alias("c")).select("_row", "c.*")
-    total = found.agg(F.sum(F.size("candidates"))).first()[0] or 0
-    pick = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(1_000_000))
-    drawn = stage(offered.where(pick < max(1, int(min(1.0, rows / max(1, total)) * 1_000_000)))
-                  .withColumn("held_out", F.pmod(F.xxhash64("_row", "start"), F.lit(5)) == 0), "candidates")
-    drawn = drawn.withColumn("_x", array_to_vector(F.col("features").cast("array<double>")))
-    if len(drawn.where(~F.col("held_out")).select("label").distinct().collect()) < 2:
+    held_out = F.pmod(F.xxhash64("_row", "start"), F.lit(5)) == 0
+    known = stage(offered.groupBy("kind", "features", "label", held_out.alias("held_out")).agg(F.sum("weight").alias("weight")), "candidates")
+    known = known.withColumn("_x", array_to_vector(F.col("features").cast("array<double>")))
+    if len(known.where(~F.col("held_out")).select("label").distinct().collect()) < 2:
         return None
     model = GBTClassifier(featuresCol="_x", labelCol="label", weightCol="weight",
-                          maxIter=rounds, maxDepth=depth, minWeightFractionPerNode=LEAST_BRANCH, seed=seed).fit(drawn.where(~F.col("held_out")))
-    thresholds: dict[int, float] = {}
-    seen = scored(model, drawn.where("held_out")).select("kind", "p", "label", "weight")
-    # weighted share of right ones among those with at least the same probability; bounded by `rows`
-    above = Window.partitionBy("kind").orderBy(F.col("p").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    precise = seen.withColumn("right", F.sum(F.col("label") * F.col("weight")).over(above) / F.sum("weight").over(above))
-    for row in precise.where(F.col("right") >= PRECISION).groupBy("kind").agg(F.min("p").alias("p")).collect():
-        thresholds[row["kind"]] = max(LEAST_THRESHOLD, row["p"])
-    return model, thresholds
+                          maxIter=rounds, maxDepth=depth, minWeightFractionPerNode=LEAST_BRANCH, seed=seed).fit(known.where(~F.col("held_out")))
+    # weighted share of right ones among those with at least the same probability
+    seen = scored(model, known.where("held_out")).groupBy("kind", "p").agg(
+        F.sum("weight").alias("weight"), F.sum(F.col("label") * F.col("weight")).alias("right"))
+    above = running_totals(stage(seen, "probabilities"), ["kind"], F.floor(F.col("p") * -100), [F.col("p").desc()],
+                           {"all_above": F.col("weight"), "right_above": F.col("right")})
+    precise = above.where(F.col("right_above") / F.col("all_above") >= PRECISION).groupBy("kind").agg(F.min("p").alias("p"))
+    return model, {row["kind"]: max(LEAST_THRESHOLD, row["p"]) for row in precise.collect()}
 
 
 def find_personal_data(docs: DataFrame, model: tuple[GBTClassificationModel, dict[int, float]] | None = None) -> DataFrame:

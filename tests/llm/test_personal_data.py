@@ -96,3 +96,14 @@ def test_counts_and_checksum_per_document(spark, tmp_path):
         assert [rows[i][f"n_{kind}"] for kind in KINDS] == [sum(k == kind for _, k, _ in spans) for kind in range(len(KINDS))]
         listed = ",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in spans)
         assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_trees_and_thresholds_come_from_all_candidates(spark):
+    # made-up numbers; the root of the first tree knows the weight of all rows it was grown from
+    texts = ["mail someone@example.org " + " and ".join(f"{i:07}" for i in range(j * 60, j * 60 + 60)) for j in range(600)]
+    found = searched(documents(spark, texts))
+    offered = found.selectExpr("_row", "explode(candidates) c").selectExpr("_row", "c.*").groupBy().agg({"weight": "sum", "*": "count"}).first()
+    model, thresholds = fit(found)
+    root = model.trees[0]._call_java("rootNode").impurityStats().count()
+    assert offered["count(1)"] > 60_000 and thresholds.keys() >= {0}
+    assert root > 0.75 * offered["count(1)"]

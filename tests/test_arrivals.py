@@ -3,15 +3,18 @@
 import json
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.operators import panel
 from kestrel.operators.approx import merged_profile, profile_figures, sketched_profile
 from kestrel.operators.sorting import describe_files, write_in_order
 from kestrel.operators.spelling import similar_names
+from kestrel.session import shared_dir
 from kestrel.sources.json_sources import read_json_array
 
 
@@ -95,3 +98,12 @@ def test_sorted_files_hold_unbroken_stretches(spark, tmp_path):
     # a reader of two years needs few of the files
     some = describe_files(back, ["year", "id"]).where("first.year <= '1961' and last.year >= '1960'").count()
     assert some <= 2
+
+
+def test_json_array_is_cut_without_copying_it(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(json.dumps([{"k": i, "t": "}" * (i % 3)} for i in range(500)]))
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("*"))
+    assert read_json_array(spark, str(tmp_path / "in"), T.StructType.fromDDL("k long, t string")).count() == 500
+    assert set(shared.glob("*")) == before

@@ -288,7 +288,7 @@ def gain_table(scored: DataFrame, label: str, probability: str, key: str, groups
     probability (ties by key), cut into groups whose sizes differ by at most one, larger ones first."""
     rows = stage(scored.select(key, label, F.col(probability).alias("p"), (-F.col(probability)).alias("_order")), "scored")
     n, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(label), F.lit(0))).first()
-    ranked = rank_within(numeric_range_bucket(rows, "_order", buckets=buckets_for(n)), [], "_bucket", ["_order", key], "_rank")
+    ranked = rank_within(numeric_range_bucket(rows, "_order", buckets=buckets_for(n)), [], "_bucket", ["_order", key], "_rank", few_groups=True)
     table = ranked.groupBy(fe.fold_of_rank(F.col("_rank"), F.lit(n), groups).alias("decile")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum(label).cast("long").alias("churned"), F.min("p").alias("lowest_probability"))
     rate = F.col("churned") / F.col("customers")
@@ -336,7 +336,7 @@ def churn_retention_list(spark: SparkSession, folder: str, rounds: int = ROUNDS,
     scored = stage(scored.select(KEY, F.col("_charges").alias("monthly_charges"), F.col("probability_1").alias("probability"),
                                  loss.alias("expected_loss"), (-loss).alias("_order")), "scored_customers")
     ranges = numeric_range_bucket(scored, "_order", buckets=buckets_for(scored.count()))
-    return rank_within(ranges, [], "_bucket", [F.asc_nulls_last("_order"), KEY], "priority").select(
+    return rank_within(ranges, [], "_bucket", [F.asc_nulls_last("_order"), KEY], "priority", few_groups=True).select(
         KEY, "monthly_charges", "probability", "expected_loss", "priority")
 
 

@@ -231,7 +231,7 @@ def assign_ids(rows: DataFrame, key: str, count: int, id_col: str = "id", start:
     the number of buckets follows from it."""
     width = hex_width_for(count)
     order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
-    ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank")
+    ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank", few_groups=True)
     return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")
 
 

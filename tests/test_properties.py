@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import cleaning
 from kestrel.operators.ranking import exact_quantiles, hex_prefix_bucket, rank_within, running_totals
-from kestrel.sources.store import TableStore, schema_with_id
+from kestrel.sources.store import TableStore, assign_ids, schema_with_id
 
 
 def test_running_totals_equal_plain_window(spark):
@@ -144,3 +144,27 @@ def test_exact_auc_same_with_many_buckets(spark, sf001):
     one = roc_auc(t, "target", "monthly_charges").first()
     many = roc_auc(t, "target", "monthly_charges", rows_per_bucket=50).first()
     assert (one.n_pos, one.n_neg) == (many.n_pos, many.n_neg) and abs(one.auc - many.auc) < 1e-12
+
+
+def moves(df) -> int:
+    """How often the plan deals all rows anew by a hash of some columns, small totals that are sent to every task left out."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    depth, inside, count = None, False, 0
+    for line in plan.splitlines():
+        level = len(line) - len(line.lstrip(" :+-|"))
+        if depth is not None and level <= depth:
+            depth = None
+        if "BroadcastExchange" in line and depth is None:
+            depth = level
+        count += depth is None and " hashpartitioning(" in line and "Exchange" in line
+    return count
+
+
+def test_rows_move_once(spark):
+    df = spark.range(3000).selectExpr("cast(id as string) k", "cast(id % 2 as int) y", "cast(id % 3 as string) a", "cast(id % 5 as string) b", "cast(id % 7 as string) c")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert moves(assign_ids(df, "k", 40_000_000)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

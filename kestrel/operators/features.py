@@ -10,10 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within, running_totals
+from kestrel.operators.joins import broadcast_if_small
+from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
+from kestrel.session import stage
+
+# Rows in a part of the seeded order, at most about, when categories are encoded.
+ROWS_PER_PART = 250_000
 
 
 def seeded_order(key: str, seed: int = 42) -> Column:
@@ -26,7 +31,7 @@ def class_ranks(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFram
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n")).collect()  # one row per class
     width = hex_width_for(max([r["_class_n"] for r in sizes] or [0]))
     ordered = df.withColumn("_order", seeded_order(key, seed))
-    ranked = rank_within(ordered, [label], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)], "_rank")
+    ranked = rank_within(ordered, [label], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)], "_rank", few_groups=True)
     n = F.lit(None).cast("long")
     for r in sizes:
         n = F.when(F.col(label).eqNullSafe(F.lit(r[label])), F.lit(r["_class_n"])).otherwise(n)
@@ -63,16 +68,32 @@ def ordered_target_encoding(df: DataFrame, cols: Sequence[str], label: str, key:
                             prior: float | None = None, suffix: str = "_te") -> DataFrame:
     """c_te = (sum of the label over earlier rows of the same category + prior) / (earlier rows + 1),
     rows in seeded order; NULL is a category.  A row never sees its own label."""
+    if not cols:
+        return df
     row = df.agg(F.avg(F.col(label).cast("double")).alias("p"), F.count(F.lit(1)).alias("n")).first()
     if prior is None:
         prior = row["p"]
-    width = hex_width_for(row["n"])
-    out = df.withColumn("_order", seeded_order(key, seed))
+    width = hex_width_for(row["n"], ROWS_PER_PART)
+    order = seeded_order(key, seed)
+    parted = df.withColumn("_order", order).withColumn("_part", F.coalesce(hex_prefix_bucket(order, width), F.lit("")))
+    y = F.col(label).cast("double")
+    # label sum and rows of every category in the parts before each part, for all columns at once
+    totals = parted.select("_part", y.alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("kv")
+    ).groupBy("kv.column", "kv.value", "_part").agg(F.sum("_y").alias("s"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("column", "value").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stage(totals.select("column", F.col("value").alias("_v"), F.col("_part").alias("_p"), F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("_s"),
+                                  F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_n")), "encoding_offsets")
+    # rows move once: the windows of all columns run inside the parts
+    out = parted.repartition("_part")
     for c in cols:
-        out = running_totals(out, [c], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)],
-                             {"_s": F.col(label).cast("double"), "_n": F.lit(1).cast("long")}, inclusive=False)
-        out = out.withColumn(f"{c}{suffix}", (F.col("_s") + F.lit(prior)) / (F.col("_n") + F.lit(1))).drop("_s", "_n")
-    return out.drop("_order")
+        o = broadcast_if_small(offsets.where(F.col("column") == c).drop("column"))
+        joined = out.join(o, (out["_part"] == o["_p"]) & out[c].cast("string").eqNullSafe(o["_v"]), "left")
+        earlier = Window.partitionBy(c, "_part").orderBy("_order", key).rowsBetween(Window.unboundedPreceding, -1)
+        encoded = ((F.col("_s") + F.coalesce(F.sum(y).over(earlier), F.lit(0.0)) + F.lit(prior))
+                   / (F.col("_n") + F.count(F.lit(1)).over(earlier) + F.lit(1)))
+        out = joined.withColumn(f"{c}{suffix}", encoded).drop("_p", "_v", "_s", "_n")
+    return out.drop("_order", "_part")
 
 
 def target_encoding_stats(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:

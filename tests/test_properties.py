@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import cleaning
+from kestrel.operators.features import ordered_target_encoding
 from kestrel.operators.ranking import exact_quantiles, hex_prefix_bucket, rank_within, running_totals
 from kestrel.sources.store import TableStore, assign_ids, schema_with_id
 
@@ -166,5 +167,6 @@ def test_rows_move_once(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert moves(assign_ids(df, "k", 40_000_000)) == 1
+        assert moves(ordered_target_encoding(df, ["a", "b", "c"], "y", "k")) <= 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -30,12 +30,12 @@ def class_ranks(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFram
     """Add `_rank` (1-based position within the row's class in seeded order) and `_class_n`."""
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n")).collect()  # one row per class
     width = hex_width_for(max([r["_class_n"] for r in sizes] or [0]))
-    ordered = df.withColumn("_order", seeded_order(key, seed))
-    ranked = rank_within(ordered, [label], hex_prefix_bucket(F.col("_order"), width), [F.col("_order"), F.col(key)], "_rank", few_groups=True)
+    order = seeded_order(key, seed)
+    ranked = rank_within(df, [label], F.substring(order, 1, width), [order, F.col(key)], "_rank", few_groups=True)
     n = F.lit(None).cast("long")
     for r in sizes:
         n = F.when(F.col(label).eqNullSafe(F.lit(r[label])), F.lit(r["_class_n"])).otherwise(n)
-    return ranked.withColumn("_class_n", n).drop("_order")
+    return ranked.withColumn("_class_n", n)
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.25, seed: int = 42,
@@ -75,7 +75,7 @@ def ordered_target_encoding(df: DataFrame, cols: Sequence[str], label: str, key:
         prior = row["p"]
     width = hex_width_for(row["n"], ROWS_PER_PART)
     order = seeded_order(key, seed)
-    parted = df.withColumn("_order", order).withColumn("_part", F.coalesce(hex_prefix_bucket(order, width), F.lit("")))
+    parted = df.withColumn("_part", F.coalesce(hex_prefix_bucket(order, width), F.lit("")))
     y = F.col(label).cast("double")
     # label sum and rows of every category in the parts before each part, for all columns at once
     totals = parted.select("_part", y.alias("_y"), F.explode(F.array(*[
@@ -84,8 +84,8 @@ def ordered_target_encoding(df: DataFrame, cols: Sequence[str], label: str, key:
     before = Window.partitionBy("column", "value").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stage(totals.select("column", F.col("value").alias("_v"), F.col("_part").alias("_p"), F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("_s"),
                                   F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_n")), "encoding_offsets")
-    # rows move once: the windows of all columns run inside the parts
-    out = parted.repartition("_part")
+    # rows move once: the windows of all columns run inside the parts, in an order that is computed there
+    out = parted.repartition("_part").withColumn("_order", order)
     for c in cols:
         o = broadcast_if_small(offsets.where(F.col("column") == c).drop("column"))
         joined = out.join(o, (out["_part"] == o["_p"]) & out[c].cast("string").eqNullSafe(o["_v"]), "left")

@@ -99,17 +99,18 @@ def load_churn_runs(spark: SparkSession, batches: Sequence[DataFrame], store: Ta
                        [materialize(spark, b) for b in batches])
 
 
-def churn_load_history(spark: SparkSession, batches: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
+def churn_load_history(spark: SparkSession, batches: dict[str, DataFrame], store: TableStore | None = None, rows: int = 0) -> DataFrame:
     """Upsert labelled churn batches, in order, into users_churn, each as a version of its own, and list which
-    customers each load added or changed.  A load that repeats the one before it adds nothing to the list."""
+    customers each load added or changed.  A load that repeats the one before it adds nothing to the list.
+    `rows` is the number of customers after the last load, if known (see `TableStore.ensure_table`)."""
     store = store or fresh_store(spark, "churn_history")
-    store.ensure_table(CHURN_TABLE, schema_with_id(CHURN_SCHEMA))
+    store.ensure_table(CHURN_TABLE, schema_with_id(CHURN_SCHEMA), rows)
     for label, batch in batches.items():
         store.upsert(CHURN_TABLE, batch, churn.KEY, unique_keys=True, label=label)
     versions = store.versions(CHURN_TABLE)
     steps = []
     for before, after in pairwise(versions):
-        changed = store.changes(CHURN_TABLE, churn.KEY, before, after)
+        changed = store.changes(CHURN_TABLE, churn.KEY, before, after, [churn.KEY, "id", "target", "end_date"])
         steps.append(changed.select(F.lit(versions[after]["label"]).alias("version"), f"new.{churn.KEY}", "change", "new.id",
                                     F.col("old.target").alias("target_before"), "new.target", "new.end_date"))
     return reduce(DataFrame.unionByName, steps)
@@ -130,10 +131,9 @@ def clean_churn_stale_rows(spark: SparkSession, earlier: DataFrame, latest: Data
 
 
 def load_project_runs(spark: SparkSession, batches: Sequence[DataFrame], store: TableStore | None = None) -> DataFrame:
-    """Upsert several project-statistics batches, in order, into the project table."""
+    """Upsert several project-statistics batches, in order, into the project table.  Each batch holds a project once."""
     store = store or fresh_store(spark, "project_runs")
-    return upsert_runs(store, PROJECT_TABLE, PROJECT_SCHEMA, "project_id_alt",
-                       [materialize(spark, b) for b in batches])
+    return upsert_runs(store, PROJECT_TABLE, PROJECT_SCHEMA, "project_id_alt", batches, unique_keys=True)
 
 
 def drop_output_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,12 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.ranking import hex_prefix_bucket, hex_width_for, rank_within
+from kestrel.operators.ranking import hex_width_for, rank_within
 
 # Rows in a bucket, about.  Small buckets make small batches cheap; each costs a file per version that changes it.
 BUCKET_ROWS = 250_000
 BUCKET = "_bucket"
 VERSION = "version."
+# How keys are hashed into buckets; versions without this mark used another hash, and their rows move at the next upsert.
+HASH = "murmur3"
 
 
 class TableMissing(LookupError):
@@ -60,12 +62,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def ensure_table(self, name: str, schema: T.StructType) -> None:
-        """Create the table with a fixed schema unless it exists (an existing table is never altered)."""
+    def ensure_table(self, name: str, schema: T.StructType, rows: int = 0) -> None:
+        """Create the table with a fixed schema unless it exists (an existing table is never altered).
+
+        With `rows`, the number of rows that it is going to hold, the table has its buckets from the start.  Batches
+        that were dealt with `repartition(store.buckets_for(rows), key)` and kept aren't moved again by `upsert`."""
         if self.exists(name):
             return
         run = self._write(name, self.spark.createDataFrame([], schema), None, 1)
-        self._publish(name, schema.names, {0: {"label": "", "buckets": 1, "rows": 0, "max_id": 0, "folders": {run: [0]}}})
+        self._publish(name, schema.names, {0: {"label": "", "buckets": self.buckets_for(rows), "hash": HASH, "rows": 0, "max_id": 0,
+                                               "folders": {run: [0]}}})
+
+    def buckets_for(self, rows: int) -> int:
+        return max(1, -(-rows // self.bucket_rows))
 
     def versions(self, name: str) -> dict[int, dict]:
         """The readable versions, oldest first: number -> label, buckets, rows, max_id, folders (run -> its buckets).
@@ -99,10 +108,13 @@ class TableStore:
             self._publish(name, self.read(name).columns, stay)
         return sorted(all_ - used)
 
-    def changes(self, name: str, key: str, before: int, after: int) -> DataFrame:
+    def changes(self, name: str, key: str, before: int, after: int, columns: Sequence[str] | None = None) -> DataFrame:
         """What happened to each key from one version to another: `change` (inserted, updated or deleted), and
         the structs `old` and `new` with the whole rows (NULL where there is none).  Unchanged rows are left out, and
-        buckets that both versions share aren't read."""
+        buckets that both versions share aren't read.
+
+        With `columns`, the structs hold only these, which makes large tables cheaper to compare.  A change in any
+        other column still counts; the others are compared by a 64-bit hash."""
         kept = self.versions(name)
         for v in (before, after):
             if v not in kept:
@@ -113,10 +125,15 @@ class TableStore:
             own = {run: [b for b in ids if (run, b) not in shared] for run, ids in kept[mine]["folders"].items()}
             own = {run: ids for run, ids in own.items() if ids}
             sides.append(self._rows(name, own) if own else self.read(name, mine).limit(0))
-        old, new = [s.select(F.col(f"`{key}`").alias(f"_{side}"), F.struct("*").alias(side)) for s, side in zip(sides, ("old", "new"))]
+        shown = list(columns or sides[0].columns)
+        rest = [c for c in sides[0].columns if c not in shown and c != key]
+        # NULL leaves a hash as it is, so which columns are NULL is hashed too
+        digest = F.xxhash64(*[F.col(f"`{c}`") for c in rest], *[F.col(f"`{c}`").isNull() for c in rest]) if rest else F.lit(0)
+        old, new = [s.select(F.col(f"`{key}`").alias(f"_{side}"), F.struct(*[F.col(f"`{c}`") for c in shown]).alias(side), digest.alias(f"_rest_{side}"))
+                    for s, side in zip(sides, ("old", "new"))]
         both = old.join(new, F.col("_old").eqNullSafe(F.col("_new")), "full_outer")
         change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
-                  .when(~F.col("old").eqNullSafe(F.col("new")), "updated"))
+                  .when(~F.col("old").eqNullSafe(F.col("new")) | (F.col("_rest_old") != F.col("_rest_new")), "updated"))
         return both.select(change.alias("change"), "old", "new").where("change is not null")
 
     def upsert(self, name: str, batch: DataFrame, key: str, id_col: str = "id", order_by: Sequence[str] | None = None,
@@ -131,76 +148,79 @@ class TableStore:
         last = kept[max(kept)]
         schema = self._rows(name, last["folders"]).schema
         latest = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema if f.name != id_col])
-        latest = latest if unique_keys else last_per_key(latest, key, order_by)
-        # several steps below read the batch: it is computed once and kept until the table is written
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        latest = latest if unique_keys else last_per_key(latest, key, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt = None
         try:
-            made = self._merge(name, schema.names, latest, key, id_col, last)
+            rows = latest.count()
+            # more buckets once they have twice their size; all rows move then, as seldom as the table doubles
+            buckets = last["buckets"]
+            if last["rows"] + rows > 2 * buckets * self.bucket_rows:
+                buckets = self.buckets_for(last["rows"] + rows)
+            # several steps below read the batch: it is dealt to the buckets once and kept until the table is written
+            dealt = latest.repartition(buckets, key).persist(StorageLevel.MEMORY_AND_DISK)
+            made = self._merge(name, schema.names, dealt, rows, buckets, key, id_col, last) if rows else last
         finally:
-            latest.unpersist()
+            if dealt is not None:
+                dealt.unpersist()
+            if not unique_keys:
+                latest.unpersist()
         self._publish(name, schema.names, {**kept, max(kept) + 1: {**made, "label": label}})
 
-    def _merge(self, name: str, cols: list[str], latest: DataFrame, key: str, id_col: str, last: dict) -> dict:
-        """Write the buckets that change; returns what the new version's entry says, but its label."""
-        rows = latest.count()
-        if not rows:
-            return last
-        # more buckets once they have twice their size; all rows move then, as seldom as the table doubles
-        buckets = last["buckets"]
-        if last["rows"] + rows > 2 * buckets * self.bucket_rows:
-            buckets = -(-(last["rows"] + rows) // self.bucket_rows)
+    def _merge(self, name: str, cols: list[str], latest: DataFrame, rows: int, buckets: int, key: str, id_col: str, last: dict) -> dict:
+        """Write the buckets that change; returns what the new version's entry says, but its label.
+
+        `latest` is the batch, dealt to the buckets: its rows don't move again.  Of the stored rows only keys and ids
+        move, unless the batch leaves some of them as they are."""
+        regrouped = buckets != last["buckets"] or last.get("hash") != HASH
+        same_key = F.col(f"`{key}`") == F.col("_k")
+        no_key = latest.where(F.col(f"`{key}`").isNull()).count()
         touched = set(range(buckets))
-        if buckets == last["buckets"] > 1:  # one small number per bucket
+        if not regrouped and buckets > 1:  # one small number per bucket
             touched = {r[0] for r in latest.select(bucket_of(key, buckets)).distinct().collect()}
         kept, rewritten = {}, {}
-        for run, ids in last["folders"].items():
-            moves = [b for b in ids if b in touched or buckets != last["buckets"]]
-            stays = [b for b in ids if b not in moves]
+        for run, held in last["folders"].items():
+            moves = [b for b in held if b in touched or regrouped]
+            stays = [b for b in held if b not in moves]
             rewritten.update({run: moves} if moves else {})
             kept.update({run: stays} if stays else {})
-        if not rewritten or not last["rows"]:
-            # every key is new, nothing to match or keep
-            added = rows
-            merged = assign_ids(latest, key, rows, id_col, last["max_id"]).select(*cols)
-            run = self._write(name, merged, key, buckets, len(touched))
-        else:
-            target = self._rows(name, rewritten)
-            # ids for keys the table does not hold yet: a keys-only anti-join, then the ranking
-            stored_keys = target.select(F.col(f"`{key}`").alias("_k"))
-            new_keys = latest.select(key).join(stored_keys, latest[key].eqNullSafe(stored_keys["_k"]), "left_anti")
-            new_keys = new_keys.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                added = new_keys.count()
-                new_ids = assign_ids(new_keys, key, added, "_new_id", last["max_id"]).withColumnRenamed(key, "_nk")
-                # the batch carries its new ids (same key, so both joins share one partitioning), then one full
-                # outer join of touched buckets and batch: batch values win, stored rows and ids stay
-                t = target.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in cols])
-                b = (latest.join(new_ids, latest[key].eqNullSafe(new_ids["_nk"]), "left").drop("_nk")
-                     .withColumn("_in_batch", F.lit(True)))
-                joined = t.join(b, t[f"_t_{key}"].eqNullSafe(b[key]), "full_outer")
-                in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-                merged = joined.select(*[
-                    F.coalesce(F.col(f"_t_{id_col}"), F.col("_new_id")).alias(id_col) if c == id_col
-                    else F.when(in_batch, F.col(f"`{c}`")).otherwise(F.col(f"_t_{c}")).alias(c)
-                    for c in cols])
-                run = self._write(name, merged, key, buckets, len(touched))
-            finally:
-                new_keys.unpersist()
-        if buckets != last["buckets"]:
+        stored = self._rows(name, rewritten) if rewritten else self._rows(name, last["folders"]).limit(0)
+        # the stored id of each key of the batch; a key without one is new.  NULL, which no join matches, is looked up by itself
+        ids = latest.select(key).join(stored.select(F.col(f"`{key}`").alias("_k"), F.col(id_col).alias("_id")).repartition(buckets, "_k"),
+                                      same_key, "left").select(F.col(f"`{key}`").alias("_k"), "_id")
+        found = stored.where(F.col(f"`{key}`").isNull()).select(id_col).first() if no_key else None
+        if found:
+            ids = ids.withColumn("_id", F.when(F.col("_k").isNull(), F.lit(found[0])).otherwise(F.col("_id")))
+        ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            given, new = ids.where("_id is not null"), ids.where("_id is null").select("_k")
+            matched = given.count()
+            added = rows - matched
+            if added:
+                given = given.unionByName(assign_ids(new, "_k", added, "_id", last["max_id"]))
+            null_id = given.where("_k is null").first()["_id"] if no_key else None
+            merged = latest.join(given.repartition(buckets, "_k"), same_key, "left").withColumn(
+                id_col, F.coalesce("_id", F.lit(null_id).cast("long"))).select(*cols)
+            if stored.count() > matched:
+                others = stored.where(F.col(f"`{key}`").isNotNull()) if no_key else stored
+                merged = merged.unionByName(others.repartition(buckets, key).join(latest.select(F.col(f"`{key}`").alias("_k")), same_key, "left_anti"))
+            run = self._write(name, merged, key, buckets)
+        finally:
+            ids.unpersist()
+        if regrouped:
             # with few rows in many buckets some stay empty; only folder names are read here
             written = self.spark.read.parquet(f"{self.location}/{name}/{run}").select(BUCKET).distinct()
             touched = {r[0] for r in written.collect()}
-        return {"buckets": buckets, "rows": last["rows"] + added, "max_id": last["max_id"] + added,
+        return {"buckets": buckets, "hash": HASH, "rows": last["rows"] + added, "max_id": last["max_id"] + added,
                 "folders": {**kept, run: sorted(touched)}}
 
-    def _write(self, name: str, rows: DataFrame, key: str | None, buckets: int, tasks: int = 1) -> str:
-        """Write rows into the bucket folders of a new run; returns its name."""
+    def _write(self, name: str, rows: DataFrame, key: str | None, buckets: int) -> str:
+        """Write rows, dealt by key, into the bucket folders of a new run; returns its name."""
         run = f"v-{uuid.uuid4().hex}"
         path = f"{self.location}/{name}/{run}"
         if buckets == 1:
             rows.write.parquet(f"{path}/{BUCKET}=0")
         else:
-            rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(tasks, BUCKET).write.partitionBy(BUCKET).parquet(path)
+            rows.withColumn(BUCKET, bucket_of(key, buckets)).write.partitionBy(BUCKET).parquet(path)
         return run
 
     def _paths(self, name: str, folders: dict[str, list[int]]) -> list[str]:
@@ -219,8 +239,8 @@ class TableStore:
 
 
 def bucket_of(key: str, buckets: int) -> Column:
-    """The bucket of a row: a hash of its key."""
-    return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(buckets)).cast("int")
+    """The bucket of a row: the hash by which `repartition(buckets, key)` deals rows, so that a task holds one bucket."""
+    return F.pmod(F.hash(F.col(f"`{key}`")), F.lit(buckets)).cast("int")
 
 
 def assign_ids(rows: DataFrame, key: str, count: int, id_col: str = "id", start: int = 0) -> DataFrame:
@@ -231,7 +251,7 @@ def assign_ids(rows: DataFrame, key: str, count: int, id_col: str = "id", start:
     the number of buckets follows from it."""
     width = hex_width_for(count)
     order = F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))
-    ranked = rank_within(rows, [], hex_prefix_bucket(order, width), [order, F.col(key)], "_rank", few_groups=True)
+    ranked = rank_within(rows, [], F.substring(order, 1, width), [order, F.col(key)], "_rank", few_groups=True)
     return ranked.withColumn(id_col, F.lit(start) + F.col("_rank")).drop("_rank")
 
 

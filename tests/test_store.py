@@ -57,6 +57,26 @@ def test_small_batch_rewrites_a_small_share(spark, store):
     assert {r.k for r in store.changes("t", "k", 1, 2).select("new.k").collect()} == {5, 7}
 
 
+def test_kept_batches_fill_one_file_per_bucket(spark, store):
+    store.ensure_table("known", schema_with_id(spark.createDataFrame([], ROWS).schema), rows=3000)
+    everything = rows(spark, range(3000), "v").repartition(store.buckets_for(3000), "k").cache()
+    for part in (everything.where("k < 500"), everything):
+        store.upsert("known", part, "k", unique_keys=True)
+        assert list(store.versions("known").values())[-1]["buckets"] == 30
+        files = [f.rsplit("/", 1)[0] for f in store.read("known").inputFiles()]
+        assert len(files) == len(set(files)) == 30
+    everything.unpersist()
+
+
+def test_changes_of_some_columns_are_found_by_whole_rows(spark, store):
+    schema = "k long, v string, w string, x string"
+    store.ensure_table("wide", schema_with_id(spark.createDataFrame([], schema).schema))
+    store.upsert("wide", spark.createDataFrame([(1, "a", None, "b"), (2, "a", "b", None), (3, "a", "b", "c")], schema), "k")
+    store.upsert("wide", spark.createDataFrame([(1, "a", None, "b"), (2, "a", None, "b"), (4, "a", "b", "c")], schema), "k")
+    got = store.changes("wide", "k", 1, 2, ["k", "v"]).collect()
+    assert sorted((r.change, tuple(r.new)) for r in got) == [("inserted", (4, "a")), ("updated", (2, "a"))]
+
+
 def test_stopped_load_leaves_the_old_version(spark, store, monkeypatch):
     store.upsert("t", rows(spark, range(500), "old"), "k")
     before = content(store.read("t"))

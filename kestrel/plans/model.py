@@ -32,7 +32,7 @@ from kestrel.operators import features as fe
 from kestrel.operators.cleaning import apply_fills, drop_iqr_outliers, normalize_missing
 from kestrel.operators.metrics import confusion, roc_auc
 from kestrel.operators.ranking import buckets_for, numeric_range_bucket, rank_within
-from kestrel.plans.churn import KEY, churn_table, clean_churn_table, cleaning_steps
+from kestrel.plans.churn import KEY, churn_table, clean_churn_table, cleaning_steps_of
 from kestrel.session import run_dir, stage
 
 log = logging.getLogger(__name__)
@@ -327,10 +327,11 @@ def churn_retention_list(spark: SparkSession, folder: str, rounds: int = ROUNDS,
 
     The model is fitted on the cleaned table, saved and reloaded.  It scores every current customer, also those
     whom cleaning drops; their gaps get the values that cleaning fills in."""
-    _, fills, imputed, fences = cleaning_steps(spark, folder)
+    customers = stage(churn_table(spark, folder), "customers")
+    _, fills, imputed, fences = cleaning_steps_of(customers)
     path = path or run_dir(spark, "churn_model")
     ChurnClassifier(rounds=rounds).fit(stage(drop_iqr_outliers(imputed, fences), "clean")).save(path)
-    current = churn_table(spark, folder).where(F.col(LABEL) == 0).withColumn("_charges", F.col("monthly_charges"))
+    current = customers.where(F.col(LABEL) == 0).withColumn("_charges", F.col("monthly_charges"))
     scored = ChurnClassifierModel.load(path).transform(apply_fills(normalize_missing(current), fills))
     loss = F.col("probability_1") * F.col("_charges")
     scored = stage(scored.select(KEY, F.col("_charges").alias("monthly_charges"), F.col("probability_1").alias("probability"),

@@ -116,3 +116,11 @@ def test_training_loss_falls_and_every_round_grows_a_tree(spark, sf0001):
     trees = gbt_train(spark, sf0001, rounds=4).orderBy("round").collect()
     assert [t.round for t in trees] == [1, 2, 3, 4]
     assert all(t.num_nodes % 2 == 1 and 1 <= t.depth <= 6 for t in trees)
+
+
+def test_retention_list_joins_the_customer_tables_once(spark, sf0001, monkeypatch):
+    from kestrel.plans.model import churn_retention_list
+    read, calls = churn.customer_tables, []
+    monkeypatch.setattr(churn, "customer_tables", lambda *a: calls.append(a) or read(*a))
+    got = churn_retention_list(spark, sf0001, rounds=2)
+    assert got.count() == read(spark, sf0001)["contracts"].where("end_date = 'No'").count() and len(calls) == 1

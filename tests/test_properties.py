@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import cleaning
-from kestrel.operators.features import ordered_target_encoding
+from kestrel.operators.features import ordered_target_encoding, stratified_folds
 from kestrel.operators.ranking import exact_quantiles, hex_prefix_bucket, rank_within, running_totals
 from kestrel.sources.store import TableStore, assign_ids, schema_with_id
 
@@ -168,5 +168,10 @@ def test_rows_move_once(spark):
     try:
         assert moves(assign_ids(df, "k", 40_000_000)) == 1
         assert moves(ordered_target_encoding(df, ["a", "b", "c"], "y", "k")) <= 1
+        folds = stratified_folds(df, "y", "k")
+        assert moves(folds) == 1
+        # the md5 text that orders the rows is computed where they arrive
+        moved = folds._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(", 1)[1]
+        assert "md5(" not in moved.replace("substring(md5(", "")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,10 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def upsert_runs(store: TableStore, table: str, schema: T.StructType, key: str, batches: Sequence[DataFrame],
-                unique_keys: bool = False) -> DataFrame:
-    """Create `table` if absent, then upsert each batch in turn; returns the table."""
-    store.ensure_table(table, schema_with_id(schema))
+                unique_keys: bool = False, rows: int = 0) -> DataFrame:
+    """Create `table` if absent, then upsert each batch in turn; returns the table.  `rows` is the number of rows that
+    the table is going to hold, if known (see `TableStore.ensure_table`)."""
+    store.ensure_table(table, schema_with_id(schema), rows)
     for b in batches:
         store.upsert(table, b, key, unique_keys=unique_keys)
     return store.read(table)
@@ -66,10 +68,17 @@ def upsert_runs(store: TableStore, table: str, schema: T.StructType, key: str, b
 def churn_table_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Build the labelled churn table and upsert it into users_churn and its twin alt_users_churn."""
     store = store or fresh_store(spark, "churn")
-    batch = materialize(spark, churn.churn_table(spark, folder))
-    # one row per contract: contract keys are unique and each satellite contributes one row per key
-    upsert_runs(store, CHURN_TWIN, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True)
-    return upsert_runs(store, CHURN_TABLE, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True)
+    tables = churn.customer_tables(spark, folder)
+    rows = tables["contracts"].count()
+    # dealt to the buckets of both tables before the join, so that the joined rows needn't move for either of them
+    dealt = [t.repartition(store.buckets_for(rows), churn.KEY) for t in tables.values()]
+    batch = churn.build_churn_table(*dealt).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # one row per contract: contract keys are unique and each satellite contributes one row per key
+        upsert_runs(store, CHURN_TWIN, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True, rows=rows)
+        return upsert_runs(store, CHURN_TABLE, CHURN_SCHEMA, churn.KEY, [batch], unique_keys=True, rows=rows)
+    finally:
+        batch.unpersist()
 
 
 def clean_churn_table_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -130,10 +139,11 @@ def clean_churn_stale_rows(spark: SparkSession, earlier: DataFrame, latest: Data
     return found.select(churn.KEY, F.coalesce("reason", F.lit("duplicate")).alias("reason"), *churn.CHARGE_COLUMNS)
 
 
-def load_project_runs(spark: SparkSession, batches: Sequence[DataFrame], store: TableStore | None = None) -> DataFrame:
-    """Upsert several project-statistics batches, in order, into the project table.  Each batch holds a project once."""
+def load_project_runs(spark: SparkSession, batches: Sequence[DataFrame], store: TableStore | None = None, rows: int = 0) -> DataFrame:
+    """Upsert several project-statistics batches, in order, into the project table.  Each batch holds a project once.
+    `rows` is the number of projects after the last load, if known (see `TableStore.ensure_table`)."""
     store = store or fresh_store(spark, "project_runs")
-    return upsert_runs(store, PROJECT_TABLE, PROJECT_SCHEMA, "project_id_alt", batches, unique_keys=True)
+    return upsert_runs(store, PROJECT_TABLE, PROJECT_SCHEMA, "project_id_alt", batches, unique_keys=True, rows=rows)
 
 
 def drop_output_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ batch boundaries."""
 
 import random
 import tempfile
+import uuid
 
 import numpy as np
 import pytest
@@ -175,3 +176,26 @@ def test_rows_move_once(spark):
         assert "md5(" not in moved.replace("substring(md5(", "")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def extra_moves(monkeypatch, spark, load) -> list[int]:
+    """How often each upsert of a load deals its batch anew; its tables have small buckets."""
+    from kestrel.plans import loads
+    from kestrel.session import run_dir
+    upsert, found = loads.TableStore.upsert, []
+
+    def look(self, name, batch, key, **more):
+        buckets = self.versions(name)[0]["buckets"]
+        assert buckets > 1 and batch.count()  # where the rows of a kept batch lie is known once it is computed
+        found.append(moves(batch.repartition(buckets, key)) - moves(batch))
+        return upsert(self, name, batch, key, **more)
+
+    monkeypatch.setattr(loads.TableStore, "upsert", look)
+    monkeypatch.setattr(loads, "fresh_store", lambda s, label: loads.TableStore(s, f"small_{uuid.uuid4().hex[:8]}", run_dir(s, label), bucket_rows=300))
+    load()
+    return found
+
+
+def test_churn_load_deals_customers_once(spark, sf0001, monkeypatch):
+    from kestrel.plans import loads
+    assert extra_moves(monkeypatch, spark, lambda: loads.churn_table_load(spark, sf0001)) == [0, 0]

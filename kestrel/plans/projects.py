@@ -69,9 +69,10 @@ def projects_transform(spark: SparkSession, folder: str) -> DataFrame:
     return transform_projects(read_table(spark, folder, "projects"), lookup(spark, folder))
 
 
-def unique_projects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw projects, each id once (rows sharing an id are copies)."""
-    return read_table(spark, folder, "projects").dropDuplicates(["id"])
+def unique_projects(spark: SparkSession, folder: str, parts: int = 0) -> DataFrame:
+    """Raw projects, each id once (rows sharing an id are copies); dealt by id to so many `parts`, if given."""
+    raw = read_table(spark, folder, "projects")
+    return (raw.repartition(parts, "id") if parts else raw).dropDuplicates(["id"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -149,11 +150,12 @@ def enrich(projects: DataFrame, panel: DataFrame) -> DataFrame:
     return joined.select(*PROJECT_OUTPUT)
 
 
-def project_statistics(spark: SparkSession, folder: str, metrics: list | None = None) -> DataFrame:
+def project_statistics(spark: SparkSession, folder: str, metrics: list | None = None, parts: int = 0) -> DataFrame:
     """Each project id once, cleaned and enriched with its country-year indicators (no surrogate id).
-    When `metrics` is a list, Observations of the row, column and missing-code counts are appended."""
+    When `metrics` is a list, Observations of the row, column and missing-code counts are appended.
+    With `parts`, the projects are dealt by id to so many partitions, and stay there."""
     lk = lookup(spark, folder)
-    cleaned = transform_projects(unique_projects(spark, folder), lk, metrics)
+    cleaned = transform_projects(unique_projects(spark, folder, parts), lk, metrics)
     panel = aligned_panel(spark, folder, lk)
     if metrics is not None:
         cleaned = _observed(cleaned, "projects", metrics)

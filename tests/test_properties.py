@@ -199,3 +199,17 @@ def extra_moves(monkeypatch, spark, load) -> list[int]:
 def test_churn_load_deals_customers_once(spark, sf0001, monkeypatch):
     from kestrel.plans import loads
     assert extra_moves(monkeypatch, spark, lambda: loads.churn_table_load(spark, sf0001)) == [0, 0]
+
+
+def test_encoding_leaves_dealt_rows_where_they_are(spark, monkeypatch):
+    from kestrel.operators import features as fe
+    monkeypatch.setattr(fe, "ROWS_PER_PART", 300)
+    df = spark.range(3000).selectExpr("cast(id as string) k", "cast(id % 2 as int) y", "cast(id % 3 as string) a", "cast(id % 5 as string) b")
+    kept = fe.in_parts(df, "k", 3000).repartition(fe.PART).persist()
+    try:
+        assert kept.count() == 3000
+        encoded = ordered_target_encoding(kept, ["a", "b"], "y", "k")
+        assert moves(encoded) == moves(kept)
+        assert sorted(encoded.collect()) == sorted(ordered_target_encoding(df, ["a", "b"], "y", "k").collect())
+    finally:
+        kept.unpersist()

@@ -178,6 +178,30 @@ def test_rows_move_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_most_rows_stay_when_classes_are_cut_and_duplicates_dropped(spark):
+    df = spark.range(3000).selectExpr("cast(id as string) k", "cast(id % 2 as int) y", "id div 2 * (id % 3) as a")
+    for out in (stratified_folds(df, "y", "k"), cleaning.drop_all_duplicates(df, ["k"])):
+        # the first branch has the rows that need no ranking or comparing
+        stay, others = out._jdf.queryExecution().executedPlan().toString().split("Union\n", 1)[1].split("\n   +- ", 1)
+        assert "hashpartitioning(" not in stay and "hashpartitioning(" in others
+
+
+def test_duplicates_are_told_by_their_values_not_by_their_hash(spark, monkeypatch):
+    df = spark.createDataFrame([("k1", "a", 1.0), ("k2", "a", None), ("k3", "a", None), ("k4", None, 0.0), ("k5", None, -0.0), ("k6", "b", 1.0)], "k string, a string, b double")
+    for hashed in (F.xxhash64, lambda *columns: F.lit(7)):
+        monkeypatch.setattr(F, "xxhash64", hashed)
+        assert sorted(r.k for r in cleaning.drop_all_duplicates(df, ["k"]).collect()) == ["k1", "k6"]
+
+
+def test_blocks_of_rows_with_repeated_and_missing_keys_have_exact_sizes(spark):
+    df = spark.range(1000).selectExpr("if(id % 5 = 0, null, cast(id % 7 as string)) k", "if(id % 11 = 0, null, cast(id % 2 as int)) y")
+    sizes = {}
+    for r in stratified_folds(df, "y", "k").groupBy("y", "fold").count().collect():
+        sizes.setdefault(r.y, {})[r.fold] = r["count"]
+    for r in df.groupBy("y").count().collect():
+        assert [sizes[r.y][i] for i in range(1, 6)] == [r["count"] // 5 + (i <= r["count"] % 5) for i in range(1, 6)]
+
+
 def extra_moves(monkeypatch, spark, load) -> list[int]:
     """How often each upsert of a load deals its batch anew; its tables have small buckets."""
     from kestrel.plans import loads

@@ -83,15 +83,17 @@ class ChurnClassifier(Estimator):
                 "scale": {c: list(v) for c, v in scale.items()}, "seed": self.seed}, stats, w
 
     def _training_features(self, train: DataFrame, meta: dict) -> DataFrame:
-        return _numeric_features(fe.ordered_target_encoding(train, meta["te_cols"], self.label, self.key, self.seed, meta["prior"]), meta)
+        """The encoding deals the rows to the partitions in which the trees read them."""
+        flags, tasks = fe.encode_binary(train, meta["highs"]), tree_partitions(train)
+        if not meta["te_cols"]:
+            return _numeric_features(flags.repartition(tasks), meta)
+        return _numeric_features(fe.ordered_target_encoding(flags, meta["te_cols"], self.label, self.key, self.seed, meta["prior"], tasks=tasks), meta)
 
-    def _tree_input(self, x: DataFrame, weight: Column, rows: int) -> DataFrame:
+    def _tree_input(self, x: DataFrame, weight: Column) -> DataFrame:
         """Label, weight and feature vector of each row, kept: the trees read them several times (statistics, split
-        candidates, binning), and the encoding windows then run once.  One partition per core, more when
-        a partition would exceed ROWS_PER_TREE_PARTITION rows."""
-        parts = max(x.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TREE_PARTITION))
+        candidates, binning), and the encoding windows then run once."""
         return (x.select(F.col(self.label).cast("double").alias("_label"), weight.alias("_weight"), "features")
-                .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     def _grow(self, x: DataFrame, rounds: int) -> GBTClassificationModel:
         return GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", maxDepth=self.depth,
@@ -106,7 +108,7 @@ class ChurnClassifier(Estimator):
         repeated with twice the rounds."""
         meta, stats, weight = self._preprocessing(train)
         seen = ChurnClassifierModel(meta, stats, None).features(held_out)
-        x, v = (self._tree_input(f, weight, n.count()) for f, n in ((self._training_features(train, meta), train), (seen, held_out)))
+        x, v = (self._tree_input(f, weight) for f in (self._training_features(train, meta), seen))
         try:
             rounds = min(FIRST_ROUNDS, limit)
             while True:
@@ -128,7 +130,7 @@ class ChurnClassifier(Estimator):
             losses = self.losses_by_round(*[folds.where(part).drop("_fold") for part in ("_fold <> 1", "_fold = 1")])
             rounds = best_round(losses)
         meta, stats, weight = self._preprocessing(train)
-        x = self._tree_input(self._training_features(train, meta), weight, train.count())
+        x = self._tree_input(self._training_features(train, meta), weight)
         try:
             trees = self._grow(x, rounds)
             losses = [float(v) / 2.0 for v in trees.evaluateEachIteration(x)] if self.track_loss else []
@@ -139,6 +141,11 @@ class ChurnClassifier(Estimator):
         return model
 
 
+def tree_partitions(train: DataFrame) -> int:
+    """One partition per core, more when a partition would exceed ROWS_PER_TREE_PARTITION rows."""
+    return max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // ROWS_PER_TREE_PARTITION))
+
+
 def best_round(losses: Sequence[tuple[float, float]]) -> int:
     """The round with the lowest held-out loss, the earliest on a tie."""
     held_out = [loss for _, loss in losses]
@@ -151,10 +158,9 @@ def _feature_names(meta: dict) -> list[str]:
 
 
 def _numeric_features(df: DataFrame, meta: dict) -> DataFrame:
-    """Binary flags, (already added) target encodings and standardized doubles -> `features` vector.
+    """Binary flags and target encodings (both already added) and standardized doubles -> `features` vector.
     A missing standardized value is set to 0 (the training mean)."""
-    out = fe.encode_binary(df, meta["highs"])
-    out = fe.standardize(out, {c: tuple(v) for c, v in meta["scale"].items()})
+    out = fe.standardize(df, {c: tuple(v) for c, v in meta["scale"].items()})
     for c in meta["scale"]:
         out = out.withColumn(f"{c}_z", F.coalesce(F.col(f"{c}_z"), F.lit(0.0)))
     return VectorAssembler(inputCols=_feature_names(meta), outputCol="features").transform(out)
@@ -172,7 +178,7 @@ class ChurnClassifierModel(Model, MLWritable, MLReadable):
 
     def features(self, df: DataFrame) -> DataFrame:
         enc = fe.apply_target_encoding(df, self.te_stats, self.meta["te_cols"], self.meta["prior"], min_rows=2)
-        return _numeric_features(enc, self.meta)
+        return _numeric_features(fe.encode_binary(enc, self.meta["highs"]), self.meta)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         scored = self.trees.transform(self.features(df))
@@ -241,7 +247,8 @@ def cross_validate(spark: SparkSession, train: DataFrame, k: int = 5, rounds: in
     `at_once` folds are fitted side by side from one kept table: boosting is a long row of small jobs, which alone
     leave most of a cluster idle.  The seconds of a fold include its waiting for others."""
     # dealt for the encoding once, for all folds
-    folds = fe.in_parts(fe.stratified_folds(train, LABEL, KEY, k, SEED), KEY, train.count(), SEED).repartition(fe.PART).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = (fe.in_parts(fe.stratified_folds(train, LABEL, KEY, k, SEED), KEY, train.count(), SEED)
+             .repartition(tree_partitions(train), fe.PART).persist(StorageLevel.MEMORY_AND_DISK))
     sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
 
     def run(fold: int) -> tuple:

@@ -68,6 +68,14 @@ def test_rounds_end_when_held_out_loss_stops_falling(spark, sf0001):
     assert losses[best - 1][1] == min(v for _, v in losses) < math.log(2)
 
 
+def test_trees_read_rows_where_the_encoding_left_them(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(fe, "ROWS_PER_PART", 100)
+    grow, plans = ChurnClassifier._grow, []
+    monkeypatch.setattr(ChurnClassifier, "_grow", lambda self, x, rounds: plans.append(x._jdf.queryExecution().toString()) or grow(self, x, rounds))
+    ChurnClassifier(rounds=1, depth=2).fit(churn.clean_churn_table(spark, sf0001))
+    assert len(plans) == 1 and "hashpartitioning(_part" in plans[0] and "RoundRobinPartitioning" not in plans[0]
+
+
 def test_gain_table_equals_a_sorted_list(spark):
     from kestrel.plans.model import gain_table
     rows = [(f"k{i:02}", int(i % 3 == 0), round((i * 7 % 10) / 10, 1)) for i in range(23)]  # many ties
